@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -46,3 +46,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint: str |
     if checkpoint and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint)
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and cut its lineage.
+
+    Used before a table is read several times. Without a configured
+    checkpoint folder the lazy plan is returned and Spark recomputes it.
+    """
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
