@@ -130,3 +130,79 @@ def feedback_repeated_returns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(whole_row).alias("distinct_returns"),
     )
     return out.where(F.col("returns") >= 2).withColumn("identical", F.col("distinct_returns") == 1)
+
+
+# Reference SQL (DuckDB) for the default collection year.
+
+RATIO_SQL = """CASE WHEN {num} IS NULL OR {den} IS NULL THEN NULL
+    WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / {den}
+    WHEN {num} > 0 THEN CAST('inf' AS DOUBLE)
+    WHEN {num} < 0 THEN CAST('-inf' AS DOUBLE) END"""
+
+FEEDBACK_PER_PUPIL_RATIOS_SQL = f"""
+SELECT urn, total_pupils,
+       {RATIO_SQL.format(num='num_hours', den='total_pupils')} AS num_hours_ps,
+       {RATIO_SQL.format(num='num_employers_contacted', den='total_pupils')} AS num_employers_contacted_ps
+FROM feedback WHERE year = {DEFAULT_YEAR}
+"""
+
+# Decile from the rank: r values strictly below x among n non-null values.
+DECILE_SQL = """CASE WHEN {x} IS NOT NULL THEN CAST(greatest(1,
+    (10 * (rank() OVER (PARTITION BY {x} IS NULL ORDER BY {x}) - 1) + count({x}) OVER () - 2)
+    // (count({x}) OVER () - 1)) AS INTEGER) END"""
+
+FEEDBACK_DECILES_SQL = f"""
+WITH r AS ({FEEDBACK_PER_PUPIL_RATIOS_SQL})
+SELECT urn, total_pupils,
+       {DECILE_SQL.format(x='num_hours_ps')} AS contact_hours_ps_decile,
+       {DECILE_SQL.format(x='num_employers_contacted_ps')} AS contact_employers_ps_decile
+FROM r
+"""
+
+FEEDBACK_QUANTILE_BREAKS_SQL = f"""
+WITH r AS ({FEEDBACK_PER_PUPIL_RATIOS_SQL}),
+long AS (
+    SELECT 'hours_ps' AS measure, num_hours_ps AS x FROM r
+    UNION ALL SELECT 'employers_ps', num_employers_contacted_ps FROM r
+)
+SELECT measure, count(x) AS n,
+       CASE WHEN count(x) > 0 THEN quantile_cont(x, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) END AS breaks,
+       CASE WHEN count(x) > 0 THEN len(list_distinct(quantile_cont(x, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) < 11 ELSE false END AS repeated
+FROM long GROUP BY measure
+"""
+
+REGISTER_KEYS_SQL = """
+    SELECT urn AS key, 'England' AS source FROM eng_schools
+        WHERE establishment_type_group_name <> 'Independent schools' AND phase_of_education_name = 'Secondary'
+    UNION SELECT seed_code, 'Scotland' FROM scot_deprivation WHERE school_type = 'Secondary'
+    UNION SELECT school_number, 'Wales' FROM wales_schools WHERE school_type = 'Secondary (ages 11-19)'
+"""
+
+FEEDBACK_SOURCE_ATTRIBUTION_SQL = f"""
+WITH k AS (SELECT DISTINCT urn FROM feedback WHERE year = {DEFAULT_YEAR}), reg AS ({REGISTER_KEYS_SQL})
+SELECT k.urn, reg.source FROM k LEFT JOIN reg ON reg.key = k.urn
+"""
+
+CHECK_FEEDBACK_COVERAGE_SQL = f"""
+WITH k AS (SELECT DISTINCT urn FROM feedback WHERE year = {DEFAULT_YEAR}), reg AS ({REGISTER_KEYS_SQL}),
+m AS (SELECT urn, urn IN (SELECT key FROM reg) AS matched FROM k)
+SELECT count(*) AS distinct_urns, count(*) FILTER (WHERE NOT matched) AS unmatched,
+       CASE WHEN count(*) FILTER (WHERE NOT matched) = 0 THEN 'ok'
+            WHEN count(*) FILTER (WHERE NOT matched) = count(*) THEN 'error' ELSE 'warning' END AS status
+FROM m
+"""
+
+FEEDBACK_YEAR_SUMMARY_SQL = """
+SELECT year, count(*) AS returns, count(DISTINCT urn) AS schools, sum(num_hours) AS total_hours,
+       CAST(sum(num_employers_contacted) AS BIGINT) AS total_employers,
+       count(*) FILTER (WHERE total_pupils IS NULL OR total_pupils = 0) AS bad_pupils,
+       count(*) - count(DISTINCT (urn, year, total_pupils, num_hours, num_employers_contacted)) AS repeated_rows
+FROM feedback GROUP BY year
+"""
+
+FEEDBACK_REPEATED_RETURNS_SQL = """
+SELECT urn, year, count(*) AS returns,
+       count(DISTINCT (urn, year, total_pupils, num_hours, num_employers_contacted)) AS distinct_returns,
+       count(DISTINCT (urn, year, total_pupils, num_hours, num_employers_contacted)) = 1 AS identical
+FROM feedback GROUP BY urn, year HAVING count(*) >= 2
+"""

@@ -163,3 +163,63 @@ def load_wales_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = wales_secondaries_with_area(spark, data_dir)
     enforce(check_empty(wales_missing_area(joined), "wales_lsoa_coverage", "wales_schools", what="schools have no small area"))
     return joined
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each loader returns; the tests compare the loaders with it.
+
+STATE_SECONDARY_SQL = "establishment_type_group_name <> 'Independent schools' AND phase_of_education_name = 'Secondary'"
+
+LOAD_POSTCODES_SQL = "SELECT postcode, latitude AS pc_latitude, longitude AS pc_longitude FROM postcodes"
+
+LOAD_ENG_SCHOOLS_SQL = f"""
+SELECT urn, northing, easting, establishment_name AS schname, postcode, school_website,
+       admissions_policy_name AS admission,
+       CAST(CASE WHEN official_sixth_form_code = 1 THEN 1 WHEN official_sixth_form_code <> 1 THEN 0 END AS INTEGER) AS has_sixth_form
+FROM eng_schools WHERE {STATE_SECONDARY_SQL}
+"""
+
+LOAD_ENG_DEPRIVATION_SQL = """
+SELECT DISTINCT postcode, lsoa_code, lad_code, lad_name, index_of_multiple_deprivation_rank,
+       index_of_multiple_deprivation_decile AS imd_decile, idaci_rank, idaci_decile
+FROM eng_deprivation
+"""
+
+LOAD_ENG_PUPILS_SQL = """
+SELECT urn, pcon_code AS constituency_code, pcon_name AS constituency_name, totpups AS total_pupils,
+       ptfsm6cla1a AS fsm_share, att8scr_fsm6cla1a AS attain_8_score
+FROM eng_pupils WHERE urn IS NOT NULL
+"""
+
+LOAD_ENG_A_LEVEL_SQL = "SELECT urn, tallppegrd_alev_dis AS a_level_score FROM eng_ks5 WHERE urn IS NOT NULL"
+
+INSTITUTION_TYPE_SQL = """CASE
+    WHEN nftype IN ('AC', 'ACC', 'AC1619') THEN 'Academy Sponsor Led'
+    WHEN nftype = 'ACC1619' THEN 'Academy 16-19 Converter'
+    WHEN nftype = 'CY' THEN 'Community School'
+    WHEN nftype = 'SS' THEN 'Studio School'
+    WHEN nftype = 'VC' THEN 'Voluntary Controlled School'
+    WHEN nftype = 'VA' THEN 'Voluntary Aided School'
+    WHEN nftype = 'F1619' THEN 'Free School - 16-19'
+    WHEN nftype = 'FD' THEN 'Foundation School'
+    WHEN nftype = 'F' THEN 'Free School'
+    WHEN nftype = 'CTC' THEN 'City Technology College'
+    ELSE nftype END"""
+
+LOAD_ENG_NEXT_STAGE_SQL = f"""
+SELECT urn, all_he AS progress_to_uni, all_appren AS progress_to_appren, {INSTITUTION_TYPE_SQL} AS institution_type
+FROM eng_ks5 WHERE urn IS NOT NULL
+"""
+
+LOAD_SCOT_CONTACT_SQL = """
+SELECT seed_code AS urn, post_code AS postcode, latitude AS pc_latitude, longitude AS pc_longitude,
+       grid_ref_easting AS easting, grid_ref_northing AS northing
+FROM scot_contact WHERE school_type = 'Secondary'
+"""
+
+LOAD_WALES_SCHOOLS_SQL = """
+SELECT s.school_number AS urn, s.school_name AS schname, s.local_authority AS la_name, s.postcode,
+       s.pupils_see_notes AS total_pupils, l.lsoa_code
+FROM wales_schools s LEFT JOIN wales_lookup l ON l.pcds = s.postcode
+WHERE s.school_type = 'Secondary (ages 11-19)'
+"""

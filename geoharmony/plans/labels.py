@@ -16,7 +16,8 @@ from geoharmony.functions.codes import SENTINEL_CODES
 from geoharmony.functions.text import escape_attribute, explain_missing, html_escape, na_text, number_to_text
 from geoharmony.operators.reshape import unpivot_text
 from geoharmony.plans.feedback import DEFAULT_YEAR, feedback_deciles
-from geoharmony.plans.unified import merge_feedback, schools_unified
+from geoharmony.plans.national import PLAIN_NUMBER_SQL
+from geoharmony.plans.unified import SCHOOLS_UNIFIED_SQL, merge_feedback, schools_unified
 
 # Attribute lines of a label, in display order.
 LABEL_VARIABLES: tuple[str, ...] = (
@@ -168,3 +169,31 @@ def variable_info(spark: SparkSession, data_dir: str, show_feedback: bool = Fals
     )
     out = dictionary_frame(spark, variables).join(stats, "variable", "left")
     return out.select("variable", "display_name", "description", "notes", "rows", "filled_rows", "countries", "ordinal")
+
+
+# Reference SQL (DuckDB) for the long form of the label attributes.
+
+SCHOOL_LABEL_VALUES_SQL = f"""
+WITH u AS ({SCHOOLS_UNIFIED_SQL}),
+long AS (
+    SELECT urn, country, v.ordinal, v.variable, v.raw FROM u, (VALUES
+        (1, 'institution_type', u.institution_type), (2, 'has_sixth_form', u.has_sixth_form),
+        (3, 'postcode', u.postcode), (4, 'admission', u.admission),
+        (5, 'constituency_code', u.constituency_code), (6, 'constituency_name', u.constituency_name),
+        (7, 'total_pupils', u.total_pupils), (8, 'fsm_share', u.fsm_share), (9, 'attain_8_score', u.attain_8_score),
+        (10, 'a_level_score', u.a_level_score), (11, 'progress_to_uni', u.progress_to_uni),
+        (12, 'progress_to_appren', u.progress_to_appren),
+        (13, 'imd_decile', {PLAIN_NUMBER_SQL.format(x='u.imd_decile')}),
+        (14, 'idaci_decile', CAST(u.idaci_decile AS VARCHAR))
+    ) v(ordinal, variable, raw)
+)
+SELECT urn, country, CAST(ordinal AS INTEGER) AS ordinal, variable,
+       CASE WHEN raw IS NULL OR raw = '' THEN 'NA'
+            WHEN raw = 'NP' THEN 'NA (Not Provided)'
+            WHEN raw IN ('NEW', 'NE') THEN 'NA (New school)'
+            WHEN raw IN ('SUPP', 'SP') THEN 'NA (Withheld for confidentiality)'
+            ELSE raw END AS value,
+       coalesce(raw IN ('', 'NA', 'NP', 'NEW', 'NE', 'SUPP', 'SP'), true) AS is_na,
+       CASE WHEN coalesce(raw IN ('', 'NA', 'NP', 'NEW', 'NE', 'SUPP', 'SP'), true) THEN '#A9A9A9' ELSE '#000000' END AS colour
+FROM long
+"""

@@ -15,6 +15,8 @@ from geoharmony.operators.joins import left_lookup
 from geoharmony.operators.quality import check_empty, check_keys, enforce
 from geoharmony.operators.stats import median_of_counts
 from geoharmony.plans.inputs import (
+    INSTITUTION_TYPE_SQL,
+    STATE_SECONDARY_SQL,
     eng_ks5_lookup,
     eng_register_labelled,
     load_eng_deprivation,
@@ -147,3 +149,71 @@ def wales_postcode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     out = lookup.join(scores, "lsoa_code", "left")
     return out.select("postcode", "lsoa_code", "wimd_2019", fixed_width_bin("wimd_2019").cast("long").alias("imd_decile"))
 
+
+
+# Reference SQL (DuckDB) for the national tables.
+
+PLAIN_NUMBER_SQL = "CASE WHEN {x} = trunc({x}) THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END"
+
+ENGLAND_SCHOOLS_SQL = f"""
+SELECT s.urn, s.establishment_name AS schname, s.postcode, s.school_website, s.admissions_policy_name AS admission,
+       CASE WHEN s.official_sixth_form_code = 1 THEN 'Yes' WHEN s.official_sixth_form_code <> 1 THEN 'No' END AS has_sixth_form,
+       s.easting, s.northing, p.pcon_code AS constituency_code, p.pcon_name AS constituency_name,
+       p.totpups AS total_pupils, p.ptfsm6cla1a AS fsm_share, p.att8scr_fsm6cla1a AS attain_8_score,
+       k.tallppegrd_alev_dis AS a_level_score, k.all_he AS progress_to_uni, k.all_appren AS progress_to_appren,
+       {INSTITUTION_TYPE_SQL.replace('nftype', 'k.nftype')} AS institution_type,
+       d.lsoa_code, d.lad_code, d.lad_name, d.index_of_multiple_deprivation_rank,
+       d.index_of_multiple_deprivation_decile AS imd_decile, d.idaci_rank, d.idaci_decile
+FROM eng_schools s
+LEFT JOIN (SELECT * FROM eng_pupils WHERE urn IS NOT NULL) p ON p.urn = s.urn
+LEFT JOIN (SELECT * FROM eng_ks5 WHERE urn IS NOT NULL) k ON k.urn = s.urn
+LEFT JOIN (SELECT DISTINCT * FROM eng_deprivation) d ON d.postcode = s.postcode
+WHERE s.{STATE_SECONDARY_SQL.replace(' AND ', ' AND s.')}
+"""
+
+# The median pupil's quintile, computed by expanding every school into one row per pupil.
+SCOT_MEDIAN_QUINTILE_SQL = """
+WITH s AS (
+    SELECT seed_code,
+           [CASE WHEN simd_quintile_1 = 'c' THEN 0 ELSE CAST(simd_quintile_1 AS DOUBLE) END,
+            CASE WHEN simd_quintile_2 = 'c' THEN 0 ELSE CAST(simd_quintile_2 AS DOUBLE) END,
+            CASE WHEN simd_quintile_3 = 'c' THEN 0 ELSE CAST(simd_quintile_3 AS DOUBLE) END,
+            CASE WHEN simd_quintile_4 = 'c' THEN 0 ELSE CAST(simd_quintile_4 AS DOUBLE) END,
+            CASE WHEN simd_quintile_5 = 'c' THEN 0 ELSE CAST(simd_quintile_5 AS DOUBLE) END] AS counts
+    FROM scot_deprivation WHERE school_type = 'Secondary'
+), pupils AS (
+    SELECT seed_code, q.k AS quintile
+    FROM s, (SELECT unnest(range(1, 6)) AS k) q, range(CAST(s.counts[q.k] AS BIGINT)) r
+), med AS (
+    SELECT seed_code, CAST(median(quintile) AS DOUBLE) AS simd_quintile FROM pupils GROUP BY seed_code
+)
+SELECT s.seed_code AS urn, med.simd_quintile, med.simd_quintile * 2 AS imd_decile
+FROM s LEFT JOIN med USING (seed_code)
+"""
+
+SCOTLAND_SCHOOLS_SQL = f"""
+WITH m AS ({SCOT_MEDIAN_QUINTILE_SQL})
+SELECT d.seed_code AS urn, d.school_name AS schname, c.post_code AS postcode,
+       {PLAIN_NUMBER_SQL.format(x='d.pupil_roll')} AS total_pupils,
+       CASE WHEN d.fsm_percentage <> 'c' THEN d.fsm_percentage END AS fsm_share,
+       m.imd_decile, c.grid_ref_easting AS easting, c.grid_ref_northing AS northing, 'Scotland' AS country
+FROM scot_deprivation d
+JOIN m ON m.urn = d.seed_code
+LEFT JOIN (SELECT * FROM scot_contact WHERE school_type = 'Secondary') c ON c.seed_code = d.seed_code
+WHERE d.school_type = 'Secondary'
+"""
+
+WALES_SCHOOLS_DEPRIVATION_SQL = f"""
+SELECT s.school_number AS urn, s.school_name AS schname, s.local_authority AS la_name, s.postcode,
+       {PLAIN_NUMBER_SQL.format(x='s.pupils_see_notes')} AS total_pupils,
+       l.lsoa_code, w.wimd_2019, CAST(floor(w.wimd_2019 / 10) + 1 AS DOUBLE) AS imd_decile, 'Wales' AS country
+FROM wales_schools s
+LEFT JOIN wales_lookup l ON l.pcds = s.postcode
+LEFT JOIN wales_scores w ON w.lsoa_code = l.lsoa_code
+WHERE s.school_type = 'Secondary (ages 11-19)'
+"""
+
+WALES_POSTCODE_SCORES_SQL = """
+SELECT l.pcds AS postcode, l.lsoa_code, w.wimd_2019, CAST(floor(w.wimd_2019 / 10) + 1 AS BIGINT) AS imd_decile
+FROM wales_lookup l LEFT JOIN wales_scores w ON w.lsoa_code = l.lsoa_code
+"""

@@ -28,7 +28,7 @@ from geoharmony.operators.geo import (
 from geoharmony.operators.joins import anti_lookup
 from geoharmony.operators.quality import DataQualityWarning
 from geoharmony.plans.feedback import DEFAULT_YEAR, feedback_deciles
-from geoharmony.plans.unified import merge_feedback, schools_unified
+from geoharmony.plans.unified import SCHOOLS_UNIFIED_SQL, merge_feedback, schools_unified
 from geoharmony.sources.tables import Tables
 
 POINT_COLUMNS = (
@@ -268,3 +268,15 @@ def constituency_extents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("latitude").alias("min_latitude"),
         F.max("latitude").alias("max_latitude"),
     )
+
+
+# Reference SQL (DuckDB) for the location-source counts.
+
+LOCATED_SCHOOLS_BY_SOURCE_SQL = f"""
+WITH u AS ({SCHOOLS_UNIFIED_SQL})
+SELECT country,
+       CASE WHEN easting IS NOT NULL AND northing IS NOT NULL THEN 'grid'
+            WHEN pc_longitude IS NOT NULL AND pc_latitude IS NOT NULL THEN 'postcode' ELSE 'none' END AS location_source,
+       count(*) AS schools
+FROM u GROUP BY ALL
+"""

@@ -15,9 +15,17 @@ from geoharmony.operators.quality import check_bounds, check_empty, enforce
 from geoharmony.operators.reshape import union_by_name, unpivot_text
 from geoharmony.operators.stats import quantile_bin
 from geoharmony.plans.inputs import is_state_secondary, load_eng_deprivation, patched_postcodes, scot_secondaries
-from geoharmony.plans.national import QUINTILE_COLUMNS, england_schools, scot_median_quintile, wales_schools_deprivation
+from geoharmony.plans.national import (
+    ENGLAND_SCHOOLS_SQL,
+    QUINTILE_COLUMNS,
+    SCOT_MEDIAN_QUINTILE_SQL,
+    WALES_SCHOOLS_DEPRIVATION_SQL,
+    england_schools,
+    scot_median_quintile,
+    wales_schools_deprivation,
+)
 from geoharmony.plans.points import boundary_names, orphan_code_rows, schools_point
-from geoharmony.plans.unified import schools_unified
+from geoharmony.plans.unified import SCHOOLS_UNIFIED_SQL, schools_unified
 from geoharmony.session import materialize
 from geoharmony.sources.tables import Tables
 
@@ -352,3 +360,184 @@ def fsm_share_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = published_points(spark, data_dir).select("urn", "country", "constituency_code", "fsm_share")
     return quantile_bin(pts, "fsm_share", "fsm_share_decile")
 
+
+
+# Reference SQL (DuckDB) for the reporting queries.
+
+DECIMAL_SQL = r"regexp_full_match({x}, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')"
+PARSE_SQL = "CASE WHEN {x} IN ('NP', 'NEW', 'NE', 'SUPP', 'SP', '') THEN NULL WHEN " + DECIMAL_SQL + " THEN CAST(trim({x}) AS DOUBLE) END"
+PARSE_PERCENT_SQL = PARSE_SQL.replace("{x}) THEN", "replace({x}, '%', '')) THEN").replace("trim({x})", "trim(replace({x}, '%', ''))").replace(
+    DECIMAL_SQL, DECIMAL_SQL.replace("{x}", "replace({x}, '%', '')"))
+
+CHECK_POSTCODE_BOUNDS_SQL = """
+SELECT 'postcode_bounds' AS check_name,
+       count(*) FILTER (WHERE latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180) AS violations,
+       CASE WHEN count(*) FILTER (WHERE latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180) > 0
+            THEN 'error' ELSE 'ok' END AS status
+FROM postcodes
+"""
+
+CHECK_WALES_LSOA_COVERAGE_SQL = """
+SELECT school_number, postcode FROM wales_schools
+WHERE school_type = 'Secondary (ages 11-19)'
+  AND (postcode IS NULL OR postcode NOT IN (SELECT pcds FROM wales_lookup WHERE lsoa_code IS NOT NULL))
+"""
+
+DEPRIVATION_REPEATED_ROWS_SQL = """
+SELECT postcode, count(*) AS raw_rows,
+       count(DISTINCT (postcode, lsoa_code, lad_code, lad_name, index_of_multiple_deprivation_rank,
+                       index_of_multiple_deprivation_decile, idaci_rank, idaci_decile)) AS distinct_rows,
+       count(DISTINCT (postcode, lsoa_code, lad_code, lad_name, index_of_multiple_deprivation_rank,
+                       index_of_multiple_deprivation_decile, idaci_rank, idaci_decile)) > 1 AS conflicting
+FROM eng_deprivation GROUP BY postcode HAVING count(*) > 1
+"""
+
+ENG_LOCAL_AUTHORITY_SUBTOTALS_SQL = """
+SELECT 'ks4' AS source, pcon_name AS area_name, totpups AS total_pupils, ptfsm6cla1a AS fsm_share,
+       NULL AS a_level_score, NULL AS progress_to_uni FROM eng_pupils WHERE urn IS NULL
+UNION ALL
+SELECT 'ks5', NULL, NULL, NULL, tallppegrd_alev_dis, all_he FROM eng_ks5 WHERE urn IS NULL
+"""
+
+PARTIAL_GRID_REFERENCES_SQL = """
+SELECT 'England' AS source, urn, easting, northing FROM eng_schools WHERE (easting IS NULL) <> (northing IS NULL)
+UNION ALL
+SELECT 'Scotland', seed_code, grid_ref_easting, grid_ref_northing FROM scot_contact
+WHERE (grid_ref_easting IS NULL) <> (grid_ref_northing IS NULL)
+"""
+
+MEASURE_PARSE_FAILURES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS rows FROM {t}
+WHERE {c} IS NOT NULL AND {c} NOT IN ('', 'NP', 'NEW', 'NE', 'SUPP', 'SP'{extra})
+  AND NOT {DECIMAL_SQL.format(x=f"replace({c}, '%', '')" if pct else c)} GROUP BY {c}"""
+    for t, c, pct, extra in (
+        ("eng_pupils", "totpups", False, ""), ("eng_pupils", "att8scr_fsm6cla1a", False, ""),
+        ("eng_pupils", "ptfsm6cla1a", True, ""), ("eng_ks5", "all_he", True, ""), ("eng_ks5", "all_appren", True, ""),
+        ("scot_deprivation", "fsm_percentage", True, ", 'c'"),
+    )
+)
+
+REGISTER_PHASE_COUNTS_SQL = """
+SELECT establishment_type_group_name, phase_of_education_name, count(*) AS establishments,
+       coalesce(establishment_type_group_name <> 'Independent schools' AND phase_of_education_name = 'Secondary', false) AS kept
+FROM eng_schools GROUP BY ALL
+"""
+
+A_LEVEL_GRADE_RANKS_SQL = """
+WITH g AS (
+    SELECT CASE WHEN tallppegrd_alev_dis IN ('E-','E','E+','D-','D','D+','C-','C','C+','B-','B','B+','A-','A','A+')
+                THEN tallppegrd_alev_dis END AS grade
+    FROM eng_ks5 WHERE urn IS NOT NULL
+)
+SELECT grade,
+       CAST(nullif(list_position(['E-','E','E+','D-','D','D+','C-','C','C+','B-','B','B+','A-','A','A+'], grade), 0) AS INTEGER) AS grade_rank,
+       count(*) AS schools
+FROM g GROUP BY grade
+"""
+
+ATTAINMENT_BY_IMD_DECILE_SQL = f"""
+WITH e AS ({ENGLAND_SCHOOLS_SQL}),
+t AS (SELECT imd_decile, {PARSE_PERCENT_SQL.format(x='fsm_share')} AS fsm, {PARSE_SQL.format(x='attain_8_score')} AS att8 FROM e)
+SELECT imd_decile, count(*) AS schools, count(fsm) AS fsm_schools, count(att8) AS attain_schools,
+       avg(fsm) AS mean_fsm_share, avg(att8) AS mean_attain_8_score
+FROM t GROUP BY imd_decile
+"""
+
+PROGRESS_BY_INSTITUTION_TYPE_SQL = f"""
+WITH e AS ({ENGLAND_SCHOOLS_SQL}),
+t AS (SELECT institution_type, {PARSE_PERCENT_SQL.format(x='progress_to_uni')} AS uni,
+             {PARSE_PERCENT_SQL.format(x='progress_to_appren')} AS appren FROM e)
+SELECT institution_type, count(*) AS schools, count(uni) AS uni_schools, count(appren) AS appren_schools,
+       avg(uni) AS mean_progress_to_uni, avg(appren) AS mean_progress_to_appren
+FROM t GROUP BY institution_type
+"""
+
+SCHOOLS_WITHOUT_DEPRIVATION_SQL = """
+SELECT urn, postcode,
+       replace(upper(postcode), ' ', '') IN (SELECT replace(upper(postcode), ' ', '') FROM eng_deprivation) AS normalized_match
+FROM eng_schools
+WHERE establishment_type_group_name <> 'Independent schools' AND phase_of_education_name = 'Secondary'
+  AND (postcode IS NULL OR postcode NOT IN (SELECT postcode FROM eng_deprivation))
+"""
+
+LOCAL_AUTHORITY_DEPRIVATION_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM eng_deprivation)
+SELECT lad_code, min(lad_name) AS lad_name, count(DISTINCT postcode) AS postcodes, count(DISTINCT lsoa_code) AS small_areas,
+       [count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 1), count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 2),
+        count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 3), count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 4),
+        count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 5), count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 6),
+        count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 7), count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 8),
+        count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 9), count(*) FILTER (WHERE index_of_multiple_deprivation_decile = 10)]
+           AS decile_counts,
+       count(*) FILTER (WHERE index_of_multiple_deprivation_decile IS NULL) AS null_deciles,
+       avg(index_of_multiple_deprivation_decile) AS mean_imd_decile
+FROM d GROUP BY lad_code
+"""
+
+CONSTITUENCY_NAME_MISMATCHES_SQL = """
+SELECT p.urn, p.pcon_code, p.pcon_name AS given_name, b.PCON20NM AS master_name,
+       coalesce(lower(trim(p.pcon_name)) = lower(trim(b.PCON20NM)), false) AS trivial
+FROM eng_pupils p JOIN boundaries b ON b.PCON20CD = p.pcon_code
+WHERE p.urn IS NOT NULL AND (p.pcon_name IS NULL OR p.pcon_name <> b.PCON20NM)
+"""
+
+ORPHAN_CONSTITUENCY_CODES_SQL = """
+SELECT pcon_code, count(*) AS schools, list_sort(list_distinct(list(pcon_name) FILTER (WHERE pcon_name IS NOT NULL))) AS names
+FROM eng_pupils
+WHERE urn IS NOT NULL AND pcon_code IS NOT NULL AND pcon_code <> '' AND pcon_code NOT IN (SELECT PCON20CD FROM boundaries)
+GROUP BY pcon_code
+"""
+
+SCOTLAND_FSM_BY_AUTHORITY_SQL = f"""
+WITH s AS (
+    SELECT local_authority, pupil_roll, fsm_percentage,
+           CASE WHEN fsm_percentage NOT IN ('c', '') AND {DECIMAL_SQL.format(x='fsm_percentage')} THEN CAST(trim(fsm_percentage) AS DOUBLE) END AS share
+    FROM scot_deprivation WHERE school_type = 'Secondary'
+)
+SELECT local_authority, count(*) AS schools, sum(pupil_roll) AS pupils, count(*) FILTER (WHERE fsm_percentage = 'c') AS suppressed,
+       avg(share) AS mean_fsm_share,
+       sum(share * pupil_roll) / sum(CASE WHEN share IS NOT NULL AND pupil_roll IS NOT NULL THEN pupil_roll END) AS weighted_fsm_share
+FROM s GROUP BY local_authority
+"""
+
+SCOTLAND_ODD_DECILES_SQL = f"""
+WITH m AS ({SCOT_MEDIAN_QUINTILE_SQL})
+SELECT urn, imd_decile,
+       CASE WHEN imd_decile IS NULL THEN 'null' WHEN imd_decile <> floor(imd_decile) THEN 'fraction' ELSE 'odd' END AS kind
+FROM m WHERE imd_decile IS NULL OR imd_decile <> floor(imd_decile) OR CAST(imd_decile AS BIGINT) % 2 = 1
+"""
+
+SCOTLAND_QUINTILE_PUPILS_SQL = " UNION ALL ".join(
+    f"""SELECT {k} AS quintile, CAST(sum(CASE WHEN simd_quintile_{k} = 'c' THEN 0 ELSE CAST(simd_quintile_{k} AS DOUBLE) END) AS BIGINT) AS pupils,
+       count(*) FILTER (WHERE simd_quintile_{k} = 'c') AS suppressed FROM scot_deprivation WHERE school_type = 'Secondary'"""
+    for k in range(1, 6)
+)
+
+WALES_DECILE_DISTRIBUTION_SQL = f"""
+WITH w AS ({WALES_SCHOOLS_DEPRIVATION_SQL})
+SELECT imd_decile, count(*) AS schools, sum(CAST(total_pupils AS DOUBLE)) AS pupils FROM w GROUP BY imd_decile
+"""
+
+SENTINEL_CODE_COUNTS_SQL = f"""
+WITH u AS ({SCHOOLS_UNIFIED_SQL}),
+long AS (
+    SELECT country, v.variable, v.t FROM u, (VALUES
+        ('total_pupils', u.total_pupils), ('fsm_share', u.fsm_share), ('attain_8_score', u.attain_8_score),
+        ('a_level_score', u.a_level_score), ('progress_to_uni', u.progress_to_uni), ('progress_to_appren', u.progress_to_appren)
+    ) v(variable, t)
+)
+SELECT country, variable,
+       CASE WHEN t IS NULL OR t = 'NA' THEN 'NA' WHEN t = '' THEN 'blank' WHEN t IN ('NP', 'NEW', 'NE', 'SUPP', 'SP') THEN t
+            ELSE 'value' END AS code,
+       count(*) AS rows
+FROM long GROUP BY ALL
+"""
+
+UNMATCHED_SCHOOL_POSTCODES_SQL = f"""
+WITH u AS ({SCHOOLS_UNIFIED_SQL})
+SELECT urn, country, postcode,
+       CASE WHEN postcode IS NULL OR postcode = '' THEN 'no postcode'
+            WHEN postcode NOT IN (SELECT postcode FROM postcodes) THEN 'not in file' ELSE 'no coordinates' END AS reason,
+       coalesce(replace(upper(postcode), ' ', '') IN (SELECT replace(upper(postcode), ' ', '') FROM postcodes), false) AS normalized_match
+FROM u WHERE pc_latitude IS NULL OR pc_longitude IS NULL
+"""

@@ -11,7 +11,7 @@ from geoharmony.operators.joins import left_lookup
 from geoharmony.operators.quality import check_bounds, check_keys, enforce
 from geoharmony.operators.reshape import union_by_name
 from geoharmony.operators.stats import key_profile
-from geoharmony.plans.feedback import DEFAULT_YEAR, feedback_deciles
+from geoharmony.plans.feedback import DEFAULT_YEAR, FEEDBACK_DECILES_SQL, feedback_deciles
 from geoharmony.plans.inputs import (
     eng_ks5_lookup,
     eng_register,
@@ -23,6 +23,9 @@ from geoharmony.plans.inputs import (
     wales_secondaries_with_area,
 )
 from geoharmony.plans.national import (
+    ENGLAND_SCHOOLS_SQL,
+    SCOTLAND_SCHOOLS_SQL,
+    WALES_SCHOOLS_DEPRIVATION_SQL,
     england_schools,
     quintile_count_report,
     scotland_schools,
@@ -143,3 +146,83 @@ def check_unified_key(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     unified = schools_unified(spark, data_dir)
     merged = merge_feedback(unified, feedback_deciles(spark, data_dir, year))
     return check_keys({"schools": (unified, "urn"), "schools_with_feedback": (merged, "urn")})
+
+
+
+# Reference SQL (DuckDB) for the unified table and its checks.
+
+SCHOOLS_UNIFIED_SQL = f"""
+WITH eng AS ({ENGLAND_SCHOOLS_SQL}), sco AS ({SCOTLAND_SCHOOLS_SQL}), wal AS ({WALES_SCHOOLS_DEPRIVATION_SQL}),
+stacked AS (
+    SELECT urn, schname, postcode, 'England' AS country, easting, northing, total_pupils, fsm_share,
+           CAST(imd_decile AS DOUBLE) AS imd_decile, idaci_decile, constituency_code, constituency_name, admission,
+           has_sixth_form, attain_8_score, a_level_score, progress_to_uni, progress_to_appren, institution_type,
+           school_website, NULL AS la_name, lsoa_code, NULL AS wimd_2019, lad_code, lad_name,
+           index_of_multiple_deprivation_rank, idaci_rank FROM eng
+    UNION ALL
+    SELECT urn, schname, postcode, country, easting, northing, total_pupils, fsm_share, imd_decile, NULL, NULL, NULL,
+           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM sco
+    UNION ALL
+    SELECT urn, schname, postcode, country, NULL, NULL, total_pupils, NULL, imd_decile, NULL, NULL, NULL,
+           NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, la_name, lsoa_code, wimd_2019, NULL, NULL, NULL, NULL FROM wal
+)
+SELECT s.*, p.latitude AS pc_latitude, p.longitude AS pc_longitude
+FROM stacked s LEFT JOIN postcodes p ON p.postcode = s.postcode
+"""
+
+SCHOOLS_UNIFIED_WITH_FEEDBACK_SQL = f"""
+WITH u AS ({SCHOOLS_UNIFIED_SQL}), f AS ({FEEDBACK_DECILES_SQL})
+SELECT u.* EXCLUDE (total_pupils), coalesce(CAST(f.total_pupils AS VARCHAR), u.total_pupils) AS total_pupils,
+       f.contact_hours_ps_decile, f.contact_employers_ps_decile
+FROM u LEFT JOIN f ON f.urn = u.urn
+"""
+
+KEY_REPORT_SQL = """
+SELECT '{name}' AS table_name, count(*) AS rows, count(DISTINCT {key}) + CAST(bool_or({key} IS NULL) AS BIGINT) AS distinct_keys,
+       count(*) FILTER (WHERE {key} IS NULL) AS null_keys
+FROM ({source}) t
+"""
+
+
+def key_reports_sql(tables: list[tuple[str, str, str]]) -> str:
+    """Key report rows (status and problem) for ``(name, key, source SQL)`` triples."""
+    body = " UNION ALL ".join(KEY_REPORT_SQL.format(name=n, key=k, source=s) for n, k, s in tables)
+    return f"""
+WITH r AS ({body})
+SELECT table_name, rows, distinct_keys, null_keys,
+       CASE WHEN distinct_keys = rows AND null_keys = 0 THEN 'ok' ELSE 'error' END AS status,
+       CASE WHEN distinct_keys < rows AND null_keys > 0 THEN 'not unique and has nulls'
+            WHEN distinct_keys < rows THEN 'not unique' WHEN null_keys > 0 THEN 'has nulls' END AS problem
+FROM r
+"""
+
+
+VALIDATE_INPUT_KEYS_SQL = key_reports_sql([
+    ("postcodes", "postcode", "SELECT postcode FROM postcodes"),
+    ("eng_schools", "urn", "SELECT urn FROM eng_schools WHERE establishment_type_group_name <> 'Independent schools' AND phase_of_education_name = 'Secondary'"),
+    ("eng_deprivation", "postcode", "SELECT DISTINCT * FROM eng_deprivation"),
+    ("eng_pupils", "urn", "SELECT urn FROM eng_pupils WHERE urn IS NOT NULL"),
+    ("eng_a_level", "urn", "SELECT urn FROM eng_ks5 WHERE urn IS NOT NULL"),
+    ("eng_next_stage", "urn", "SELECT urn FROM eng_ks5 WHERE urn IS NOT NULL"),
+    ("scot_deprivation", "seed_code", "SELECT seed_code FROM scot_deprivation WHERE school_type = 'Secondary'"),
+    ("scot_contact", "seed_code", "SELECT seed_code FROM scot_contact WHERE school_type = 'Secondary'"),
+    ("wales_deprivation", "school_number", "SELECT s.school_number FROM wales_schools s LEFT JOIN wales_lookup l ON l.pcds = s.postcode WHERE s.school_type = 'Secondary (ages 11-19)'"),
+])
+
+CHECK_UNIFIED_KEY_SQL = key_reports_sql([
+    ("schools", "urn", SCHOOLS_UNIFIED_SQL),
+    ("schools_with_feedback", "urn", SCHOOLS_UNIFIED_WITH_FEEDBACK_SQL),
+])
+
+INPUT_KEY_PROFILES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{key}' AS key_column, count(*) AS rows,
+       count(DISTINCT {key}) + CAST(coalesce(bool_or({key} IS NULL), false) AS BIGINT) AS distinct_values,
+       count(*) FILTER (WHERE {key} IS NULL) AS null_values,
+       coalesce(bool_or({key} IS NULL), false) AS any_null, coalesce(bool_and({key} IS NULL), false) AS all_null
+FROM {name}"""
+    for name, key in (
+        ("postcodes", "postcode"), ("eng_deprivation", "postcode"), ("eng_schools", "urn"), ("eng_pupils", "urn"),
+        ("eng_ks5", "urn"), ("scot_deprivation", "seed_code"), ("scot_contact", "seed_code"), ("wales_lookup", "pcds"),
+        ("wales_schools", "school_number"), ("wales_scores", "lsoa_code"), ("boundaries", "PCON20CD"), ("feedback", "urn"),
+    )
+)
