@@ -203,8 +203,8 @@ def polygon_edges(boundaries: DataFrame, keys: Sequence[str], geometry: str = "g
     )
     edges = rings.select(*keys, F.inline(pairs))
     if to_wgs84:
-        edges = bng_to_wgs84(edges, "x1", "y1", "lon1", "lat1", barrier=False)
-        edges = bng_to_wgs84(edges, "x2", "y2", "lon2", "lat2", barrier=False)
+        edges = bng_to_wgs84(edges, "x1", "y1", "lon1", "lat1")
+        edges = bng_to_wgs84(edges, "x2", "y2", "lon2", "lat2")
         edges = edges.select(*keys, F.col("lon1").alias("x1"), F.col("lat1").alias("y1"), F.col("lon2").alias("x2"), F.col("lat2").alias("y2"))
     return edges
 

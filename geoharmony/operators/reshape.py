@@ -62,3 +62,14 @@ def unpivot_text(
         names = F.array(*[F.lit(name) for name, _ in pairs])
         long = long.withColumn(ordinal, F.array_position(names, F.col(variable)).cast("int"))
     return long
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Pass every row through unchanged, behind a generator the optimizer does not see through.
+
+    Filters written after a long chain of computed columns are otherwise
+    pushed below it with every column replaced by its full formula, which
+    can grow generated code past the JVM method limit. The fence keeps each
+    formula evaluated once per row; it is a narrow operation with no shuffle.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

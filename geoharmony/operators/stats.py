@@ -19,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoharmony.session import materialize
+
 
 class RepeatedBreaksError(ValueError):
     """Raised when quantile breaks repeat, so bins would be ambiguous."""
@@ -99,6 +101,9 @@ def value_ranks(df: DataFrame, column: str | Column, buckets: int = 256, relativ
     counts = df.select(value.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("cnt")
     )
+    # The per-value counts are read by every pass below; writing them once
+    # keeps the input from being recomputed for each of them.
+    counts = materialize(counts)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.approxQuantile("value", probs, relative_error) if buckets > 1 else []
     finite = sorted({b for b in bounds if b is not None and math.isfinite(b)})

@@ -13,6 +13,7 @@ from geoharmony.functions.numeric import fixed_width_bin, impute_suppressed, res
 from geoharmony.functions.text import number_to_text
 from geoharmony.operators.joins import left_lookup
 from geoharmony.operators.quality import check_empty, check_keys, enforce
+from geoharmony.operators.reshape import fence
 from geoharmony.operators.stats import median_of_counts
 from geoharmony.plans.inputs import (
     INSTITUTION_TYPE_SQL,
@@ -91,11 +92,8 @@ def scot_median_quintile(spark: SparkSession, data_dir: str, check: bool = True)
     if check:
         check_quintile_counts(counts)
     median = median_of_counts([F.col(f"c{k}") for k in range(1, 6)])
-    return counts.select(
-        F.col("seed_code").alias("urn"),
-        median.alias("simd_quintile"),
-        rescale_rank(median).alias("imd_decile"),
-    )
+    out = counts.select(F.col("seed_code").alias("urn"), median.alias("simd_quintile"))
+    return fence(out.withColumn("imd_decile", rescale_rank("simd_quintile")))
 
 
 def scotland_schools(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:

@@ -29,6 +29,7 @@ from geoharmony.operators.joins import anti_lookup
 from geoharmony.operators.quality import DataQualityWarning
 from geoharmony.plans.feedback import DEFAULT_YEAR, feedback_deciles
 from geoharmony.plans.unified import SCHOOLS_UNIFIED_SQL, merge_feedback, schools_unified
+from geoharmony.session import materialize
 from geoharmony.sources.tables import Tables
 
 POINT_COLUMNS = (
@@ -166,6 +167,9 @@ def schools_point(
     names = boundary_names(spark, data_dir)
     located = locate(unified)
     if check:
+        # The located schools feed both the orphan-code warning and the
+        # spatial join, so they are written once instead of computed twice.
+        located = materialize(located)
         warn_orphan_codes(located, names)
     typed = with_master_name(type_measures(located), names)
     matched = point_in_polygon_join(typed, boundary_cells(spark, data_dir, cell), "longitude", "latitude", POLYGON_KEYS, cell)
