@@ -109,7 +109,11 @@ def feedback_quantile_breaks(spark: SparkSession, data_dir: str, year: int = DEF
 
 def feedback_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: returns, schools, hours, employer contacts, unusable pupil counts and repeats."""
-    fb = Tables(spark, data_dir).feedback
+    return year_summary(Tables(spark, data_dir).feedback)
+
+
+def year_summary(fb: DataFrame) -> DataFrame:
+    """Per-year summary of feedback returns, repeats counted as given."""
     whole_row = F.struct(*[F.col(c) for c in fb.columns])
     return fb.groupBy("year").agg(
         F.count(F.lit(1)).alias("returns"),
