@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoharmony.functions.numeric import fixed_width_bin, impute_suppressed, rescale_rank
 from geoharmony.functions.text import number_to_text
-from geoharmony.operators.joins import left_lookup
+from geoharmony.operators.joins import left_lookup, star_enrich
 from geoharmony.operators.quality import check_empty, check_keys, enforce
 from geoharmony.operators.reshape import fence
 from geoharmony.operators.stats import median_of_counts
@@ -55,9 +55,7 @@ def england_schools(spark: SparkSession, data_dir: str, check: bool = True) -> D
             "eng_deprivation": (deprivation, "postcode"),
         }))
     # The two urn lookups are adjacent so the register is shuffled on urn once.
-    out = left_lookup(register, pupils, "urn")
-    out = left_lookup(out, ks5, "urn")
-    out = left_lookup(out, deprivation, "postcode")
+    out = star_enrich(register, [(pupils, "urn"), (ks5, "urn"), (deprivation, "postcode")])
     return out.select(*ENGLAND_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geoharmony.functions.codes import keep_levels, ordinal_encode
 from geoharmony.functions.numeric import parse_number, parse_percent
-from geoharmony.functions.text import null_sentinels
+from geoharmony.functions.text import coalesce_blank, null_sentinels
 from geoharmony.operators.geo import (
     DEFAULT_CELL_DEGREES,
     bng_to_wgs84,
@@ -107,11 +107,10 @@ def assign_region(df: DataFrame) -> DataFrame:
     else the polygon's. A given code wins even if the point lies elsewhere.
     """
     given_code = F.nullif(F.col("constituency_code"), F.lit(""))
-    given_name = F.nullif(F.col("constituency_name"), F.lit(""))
     return df.withColumns({
         "code_source": F.when(given_code.isNotNull(), F.lit("given")).otherwise(F.lit("polygon")),
-        "constituency_code": F.coalesce(given_code, F.col("polygon_code")),
-        "constituency_name": F.coalesce(F.col("master_name"), given_name, F.col("polygon_name")),
+        "constituency_code": coalesce_blank("constituency_code", "polygon_code"),
+        "constituency_name": F.coalesce(F.col("master_name"), coalesce_blank("constituency_name", "polygon_name")),
     })
 
 

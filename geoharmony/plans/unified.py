@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.operators.joins import left_lookup
+from geoharmony.operators.joins import left_lookup, override_with
 from geoharmony.operators.quality import check_bounds, check_keys, enforce
-from geoharmony.operators.reshape import union_by_name
+from geoharmony.operators.reshape import pad_and_tag, union_by_name
 from geoharmony.operators.stats import key_profile
 from geoharmony.plans.feedback import DEFAULT_YEAR, FEEDBACK_DECILES_SQL, feedback_deciles
 from geoharmony.plans.inputs import (
@@ -101,7 +101,7 @@ def schools_unified(
             quintile_count_report(scottish_quintile_counts(spark, data_dir)),
             wales_area_report(wales_secondaries_with_area(spark, data_dir)),
         ])
-    eng = england_schools(spark, data_dir, check=False).withColumn("country", F.lit("England"))
+    eng = pad_and_tag(england_schools(spark, data_dir, check=False), {}, {"country": "England"})
     sco = scotland_schools(spark, data_dir, check=False)
     wal = wales_schools_deprivation(spark, data_dir, check=False)
     stacked = union_by_name([eng, sco, wal]).withColumn("imd_decile", F.col("imd_decile").cast("double"))
@@ -122,7 +122,7 @@ def merge_feedback(schools: DataFrame, deciles: DataFrame) -> DataFrame:
         "contact_employers_ps_decile",
     )
     joined = schools.join(fb, schools["urn"] == fb["__fb_urn"], "left")
-    joined = joined.withColumn("total_pupils", F.coalesce(F.col("__fb_pupils").cast("string"), F.col("total_pupils")))
+    joined = override_with(joined, "total_pupils", F.col("__fb_pupils").cast("string"))
     return joined.drop("__fb_urn", "__fb_pupils")
 
 
