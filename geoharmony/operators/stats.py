@@ -163,6 +163,21 @@ def has_repeats(breaks: Sequence[float] | None) -> bool:
     return bool(breaks) and any(a == b for a, b in zip(breaks, breaks[1:]))
 
 
+def bin_thresholds(ranks: ValueRanks, bins: int = 10) -> list[float | None]:
+    """Values above which the bin of ``quantile_bin`` steps up, for bins 2..``bins``.
+
+    With ``n`` values, the bin ``max(1, (bins r + n - 2) div (n - 1))`` is at
+    least ``d`` exactly when ``r >= r_d = ceil((d (n - 1) - n + 2) / bins)``,
+    that is when the value is greater than the order statistic at 0-based
+    position ``r_d - 1``. None marks a step every value takes (``r_d <= 0``).
+    Needs ``n >= 2``.
+    """
+    n = ranks.n
+    positions = [-((n - 2 - d * (n - 1)) // bins) - 1 for d in range(2, bins + 1)]
+    stats = ranks.order_statistics([p for p in positions if p >= 0])
+    return [stats[p] if p >= 0 else None for p in positions]
+
+
 def quantile_bin(
     df: DataFrame,
     column: str,
@@ -176,7 +191,10 @@ def quantile_bin(
     Bins are right-closed, the minimum is in bin 1, ties share a bin and null
     stays null. The bin of ``x`` is ``max(1, (bins r + n - 2) div (n - 1))``
     with ``r`` values strictly below ``x``, which equals binning on the exact
-    breaks without floating-point error. Raises ``RepeatedBreaksError`` when
+    breaks without floating-point error. That bin only steps up at ``bins - 1``
+    order statistics, so once they are known the bin is a projection of each
+    row: the rows are not joined or shuffled, and a value shared by a large
+    share of the rows costs nothing extra. Raises ``RepeatedBreaksError`` when
     two breaks are equal or there are fewer than two values, unless
     ``allow_repeated``.
     """
@@ -188,13 +206,11 @@ def quantile_bin(
         breaks = type7_breaks(ranks, bins)
         if has_repeats(breaks):
             raise RepeatedBreaksError(f"{column}: quantile breaks repeat: {breaks}")
+    x = F.col(column)
     if n < 2:
-        decile = F.when(F.lit(n) == 1, F.lit(1))
-    else:
-        decile = F.greatest(F.lit(1), F.expr(f"({bins} * below + {n - 2}) div {n - 1}")).cast("int")
-    lookup = ranks.ranks.select(F.col("value").alias("__bin_value"), decile.alias(out))
-    joined = df.join(lookup, df[column] == lookup["__bin_value"], "left")
-    return joined.drop("__bin_value")
+        return df.withColumn(out, F.when(x.isNotNull(), F.lit(1)).cast("int") if n == 1 else F.lit(None).cast("int"))
+    steps = [F.lit(1) if t is None else F.when(x > F.lit(float(t)), 1).otherwise(0) for t in bin_thresholds(ranks, bins)]
+    return df.withColumn(out, F.when(x.isNotNull(), sum(steps, F.lit(1))).cast("int"))
 
 
 def approx_breaks(df: DataFrame, column: str, bins: int = 10, accuracy: int = 10000) -> list[float] | None:
