@@ -59,3 +59,15 @@ def materialize(df: DataFrame) -> DataFrame:
     except RuntimeError:
         return df
     return df.checkpoint(eager=True)
+
+
+def ship_with_tasks(*modules) -> None:
+    """Send the code of ``modules`` with every Python task instead of importing it there.
+
+    Executors then need only pyspark, pyarrow and numpy, not this package;
+    used by the file scans whose decoders run in Python workers.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
