@@ -61,7 +61,7 @@ def publish_bundle(
     tables = {
         "schools_point": schools_point(spark, data_dir, cell=config.cell_degrees, unified=unified),
         "labels": render_labels(unified, variables, config.escape_html),
-        "variable_info": variable_info(spark, data_dir, config.show_feedback, config.feedback_year),
+        "variable_info": variable_info(spark, data_dir, config.show_feedback, config.feedback_year, schools=unified),
         "dictionaries": dictionaries_frame(spark, ("urn", "schname", *variables)),
     }
     manifest = {

@@ -149,14 +149,22 @@ def dictionary_frame(spark: SparkSession, variables: Sequence[str]) -> DataFrame
     return spark.createDataFrame(rows, "ordinal int, variable string, display_name string, description string, notes string")
 
 
-def variable_info(spark: SparkSession, data_dir: str, show_feedback: bool = False, year: int = DEFAULT_YEAR) -> DataFrame:
+def variable_info(
+    spark: SparkSession,
+    data_dir: str,
+    show_feedback: bool = False,
+    year: int = DEFAULT_YEAR,
+    schools: DataFrame | None = None,
+) -> DataFrame:
     """The data dictionary, with how often each variable is filled and in which countries.
 
     Coverage comes from one aggregate over the unified table grouped by
     country, so it follows the data rather than the hand-written notes.
+    ``schools`` may pass an already built unified table.
     """
     variables = ("urn", "schname", *label_variables(show_feedback))
-    schools = label_source(spark, data_dir, show_feedback, year)
+    if schools is None:
+        schools = label_source(spark, data_dir, show_feedback, year)
     per_country = schools.groupBy("country").agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(~_missing(raw_text(v))).alias(v) for v in variables],

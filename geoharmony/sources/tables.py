@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The raw inputs of the school map, by table name.
 INPUT_TABLES: tuple[str, ...] = (
@@ -26,9 +27,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Schemas of input tables already read in this process, by path. A query
+# reads the same inputs many times (checks, lookups, reports); giving the
+# reader the known schema skips the footer-reading job Spark otherwise runs
+# for every read. Inputs are treated as unchanged while a process runs;
+# ``forget_schemas`` drops what is remembered.
+_SCHEMAS: dict[str, StructType] = {}
+
+
+def forget_schemas() -> None:
+    """Drop the remembered input schemas, so the next reads infer them again."""
+    _SCHEMAS.clear()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one input table; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    known = _SCHEMAS.get(path)
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    _SCHEMAS[path] = df.schema
+    return df
 
 
 class Tables:
