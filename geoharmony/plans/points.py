@@ -164,12 +164,14 @@ def schools_point(
         if show_feedback:
             unified = merge_feedback(unified, feedback_deciles(spark, data_dir, year, check=check))
     names = boundary_names(spark, data_dir)
-    located = locate(unified)
+    positioned = with_location_source(unified).where(F.col("location_source").isNotNull())
     if check:
-        # The located schools feed both the orphan-code warning and the
-        # spatial join, so they are written once instead of computed twice.
-        located = materialize(located)
-        warn_orphan_codes(located, names)
+        # The schools with a position feed both the orphan-code warning and
+        # the spatial join, so they are written once instead of computed
+        # twice; the reprojection is then planned over the written table.
+        positioned = materialize(positioned)
+        warn_orphan_codes(positioned, names)
+    located = locate(positioned)
     typed = with_master_name(type_measures(located), names)
     matched = point_in_polygon_join(typed, boundary_cells(spark, data_dir, cell), "longitude", "latitude", POLYGON_KEYS, cell)
     out = assign_region(matched)
