@@ -136,7 +136,7 @@ def feedback_repeated_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("returns") >= 2).withColumn("identical", F.col("distinct_returns") == 1)
 
 
-# Reference SQL (DuckDB) for the default collection year.
+# DuckDB SQL for the default collection year.
 
 RATIO_SQL = """CASE WHEN {num} IS NULL OR {den} IS NULL THEN NULL
     WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / {den}

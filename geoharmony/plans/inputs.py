@@ -165,7 +165,7 @@ def load_wales_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# DuckDB SQL (tables registered as views under their names) stating
 # what each loader returns; the tests compare the loaders with it.
 
 STATE_SECONDARY_SQL = "establishment_type_group_name <> 'Independent schools' AND phase_of_education_name = 'Secondary'"

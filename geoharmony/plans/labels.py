@@ -179,7 +179,7 @@ def variable_info(
     return out.select("variable", "display_name", "description", "notes", "rows", "filled_rows", "countries", "ordinal")
 
 
-# Reference SQL (DuckDB) for the long form of the label attributes.
+# DuckDB SQL for the long form of the label attributes.
 
 SCHOOL_LABEL_VALUES_SQL = f"""
 WITH u AS ({SCHOOLS_UNIFIED_SQL}),

@@ -147,7 +147,7 @@ def wales_postcode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the national tables.
+# DuckDB SQL for the national tables.
 
 PLAIN_NUMBER_SQL = "CASE WHEN {x} = trunc({x}) THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END"
 

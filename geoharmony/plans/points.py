@@ -275,7 +275,7 @@ def constituency_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the location-source counts.
+# DuckDB SQL for the location-source counts.
 
 LOCATED_SCHOOLS_BY_SOURCE_SQL = f"""
 WITH u AS ({SCHOOLS_UNIFIED_SQL})

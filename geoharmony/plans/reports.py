@@ -362,7 +362,7 @@ def fsm_share_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the reporting queries.
+# DuckDB SQL for the reporting queries.
 
 DECIMAL_SQL = r"regexp_full_match({x}, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')"
 PARSE_SQL = "CASE WHEN {x} IN ('NP', 'NEW', 'NE', 'SUPP', 'SP', '') THEN NULL WHEN " + DECIMAL_SQL + " THEN CAST(trim({x}) AS DOUBLE) END"

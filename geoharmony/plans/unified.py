@@ -149,7 +149,7 @@ def check_unified_key(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
 
 
 
-# Reference SQL (DuckDB) for the unified table and its checks.
+# DuckDB SQL for the unified table and its checks.
 
 SCHOOLS_UNIFIED_SQL = f"""
 WITH eng AS ({ENGLAND_SCHOOLS_SQL}), sco AS ({SCOTLAND_SCHOOLS_SQL}), wal AS ({WALES_SCHOOLS_DEPRIVATION_SQL}),

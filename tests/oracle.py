@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparison of Spark results with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def rows_of_sql(con: duckdb.DuckDBPyConnection, sql: str, cols: list[str]) -> Co
     names = rel.columns
     missing = [c for c in cols if c not in names]
     if missing:
-        raise AssertionError(f"reference SQL lacks columns {missing}")
+        raise AssertionError(f"SQL result lacks columns {missing}")
     idx = [names.index(c) for c in cols]
     return Counter(tuple(normalise(r[i]) for i in idx) for r in rel.fetchall())
 

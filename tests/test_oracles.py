@@ -1,4 +1,4 @@
-"""Queries compared with their DuckDB reference SQL over the same tables."""
+"""Queries compared with their DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, small_dir, con, query, sql):
+def test_query_matches_duckdb_sql(spark, small_dir, con, query, sql):
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
         compare(query(spark, small_dir), con, sql)
