@@ -163,12 +163,20 @@ def progress_by_institution_type(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def schools_without_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """English state secondaries whose postcode is not in the deprivation file, and whether a normalised form is."""
+    """English state secondaries whose postcode is not in the deprivation file, and whether a normalised form is.
+
+    The deprivation file, the largest input, is only probed with the
+    schools' own postcodes (a semi-join Spark can broadcast the small side
+    of), so it is filtered where it is read instead of shuffled whole.
+    """
     t = Tables(spark, data_dir)
     schools = t.eng_schools.where(is_state_secondary()).select("urn", "postcode")
     dep = t.eng_deprivation.select("postcode")
-    missing = anti_lookup(schools, dep, "postcode")
-    norm = dep.select(normalised_postcode("postcode").alias("__norm")).distinct()
+    asked = schools.select("postcode").where(F.col("postcode").isNotNull()).distinct()
+    found = dep.join(asked, "postcode", "left_semi").distinct()
+    missing = anti_lookup(schools, found, "postcode")
+    asked_norm = missing.select(normalised_postcode("postcode").alias("__norm")).where(F.col("__norm").isNotNull()).distinct()
+    norm = dep.select(normalised_postcode("postcode").alias("__norm")).join(asked_norm, "__norm", "left_semi").distinct()
     joined = missing.join(norm, normalised_postcode("postcode") == norm["__norm"], "left")
     return joined.select("urn", "postcode", F.col("__norm").isNotNull().alias("normalized_match"))
 
@@ -291,12 +299,21 @@ def sentinel_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_school_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unified schools whose postcode finds no coordinates, with the reason and any near match."""
+    """Unified schools whose postcode finds no coordinates, with the reason and any near match.
+
+    The postcode file is only probed: it is semi-joined with the few
+    postcodes (exact and normalised) of the unmatched schools, which Spark
+    broadcasts when their runtime size allows, so the large file is
+    filtered where it is read and never shuffled or deduplicated whole.
+    """
     unified = schools_unified(spark, data_dir)
     missing = unified.where(F.col("pc_latitude").isNull() | F.col("pc_longitude").isNull()).select("urn", "country", "postcode")
     pcs = Tables(spark, data_dir).postcodes.select(F.col("postcode").alias("__pc"))
-    norm = pcs.select(normalised_postcode("__pc").alias("__norm")).distinct()
-    j = missing.join(pcs, missing["postcode"] == pcs["__pc"], "left")
+    asked = missing.select(F.col("postcode").alias("__pc")).where(F.col("__pc").isNotNull()).distinct()
+    present = pcs.join(asked, "__pc", "left_semi").distinct()
+    asked_norm = missing.select(normalised_postcode("postcode").alias("__norm")).where(F.col("__norm").isNotNull()).distinct()
+    norm = pcs.select(normalised_postcode("__pc").alias("__norm")).join(asked_norm, "__norm", "left_semi").distinct()
+    j = missing.join(present, missing["postcode"] == present["__pc"], "left")
     j = j.join(norm, normalised_postcode("postcode") == norm["__norm"], "left")
     p = F.col("postcode")
     reason = (
