@@ -51,6 +51,9 @@ DEFAULT_CELL_DEGREES = 0.05
 # Distance in degrees under which a point counts as lying on an edge.
 EDGE_TOLERANCE = 1e-9
 
+# Mean Earth radius in metres, for great-circle distances.
+EARTH_RADIUS_M = 6371008.8
+
 
 def make_point(x: Column | str, y: Column | str, srid: int) -> Column:
     """A point struct ``(x, y, srid)``; x is easting or longitude."""
@@ -304,3 +307,30 @@ def point_in_polygon_join(
     )
     nulls = {c: F.when(F.col("__inside"), F.col(c)) for c in polygon_cols}
     return kept.withColumns(nulls).drop("band", "xcell", "edges", "__inside", "__any", "__first")
+
+
+def great_circle_metres(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:
+    """Haversine distance in metres between two WGS84 positions given in degrees."""
+    lon1, lat1, lon2, lat2 = (F.radians(F.col(c) if isinstance(c, str) else c) for c in (lon1, lat1, lon2, lat2))
+    h = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def ring_measures(boundaries: DataFrame, keys: Sequence[str], geometry: str = "geometry") -> DataFrame:
+    """One row per ring: ``ring_index``, ``vertices``, ``is_open`` and the signed shoelace ``area``.
+
+    The area is in squared coordinate units (square metres for grid layers),
+    positive for counter-clockwise rings; an open ring is measured as if
+    closed. Rings are handled inside their row, with no shuffle.
+    """
+    rings = boundaries.select(*keys, F.posexplode(F.col(geometry)["rings"]).alias("ring_index", "ring"))
+    closed = F.when(F.size("ring") > 0, _close_ring(F.col("ring")))
+    n = F.size(closed)
+    terms = F.zip_with(F.slice(closed, 1, n - 1), F.slice(closed, 2, n - 1), lambda a, b: a["x"] * b["y"] - b["x"] * a["y"])
+    return rings.select(
+        *keys,
+        F.col("ring_index").cast("int").alias("ring_index"),
+        F.size("ring").alias("vertices"),
+        (F.try_element_at("ring", F.lit(1)) != F.try_element_at("ring", F.lit(-1))).alias("is_open"),
+        (F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t) / 2).alias("area"),
+    )

@@ -21,9 +21,11 @@ from geoharmony.operators.geo import (
     DEFAULT_CELL_DEGREES,
     bng_to_wgs84,
     edge_cells,
+    great_circle_metres,
     point_in_polygon_join,
     polygon_edges,
     polygon_vertices,
+    ring_measures,
 )
 from geoharmony.operators.joins import anti_lookup
 from geoharmony.operators.quality import DataQualityWarning
@@ -275,6 +277,52 @@ def constituency_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def grid_postcode_offsets(spark: SparkSession, data_dir: str, far_metres: float = 1000.0) -> DataFrame:
+    """How far each school's grid position lies from its postcode position.
+
+    Over unified schools that have both a full grid reference and a postcode
+    position. The map uses the grid position; a large distance points to a
+    wrong grid reference or postcode. ``far`` marks distances over
+    ``far_metres``.
+    """
+    u = schools_unified(spark, data_dir)
+    both = u.where(
+        F.col("easting").isNotNull() & F.col("northing").isNotNull()
+        & F.col("pc_longitude").isNotNull() & F.col("pc_latitude").isNotNull()
+    ).select("urn", "country", "postcode", "easting", "northing", "pc_longitude", "pc_latitude")
+    grid = bng_to_wgs84(both, "easting", "northing", "grid_longitude", "grid_latitude")
+    d = great_circle_metres("grid_longitude", "grid_latitude", "pc_longitude", "pc_latitude")
+    return grid.select(
+        "urn", "country", "postcode", "grid_longitude", "grid_latitude", "pc_longitude", "pc_latitude",
+        d.alias("distance_m"), (d > F.lit(far_metres)).alias("far"),
+    )
+
+
+def boundary_ring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per constituency polygon: rings, vertices, open and degenerate rings, orientation and ring areas.
+
+    Areas are in square kilometres of the grid layer. ``short_rings`` have
+    fewer than four vertices once closed, too few to enclose an area;
+    ``clockwise_rings`` count negative shoelace areas. ``ring_area_km2`` sums
+    the rings' absolute areas and ``largest_ring_km2`` is the biggest ring.
+    """
+    b = Tables(spark, data_dir).boundaries.select(
+        F.col("PCON20CD").alias("constituency_code"), F.col("PCON20NM").alias("constituency_name"), "geometry"
+    )
+    rings = ring_measures(b, ["constituency_code", "constituency_name"])
+    closed_vertices = F.col("vertices") + F.when(F.col("is_open"), 1).otherwise(0)
+    km2 = F.abs(F.col("area")) / F.lit(1e6)
+    return rings.groupBy("constituency_code", "constituency_name").agg(
+        F.count(F.lit(1)).alias("rings"),
+        F.sum("vertices").alias("vertices"),
+        F.count_if(F.col("is_open")).alias("open_rings"),
+        F.count_if(closed_vertices < 4).alias("short_rings"),
+        F.count_if(F.col("area") < 0).alias("clockwise_rings"),
+        F.sum(km2).alias("ring_area_km2"),
+        F.max(km2).alias("largest_ring_km2"),
+    )
+
+
 # DuckDB SQL for the location-source counts.
 
 LOCATED_SCHOOLS_BY_SOURCE_SQL = f"""
