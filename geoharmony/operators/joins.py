@@ -45,6 +45,21 @@ def left_lookup(
     return out
 
 
+def probe(lookup: DataFrame, keys: DataFrame, key: str, keys_column: str | None = None) -> DataFrame:
+    """Rows of a large lookup whose ``key`` occurs among ``keys``.
+
+    A left lookup only ever uses the lookup rows whose key the table asks
+    for. Semi-joining the lookup with the distinct asked keys lets Spark
+    broadcast the (small) key side when its runtime size allows, so a large
+    lookup is filtered where it is read instead of being shuffled whole;
+    later steps (deduplication, the lookup join itself) then see only the
+    rows that matter. Null keys never match and are not asked for.
+    """
+    col = keys_column or key
+    asked = keys.select(F.col(col).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return lookup.join(asked, key, "left_semi")
+
+
 def star_enrich(df: DataFrame, lookups: Sequence[tuple[DataFrame, str | tuple[str, str]]], null_safe: bool = True) -> DataFrame:
     """Chain left lookups; keep same-key lookups adjacent so they share one shuffle."""
     return reduce(lambda acc, item: left_lookup(acc, item[0], item[1], null_safe), lookups, df)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoharmony.functions.numeric import fixed_width_bin, impute_suppressed, rescale_rank
 from geoharmony.functions.text import number_to_text
-from geoharmony.operators.joins import left_lookup, star_enrich
+from geoharmony.operators.joins import left_lookup, probe, star_enrich
 from geoharmony.operators.quality import check_empty, check_keys, enforce
 from geoharmony.operators.reshape import fence
 from geoharmony.operators.stats import median_of_counts
@@ -47,13 +47,18 @@ def england_schools(spark: SparkSession, data_dir: str, check: bool = True) -> D
     register = eng_register_labelled(spark, data_dir)
     pupils = load_eng_pupils(spark, data_dir)
     ks5 = eng_ks5_lookup(spark, data_dir)
-    deprivation = load_eng_deprivation(spark, data_dir)
     if check:
         enforce(check_keys({
             "eng_pupils": (pupils, "urn"),
             "eng_ks5": (ks5, "urn"),
-            "eng_deprivation": (deprivation, "postcode"),
+            "eng_deprivation": (load_eng_deprivation(spark, data_dir), "postcode"),
         }))
+    # Only the deprivation rows of the schools' postcodes are deduplicated and
+    # joined; the checks above cover the whole file.
+    raw = Tables(spark, data_dir).eng_deprivation
+    deprivation = probe(raw, register, "postcode").distinct().withColumnRenamed(
+        "index_of_multiple_deprivation_decile", "imd_decile"
+    )
     # The two urn lookups are adjacent so the register is shuffled on urn once.
     out = star_enrich(register, [(pupils, "urn"), (ks5, "urn"), (deprivation, "postcode")])
     return out.select(*ENGLAND_COLUMNS)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.operators.joins import left_lookup, override_with
+from geoharmony.operators.joins import left_lookup, override_with, probe
 from geoharmony.operators.quality import check_bounds, check_keys, enforce
 from geoharmony.operators.reshape import pad_and_tag, union_by_name
 from geoharmony.operators.stats import key_profile
@@ -105,7 +105,10 @@ def schools_unified(
     sco = scotland_schools(spark, data_dir, check=False)
     wal = wales_schools_deprivation(spark, data_dir, check=False)
     stacked = union_by_name([eng, sco, wal]).withColumn("imd_decile", F.col("imd_decile").cast("double"))
-    pcs = postcodes.select("postcode", F.col("latitude").alias("pc_latitude"), F.col("longitude").alias("pc_longitude"))
+    # Only the postcode rows the schools ask for reach the join.
+    pcs = probe(postcodes, stacked, "postcode").select(
+        "postcode", F.col("latitude").alias("pc_latitude"), F.col("longitude").alias("pc_longitude")
+    )
     out = left_lookup(stacked, pcs, "postcode", null_safe=False)
     return out.select(*UNIFIED_COLUMNS, *UNIFIED_EXTRAS)
 
