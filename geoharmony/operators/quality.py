@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoharmony.operators.stats import key_profile
+from geoharmony.operators.stats import key_profile, key_profiles
 
 
 class DataQualityError(ValueError):
@@ -63,39 +63,17 @@ def check_key(df: DataFrame, table_name: str, key: str) -> DataFrame:
 def check_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """``check_key`` over several tables, as one report evaluated in one job.
 
-    The keys of all tables are tagged with their table name and counted per
-    (table, key) in a single aggregation, so the check costs one shuffle of
-    the key columns however many tables it covers. Counting is map-side
-    combined, so a key that holds a large share of a table's rows reaches
-    the shuffle as one row per task. Keys are compared as text, which keeps
-    integer and text keys exact.
+    The present keys are profiled together by ``key_profiles``, one shuffle
+    of the key columns for all tables; a table lacking its key column gets
+    an error row without touching the data.
     """
     items = list(tables.items())
     if not items:
         raise ValueError("no tables to check")
-    spark = items[0][1][0].sparkSession
-    absent = [check_key(df, name, key) for name, (df, key) in items if key not in df.columns]
-    present = [(name, df, key) for name, (df, key) in items if key in df.columns]
-    frames = list(absent)
+    frames = [check_key(df, name, key) for name, (df, key) in items if key not in df.columns]
+    present = {name: (df, key) for name, (df, key) in items if key in df.columns}
     if present:
-        tagged = reduce(
-            lambda a, b: a.unionByName(b),
-            [df.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("__key")) for name, df, key in present],
-        )
-        per_key = tagged.groupBy("table_name", "__key").agg(F.count(F.lit(1)).alias("__n"))
-        per_table = per_key.groupBy("table_name").agg(
-            F.sum("__n").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_keys"),
-            F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__n"))), F.lit(0)).alias("null_keys"),
-        )
-        # Every checked table gets a row, also when it has no rows at all.
-        names = spark.createDataFrame([(name,) for name, _, _ in present], "table_name string")
-        prof = names.join(per_table, "table_name", "left").select(
-            "table_name",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce(F.col("distinct_keys"), F.lit(0)).cast("long").alias("distinct_keys"),
-            F.coalesce(F.col("null_keys"), F.lit(0)).cast("long").alias("null_keys"),
-        )
+        prof = key_profiles(present)
         problem = _problem(F.col("distinct_keys") < F.col("rows"), F.col("null_keys") > 0)
         frames.append(prof.select(
             "table_name", "rows", "distinct_keys", "null_keys",

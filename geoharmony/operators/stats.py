@@ -12,8 +12,9 @@ added. Only those offsets and at most 22 order statistics reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +39,44 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_profiles(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``key_profile`` of several tables in one aggregation: one row per table, keyed by ``table_name``.
+
+    The keys of all tables are tagged with their table name and counted per
+    (table, key), so the profile costs one shuffle of the key columns however
+    many tables it covers. Counting is map-side combined: a key that holds a
+    large share of a table's rows reaches the shuffle as one row per task.
+    Keys are compared as text, which keeps integer and text keys exact. A
+    table with no rows gets a row of zeros.
+    """
+    items = list(tables.items())
+    if not items:
+        raise ValueError("no tables to profile")
+    spark = items[0][1][0].sparkSession
+    tagged = reduce(
+        lambda a, b: a.unionByName(b),
+        [df.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("__key")) for name, (df, key) in items],
+    )
+    per_key = tagged.groupBy("table_name", "__key").agg(F.count(F.lit(1)).alias("__n"))
+    null_rows = F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__n"))), F.lit(0))
+    per_table = per_key.groupBy("table_name").agg(
+        F.sum("__n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        null_rows.alias("null_keys"),
+    )
+    names = spark.createDataFrame([(name,) for name, _ in items], "table_name string")
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
+    nulls = F.coalesce(F.col("null_keys"), F.lit(0)).cast("long")
+    return names.join(per_table, "table_name", "left").select(
+        "table_name",
+        rows.alias("rows"),
+        F.coalesce(F.col("distinct_keys"), F.lit(0)).cast("long").alias("distinct_keys"),
+        nulls.alias("null_keys"),
+        (nulls > 0).alias("any_null"),
+        ((nulls == rows) & (rows > 0)).alias("all_null"),
+    )
+
+
 def median_of_counts(counts: Sequence[Column], levels: Sequence[float] | None = None) -> Column:
     """Median of the multiset holding ``levels[k]`` ``counts[k]`` times.
 

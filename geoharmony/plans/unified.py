@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoharmony.operators.joins import left_lookup, override_with, probe
 from geoharmony.operators.quality import check_bounds, check_keys, enforce
 from geoharmony.operators.reshape import pad_and_tag, union_by_name
-from geoharmony.operators.stats import key_profile
+from geoharmony.operators.stats import key_profiles
 from geoharmony.plans.feedback import DEFAULT_YEAR, FEEDBACK_DECILES_SQL, feedback_deciles
 from geoharmony.plans.inputs import (
     eng_ks5_lookup,
@@ -70,15 +70,21 @@ def validate_input_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_key_profiles(spark: SparkSession, data_dir: str, tables: Sequence[str] = INPUT_TABLES) -> DataFrame:
-    """Profile of the first column of every raw input table, unfiltered."""
+    """Profile of the first column of every raw input table, unfiltered, in one shuffle."""
     t = Tables(spark, data_dir)
-    frames = []
-    for name in tables:
-        df = t[name]
-        key = df.columns[0]
-        prof = key_profile(df, key).withColumnRenamed("distinct_keys", "distinct_values").withColumnRenamed("null_keys", "null_values")
-        frames.append(prof.select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "*"))
-    return union_by_name(frames)
+    frames = {name: t[name] for name in tables}
+    keys = {name: df.columns[0] for name, df in frames.items()}
+    prof = key_profiles({name: (df, keys[name]) for name, df in frames.items()})
+    key_column = F.create_map(*[F.lit(x) for name in tables for x in (name, keys[name])])[F.col("table_name")]
+    return prof.select(
+        "table_name",
+        key_column.alias("key_column"),
+        "rows",
+        F.col("distinct_keys").alias("distinct_values"),
+        F.col("null_keys").alias("null_values"),
+        "any_null",
+        "all_null",
+    )
 
 
 def schools_unified(
