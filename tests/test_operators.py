@@ -78,3 +78,34 @@ def test_unpivot_text_keeps_nulls_and_order(spark):
     df = spark.createDataFrame([(1, "a", None, 2.5)], "urn bigint, x string, y string, z double")
     rows = unpivot_text(df, ["urn"], ["x", "y", "z"]).orderBy("ordinal").collect()
     assert [(r["variable"], r["value"], r["ordinal"]) for r in rows] == [("x", "a", 1), ("y", None, 2), ("z", "2.5", 3)]
+
+
+def test_reported_pupils_override_official_text(spark):
+    from geoharmony.plans.unified import merge_feedback
+
+    schools = spark.createDataFrame([(1, "SUPP"), (2, "800"), (3, "700")], "urn bigint, total_pupils string")
+    deciles = spark.createDataFrame(
+        [(1, 900, 3, 4), (2, None, 5, 6), (2, 850, 7, 8)],
+        "urn bigint, total_pupils int, contact_hours_ps_decile int, contact_employers_ps_decile int",
+    )
+    got = sorted((r["urn"], r["total_pupils"], r["contact_hours_ps_decile"]) for r in merge_feedback(schools, deciles).collect())
+    # A school with two returns appears twice; one with none keeps its text and null deciles.
+    assert got == [(1, "900", 3), (2, "800", 5), (2, "850", 7), (3, "700", None)]
+
+
+def test_assign_region_given_blank_and_unknown_codes(spark):
+    from geoharmony.plans.points import assign_region, with_master_name
+
+    names = spark.createDataFrame([("A", "Alpha"), ("B", "Beta")], "code string, name string")
+    rows = spark.createDataFrame(
+        [(1, "B", "old beta", "A", "Alpha"), (2, "", "", "A", "Alpha"), (3, "Z", None, "A", "Alpha"), (4, None, "Given", "A", "Alpha")],
+        "urn int, constituency_code string, constituency_name string, polygon_code string, polygon_name string",
+    )
+    got = {r["urn"]: (r["constituency_code"], r["constituency_name"], r["code_source"])
+           for r in assign_region(with_master_name(rows, names)).collect()}
+    assert got == {
+        1: ("B", "Beta", "given"),
+        2: ("A", "Alpha", "polygon"),
+        3: ("Z", "Alpha", "given"),
+        4: ("A", "Given", "polygon"),
+    }
