@@ -42,7 +42,6 @@ def publish_bundle(
     data_dir: str,
     out_root: str | None = None,
     config: RunConfig = RunConfig(),
-    overwrite: bool = False,
 ) -> DataFrame:
     """Build and publish the map bundle for ``config.version``.
 
@@ -69,4 +68,4 @@ def publish_bundle(
         "attribution": config.attribution,
         "show_feedback": config.show_feedback,
     }
-    return write_bundle(spark, out_root, config.version, tables, manifest, overwrite)
+    return write_bundle(spark, out_root, config.version, tables, manifest)

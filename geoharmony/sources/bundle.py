@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class BundleExistsError(FileExistsError):
-    """Raised when a bundle version is already published and overwrite is off."""
+    """Raised when a bundle version is already published."""
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,17 +26,17 @@ def write_bundle(
     version: str,
     tables: Mapping[str, DataFrame],
     manifest: Mapping[str, object],
-    overwrite: bool = False,
 ) -> DataFrame:
     """Write ``tables`` and ``manifest`` under ``out_root/version`` and return the member list.
 
-    Fails if the version folder exists, unless ``overwrite``. The returned
+    Fails if the version folder exists: a published version is never
+    replaced, so a new build needs a new version name. The returned
     frame is read back from the written bundle: member, kind, path, rows.
     """
     root = f"{out_root.rstrip('/')}/{version}"
-    if path_exists(spark, root) and not overwrite:
+    if path_exists(spark, root):
         raise BundleExistsError(f"bundle version {version} already exists under {out_root}")
-    mode = "overwrite" if overwrite else "errorifexists"
+    mode = "errorifexists"
     members = []
     for name, df in tables.items():
         path = f"{root}/{name}"

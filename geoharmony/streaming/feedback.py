@@ -4,12 +4,15 @@ Schools send feedback returns in batches through the year. Instead of
 re-reading every return for each refresh, a Structured Streaming query
 picks up new Parquet files in a landing folder and, per micro-batch:
 
-1. writes the batch's returns into a store partitioned by ``year`` and
-   batch id (a replayed batch overwrites its own partition, so a restart
-   after a lost executor or driver never counts a return twice), and
+1. writes the batch's returns into the store under ``batch_id=N``, by year;
 2. recomputes the per-year summary only for the years the batch touched,
-   reading just those year partitions of the store, and overwrites those
-   partitions of the summary table.
+   reading just those years of the store, and writes it under
+   ``batch_id=N`` of the summary table.
+
+Both tables only grow: nothing written earlier is replaced or deleted. A
+batch replayed after a failure finds its folders already committed and
+skips them, so no return is counted twice. ``read_summary`` takes, for each
+year, the summary of the latest batch that touched it.
 
 The summary has the columns of ``plans.feedback.feedback_year_summary``,
 so the streaming and the batch form of the report agree.
@@ -23,8 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoharmony.plans.feedback import year_summary
 from geoharmony.session import checkpoint_dir
+from geoharmony.sources.bundle import path_exists
 
 FEEDBACK_SCHEMA = "urn bigint, year int, total_pupils int, num_hours double, num_employers_contacted int"
+SUMMARY_COLUMNS = ("year", "returns", "schools", "total_hours", "total_employers", "bad_pupils", "repeated_rows")
 
 
 def feedback_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -39,17 +44,19 @@ def feedback_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 def _process_batch(store_dir: str, summary_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        returns = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (returns.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "batch_id").parquet(store_dir))
-        # Years of one batch are few; only their partitions are summarised again.
+        stored_part = f"{store_dir.rstrip('/')}/batch_id={batch_id}"
+        if not path_exists(spark, stored_part):
+            batch.write.partitionBy("year").parquet(stored_part)
+        summary_part = f"{summary_dir.rstrip('/')}/batch_id={batch_id}"
+        if path_exists(spark, summary_part):
+            return
+        # Years of one batch are few; only they are summarised again.
         years = [r["year"] for r in batch.select("year").distinct().collect()]
         if not years:
             return
         stored = spark.read.schema(FEEDBACK_SCHEMA + ", batch_id bigint").parquet(store_dir)
         touched = stored.where(F.col("year").isin(years)).drop("batch_id")
-        (year_summary(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(summary_dir))
+        year_summary(touched).write.parquet(summary_part)
 
     return run
 
@@ -82,8 +89,9 @@ def start_feedback_summary(
 
 
 def read_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
-    """The current per-year summary written by the stream."""
-    return spark.read.parquet(summary_dir).select(
-        F.col("year").cast("int").alias("year"),
-        "returns", "schools", "total_hours", "total_employers", "bad_pupils", "repeated_rows",
+    """The current per-year summary: for each year, the row of the latest batch that touched it."""
+    rows = spark.read.parquet(summary_dir)
+    latest = rows.groupBy("year").agg(
+        F.max_by(F.struct(*[c for c in SUMMARY_COLUMNS if c != "year"]), "batch_id").alias("s")
     )
+    return latest.select(F.col("year").cast("int").alias("year"), "s.*")
