@@ -109,3 +109,13 @@ def test_assign_region_given_blank_and_unknown_codes(spark):
         3: ("Z", "Alpha", "given"),
         4: ("A", "Given", "polygon"),
     }
+
+
+def test_probe_keeps_only_asked_keys(spark):
+    from geoharmony.operators.joins import probe
+
+    lookup = spark.createDataFrame([("P1", 1), ("P2", 2), ("P2", 3), ("P3", 4)], "postcode string, v int")
+    keys = spark.createDataFrame([("P2",), ("P2",), (None,), ("P9",)], "pc string")
+    got = sorted((r["postcode"], r["v"]) for r in probe(lookup, keys, "postcode", keys_column="pc").collect())
+    # Repeated asked keys do not repeat lookup rows; a null key asks for nothing.
+    assert got == [("P2", 2), ("P2", 3)]
