@@ -139,6 +139,11 @@ def school_labels(
     return render_labels(label_source(spark, data_dir, show_feedback, year), label_variables(show_feedback), escape_html)
 
 
+def school_labels_with_feedback(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Map labels with the feedback option on: two more lines for the engagement deciles."""
+    return school_labels(spark, data_dir, show_feedback=True, year=year)
+
+
 def _missing(c: Column) -> Column:
     return c.isNull() | c.isin(["", "NA", *SENTINEL_CODES])
 

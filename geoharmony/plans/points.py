@@ -181,6 +181,16 @@ def schools_point(
     return out.select(*POINT_COLUMNS, *extra)
 
 
+def schools_point_with_feedback(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The published map table with the feedback option on.
+
+    Adds the two employer-engagement deciles of ``year``; a reported pupil
+    count replaces the official one, and a school with several returns
+    appears once per return.
+    """
+    return schools_point(spark, data_dir, show_feedback=True, year=year)
+
+
 def locate_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """WGS84 position and its source (grid or postcode) for every unified school that has one."""
     return locate(schools_unified(spark, data_dir)).select("urn", "country", "location_source", "longitude", "latitude")

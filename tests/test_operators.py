@@ -119,3 +119,30 @@ def test_probe_keeps_only_asked_keys(spark):
     got = sorted((r["postcode"], r["v"]) for r in probe(lookup, keys, "postcode", keys_column="pc").collect())
     # Repeated asked keys do not repeat lookup rows; a null key asks for nothing.
     assert got == [("P2", 2), ("P2", 3)]
+
+
+def test_published_points_with_feedback_agree_with_the_plain_table(spark, tiny_dir):
+    import warnings
+
+    from geoharmony.plans.feedback import feedback_deciles
+    from geoharmony.plans.labels import school_labels, school_labels_with_feedback
+    from geoharmony.plans.points import schools_point, schools_point_with_feedback
+
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        plain = schools_point(spark, tiny_dir).collect()
+        with_fb = schools_point_with_feedback(spark, tiny_dir).collect()
+        deciles = feedback_deciles(spark, tiny_dir).collect()
+        labels = {r["urn"]: r["html_label"] for r in school_labels(spark, tiny_dir).collect()}
+        labels_fb = {r["urn"]: r["html_label"] for r in school_labels_with_feedback(spark, tiny_dir).collect()}
+    key = lambda r: (r["urn"], r["country"], r["constituency_code"])
+    assert {key(r) for r in with_fb} == {key(r) for r in plain}
+    returns = {}
+    for d in deciles:
+        returns.setdefault(d["urn"], []).append((d["contact_hours_ps_decile"], d["contact_employers_ps_decile"]))
+    for r in with_fb:
+        pair = (r["contact_hours_ps_decile"], r["contact_employers_ps_decile"])
+        assert pair in returns.get(r["urn"], [(None, None)])
+    assert labels.keys() == labels_fb.keys()
+    assert all("Employer hours per pupil decile" in v for v in labels_fb.values())
+    assert not any("Employer hours per pupil decile" in v for v in labels.values())
