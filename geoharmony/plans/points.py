@@ -32,7 +32,7 @@ from geoharmony.operators.quality import DataQualityWarning
 from geoharmony.plans.feedback import DEFAULT_YEAR, feedback_deciles
 from geoharmony.plans.unified import SCHOOLS_UNIFIED_SQL, merge_feedback, schools_unified
 from geoharmony.session import materialize
-from geoharmony.sources.tables import Tables
+from geoharmony.sources.tables import Tables, table_path
 
 POINT_COLUMNS = (
     "urn", "schname", "country", "postcode", "longitude", "latitude", "constituency_code", "constituency_name",
@@ -49,12 +49,29 @@ def boundary_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).boundaries.select(F.col("PCON20CD").alias("code"), F.col("PCON20NM").alias("name"))
 
 
+# Cell indexes already written in this application, by boundary table and cell size.
+_CELL_INDEXES: dict[tuple[str, str, float], DataFrame] = {}
+
+
 def boundary_cells(spark: SparkSession, data_dir: str, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Constituency edges in WGS84, indexed by cell for the point-in-polygon join."""
+    """Constituency edges in WGS84, indexed by cell for the point-in-polygon join.
+
+    The index depends only on the boundary layer and the cell size, so it
+    is written once per application to the checkpoint folder and every
+    spatial query of that application reads it back.
+    """
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "boundaries"), cell)
+    known = _CELL_INDEXES.get(key)
+    if known is not None:
+        return known
     b = Tables(spark, data_dir).boundaries.select(
         F.col("PCON20CD").alias("polygon_code"), F.col("PCON20NM").alias("polygon_name"), "geometry"
     )
-    return edge_cells(polygon_edges(b, POLYGON_KEYS), POLYGON_KEYS, cell)
+    cells = edge_cells(polygon_edges(b, POLYGON_KEYS), POLYGON_KEYS, cell)
+    written = materialize(cells)
+    if written is not cells:
+        _CELL_INDEXES[key] = written
+    return written
 
 
 def with_location_source(df: DataFrame) -> DataFrame:
