@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import packing
+from geoharmony.llm import decontaminate, packing
 from geoharmony.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -22,3 +22,17 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document packed into training sequences of 2048 tokens; the tokenizer folder defaults to ``TOKENIZER_DIR``."""
     vocabulary = packing.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten-word windows of the benchmark, and which items."""
+    hits = decontaminate.find_passages(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    n_hit = decontaminate.covered_words(F.col("passages.spans"))
+    return hits.select("doc_id", "passages").select(
+        "doc_id",
+        "passages.n_words",
+        n_hit.alias("n_hit"),
+        F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (F.size("passages.items") > 0).alias("contaminated"),
+    )
