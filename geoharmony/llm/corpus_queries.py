@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import decontaminate, packing
+from geoharmony.llm import decontaminate, packing, simhash
 from geoharmony.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -36,3 +36,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
         (F.size("passages.items") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint, in hexadecimal, and near-duplicate class of every document."""
+    classes = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4, most_bits=4)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
