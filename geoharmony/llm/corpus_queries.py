@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import decontaminate, packing, simhash
+from geoharmony.llm import decontaminate, language_model, packing, simhash
+from geoharmony.llm.texts import id_fold
 from geoharmony.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -42,3 +43,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint, in hexadecimal, and near-duplicate class of every document."""
     classes = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4, most_bits=4)
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learnt from nine tenths of them."""
+    docs = read(spark, data_dir, "documents")
+    held_out = id_fold("doc_id", 10) == 0
+    model = language_model.train(docs.where(~held_out).select("text"))
+    return language_model.score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
