@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import decontaminate, language_model, packing, simhash
+from geoharmony.llm import decontaminate, language_model, packing, quality, simhash, toxicity
 from geoharmony.llm.texts import id_fold
 from geoharmony.sources.tables import table_path
 
@@ -51,3 +51,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_fold("doc_id", 10) == 0
     model = language_model.train(docs.where(~held_out).select("text"))
     return language_model.score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labelled ones."""
+    docs, held_out = read(spark, data_dir, "documents"), id_fold("doc_id", 3) == 1
+    model = quality.train(docs, read(spark, data_dir, "labels"), ~held_out)
+    return with_prediction(docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(spark, F.col("text"), model).alias("score")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs, held_out = read(spark, data_dir, "documents"), id_fold("doc_id", 5) == 0
+    model = toxicity.train(docs, read(spark, data_dir, "labels"), ~held_out)
+    return with_prediction(docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(spark, F.col("text"), model).alias("score")))
+
+
+def with_prediction(scores: DataFrame) -> DataFrame:
+    """Add ``predicted``: 1 from a score of one half on."""
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
