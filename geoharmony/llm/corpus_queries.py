@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import decontaminate, language_model, packing, quality, simhash, toxicity
+from geoharmony.llm import decontaminate, language_model, packing, quality, simhash, toxicity, vectors
 from geoharmony.llm.texts import id_fold
 from geoharmony.sources.tables import table_path
 
@@ -70,3 +70,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_prediction(scores: DataFrame) -> DataFrame:
     """Add ``predicted``: 1 from a score of one half on."""
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link count and near-duplicate class of every embedding, at a cosine of 0.9."""
+    return vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"), least=0.9)
