@@ -7,12 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import decontaminate, language_model, packing, quality, simhash, toxicity, vectors
+from geoharmony.llm import decontaminate, hosts, language_model, packing, quality, simhash, toxicity, vectors
 from geoharmony.llm.texts import id_fold
 from geoharmony.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+URL_RULES = (
+    hosts.Rule("allow", "org", "/"),
+    hosts.Rule("block", "example.org", "/es/"),
+    hosts.Rule("block", "example.org", "/en/1"),
+    hosts.Rule("allow", "com", "/fr/"),
+    hosts.Rule("block", "com", "/de/"),
+)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
@@ -75,3 +83,8 @@ def with_prediction(scores: DataFrame) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link count and near-duplicate class of every embedding, at a cosine of 0.9."""
     return vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"), least=0.9)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address and by the trust that reaches its host."""
+    return hosts.judge_pages(read(spark, data_dir, "pages"), URL_RULES)
