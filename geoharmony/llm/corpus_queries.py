@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import decontaminate, hosts, language_model, packing, quality, simhash, toxicity, vectors
+from geoharmony.llm import decontaminate, hosts, language_model, packing, personal_data, quality, simhash, toxicity, vectors
 from geoharmony.llm.texts import id_fold
 from geoharmony.sources.tables import table_path
 
@@ -27,10 +27,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document packed into training sequences of 2048 tokens; the tokenizer folder defaults to ``TOKENIZER_DIR``."""
-    vocabulary = packing.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary)
+def vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The byte-level vocabulary in the tokenizer folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return packing.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document packed into training sequences of 2048 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary())
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +92,12 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address and by the trust that reaches its host."""
     return hosts.judge_pages(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data; the counts and the digest cover the certain matches."""
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda span: span["certain"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+    count = lambda name: F.size(F.filter(certain, lambda span: span["kind"] == name)).cast("long").alias(f"n_{name}")
+    return found.select("doc_id", *map(count, personal_data.CERTAIN), F.sha2(joined(certain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
