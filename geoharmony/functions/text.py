@@ -30,13 +30,14 @@ def _col(c: Column | str) -> Column:
 def clean_name(name: str) -> str:
     """One header as snake_case ASCII.
 
-    camelCase is split, ``%`` is spelled ``percent``, ``#`` ``number``, every
+    A capital after a lower-case letter starts a new word (one after a digit
+    doesn't, so codes such as ``PTFSM6CLA1A`` stay whole), ``%`` is spelled ``percent``, ``#`` ``number``, every
     other run of punctuation or space becomes one underscore, accents are
     dropped and a leading digit gets an ``x`` prefix.
     """
     text = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
     text = text.replace("%", " percent ").replace("#", " number ")
-    text = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", text)
+    text = re.sub(r"([a-z])([A-Z])", r"\1_\2", text)
     text = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", text)
     text = re.sub(r"[^A-Za-z0-9]+", "_", text).strip("_").lower()
     if not text:

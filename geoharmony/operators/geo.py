@@ -177,10 +177,15 @@ def _close_ring(ring: Column) -> Column:
     return F.when(first == last, ring).otherwise(F.concat(ring, F.array(first)))
 
 
-def polygon_vertices(boundaries: DataFrame, keys: Sequence[str], geometry: str = "geometry") -> DataFrame:
-    """One row per vertex: ``keys``, ``ring_index``, ``vertex_index`` (0-based), ``x``, ``y``."""
-    rings = boundaries.select(*keys, F.posexplode(F.col(geometry)["rings"]).alias("ring_index", "ring"))
-    verts = rings.select(*keys, "ring_index", F.posexplode("ring").alias("vertex_index", "v"))
+def polygon_vertices(boundaries: DataFrame, keys: Sequence[str], geometry: str = "geometry", keep_empty: bool = False) -> DataFrame:
+    """One row per vertex: ``keys``, ``ring_index``, ``vertex_index`` (0-based), ``x``, ``y``.
+
+    With ``keep_empty``, polygons without rings and rings without vertices
+    keep one row with nulls.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rings = boundaries.select(*keys, explode(F.col(geometry)["rings"]).alias("ring_index", "ring"))
+    verts = rings.select(*keys, "ring_index", explode("ring").alias("vertex_index", "v"))
     return verts.select(
         *keys,
         F.col("ring_index").cast("int").alias("ring_index"),
@@ -316,14 +321,16 @@ def great_circle_metres(lon1: Column | str, lat1: Column | str, lon2: Column | s
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def ring_measures(boundaries: DataFrame, keys: Sequence[str], geometry: str = "geometry") -> DataFrame:
+def ring_measures(boundaries: DataFrame, keys: Sequence[str], geometry: str = "geometry", keep_empty: bool = False) -> DataFrame:
     """One row per ring: ``ring_index``, ``vertices``, ``is_open`` and the signed shoelace ``area``.
 
     The area is in squared coordinate units (square metres for grid layers),
     positive for counter-clockwise rings; an open ring is measured as if
-    closed. Rings are handled inside their row, with no shuffle.
+    closed. Rings are handled inside their row, with no shuffle. With
+    ``keep_empty``, polygons without rings keep one row with nulls.
     """
-    rings = boundaries.select(*keys, F.posexplode(F.col(geometry)["rings"]).alias("ring_index", "ring"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rings = boundaries.select(*keys, explode(F.col(geometry)["rings"]).alias("ring_index", "ring"))
     closed = F.when(F.size("ring") > 0, _close_ring(F.col("ring")))
     n = F.size(closed)
     terms = F.zip_with(F.slice(closed, 1, n - 1), F.slice(closed, 2, n - 1), lambda a, b: a["x"] * b["y"] - b["x"] * a["y"])

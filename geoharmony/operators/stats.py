@@ -202,6 +202,11 @@ def has_repeats(breaks: Sequence[float] | None) -> bool:
     return bool(breaks) and any(a == b for a, b in zip(breaks, breaks[1:]))
 
 
+def step_positions(n: int, bins: int) -> list[int]:
+    """0-based positions of the order statistics above which the bin of ``n`` values steps up; negative where all are above."""
+    return [-((n - 2 - d * (n - 1)) // bins) - 1 for d in range(2, bins + 1)]
+
+
 def bin_thresholds(ranks: ValueRanks, bins: int = 10) -> list[float | None]:
     """Values above which the bin of ``quantile_bin`` steps up, for bins 2..``bins``.
 
@@ -211,8 +216,7 @@ def bin_thresholds(ranks: ValueRanks, bins: int = 10) -> list[float | None]:
     position ``r_d - 1``. None marks a step every value takes (``r_d <= 0``).
     Needs ``n >= 2``.
     """
-    n = ranks.n
-    positions = [-((n - 2 - d * (n - 1)) // bins) - 1 for d in range(2, bins + 1)]
+    positions = step_positions(ranks.n, bins)
     stats = ranks.order_statistics([p for p in positions if p >= 0])
     return [stats[p] if p >= 0 else None for p in positions]
 
@@ -252,22 +256,27 @@ def quantile_bin(
     return df.withColumn(out, F.when(x.isNotNull(), sum(steps, F.lit(1))).cast("int"))
 
 
-def approx_breaks(df: DataFrame, column: str, bins: int = 10, accuracy: int = 10000) -> list[float] | None:
-    """Interior approximate quantile breaks at 1/bins, ..., (bins-1)/bins in one aggregate."""
-    probs = [k / bins for k in range(1, bins)]
-    row = df.agg(F.percentile_approx(F.col(column), probs, accuracy).alias("b")).collect()[0]
-    return row["b"]
+def approx_thresholds(df: DataFrame, column: str, bins: int = 10, accuracy: int = 10000) -> list[float | None]:
+    """Approximate values of the order statistics that ``bin_thresholds`` finds exactly; empty without values."""
+    n = df.select(F.count(column)).first()[0]
+    if n == 0:
+        return []
+    positions = step_positions(n, bins) if n > 1 else [0] * (bins - 1)
+    shares = [(max(position, 0) + 0.5) / n for position in positions]
+    values = df.agg(F.percentile_approx(F.col(column), shares, accuracy)).first()[0]
+    return [value if position >= 0 else None for value, position in zip(values, positions)]
 
 
 def approx_quantile_bin(df: DataFrame, column: str, out: str, bins: int = 10, accuracy: int = 10000) -> DataFrame:
     """Bin ``1..bins`` against approximate breaks: a projection, no shuffle of the rows.
 
-    With rank error under half a bin width the result differs from
+    The breaks lie at the positions where ``quantile_bin`` steps up, so with
+    a rank error under half a bin width the result differs from
     ``quantile_bin`` by at most one, and equal values always share a bin.
     """
-    breaks = approx_breaks(df, column, bins, accuracy)
+    breaks = approx_thresholds(df, column, bins, accuracy)
     x = F.col(column)
     if not breaks:
         return df.withColumn(out, F.lit(None).cast("int"))
-    above = sum((F.when(x > F.lit(float(b)), 1).otherwise(0) for b in breaks), F.lit(0))
+    above = sum((F.lit(1) if b is None else F.when(x > F.lit(float(b)), 1).otherwise(0) for b in breaks), F.lit(0))
     return df.withColumn(out, F.when(x.isNotNull(), (F.lit(1) + above).cast("int")))

@@ -32,7 +32,7 @@ from geoharmony.operators.quality import DataQualityWarning
 from geoharmony.plans.feedback import DEFAULT_YEAR, feedback_deciles
 from geoharmony.plans.unified import SCHOOLS_UNIFIED_SQL, merge_feedback, schools_unified
 from geoharmony.session import materialize
-from geoharmony.sources.tables import Tables, table_path
+from geoharmony.sources.tables import path_version, table_path, Tables
 
 POINT_COLUMNS = (
     "urn", "schname", "country", "postcode", "longitude", "latitude", "constituency_code", "constituency_name",
@@ -49,8 +49,8 @@ def boundary_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).boundaries.select(F.col("PCON20CD").alias("code"), F.col("PCON20NM").alias("name"))
 
 
-# Cell indexes already written in this application, by boundary table and cell size.
-_CELL_INDEXES: dict[tuple[str, str, float], DataFrame] = {}
+# Cell indexes already written in this application, by boundary table, its version and cell size.
+_CELL_INDEXES: dict[tuple, DataFrame] = {}
 
 
 def boundary_cells(spark: SparkSession, data_dir: str, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
@@ -60,7 +60,8 @@ def boundary_cells(spark: SparkSession, data_dir: str, cell: float = DEFAULT_CEL
     is written once per application to the checkpoint folder and every
     spatial query of that application reads it back.
     """
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "boundaries"), cell)
+    path = table_path(data_dir, "boundaries")
+    key = (spark.sparkContext.applicationId, path, path_version(spark, path), cell)
     known = _CELL_INDEXES.get(key)
     if known is not None:
         return known
@@ -293,10 +294,10 @@ def constituency_extents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.col("geometry")["rings"]).alias("rings"),
         "geometry",
     )
-    verts = bng_to_wgs84(polygon_vertices(b, ["constituency_code", "constituency_name", "rings"]), "x", "y")
+    verts = bng_to_wgs84(polygon_vertices(b, ["constituency_code", "constituency_name", "rings"], keep_empty=True), "x", "y")
     return verts.groupBy("constituency_code", "constituency_name").agg(
         F.first("rings").cast("int").alias("rings"),
-        F.count(F.lit(1)).alias("vertices"),
+        F.count("vertex_index").alias("vertices"),
         F.min("longitude").alias("min_longitude"),
         F.max("longitude").alias("max_longitude"),
         F.min("latitude").alias("min_latitude"),
@@ -336,12 +337,12 @@ def boundary_ring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Tables(spark, data_dir).boundaries.select(
         F.col("PCON20CD").alias("constituency_code"), F.col("PCON20NM").alias("constituency_name"), "geometry"
     )
-    rings = ring_measures(b, ["constituency_code", "constituency_name"])
+    rings = ring_measures(b, ["constituency_code", "constituency_name"], keep_empty=True)
     closed_vertices = F.col("vertices") + F.when(F.col("is_open"), 1).otherwise(0)
     km2 = F.abs(F.col("area")) / F.lit(1e6)
     return rings.groupBy("constituency_code", "constituency_name").agg(
-        F.count(F.lit(1)).alias("rings"),
-        F.sum("vertices").alias("vertices"),
+        F.count("ring_index").alias("rings"),
+        F.coalesce(F.sum("vertices"), F.lit(0)).alias("vertices"),
         F.count_if(F.col("is_open")).alias("open_rings"),
         F.count_if(closed_vertices < 4).alias("short_rings"),
         F.count_if(F.col("area") < 0).alias("clockwise_rings"),

@@ -332,8 +332,11 @@ def published_points(spark: SparkSession, data_dir: str, cell: float = DEFAULT_C
 
 
 def check_orphan_constituency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published schools whose non-blank constituency code is not a boundary code."""
-    pts = schools_point(spark, data_dir, check=False)
+    """Published schools whose non-blank constituency code is not a boundary code.
+
+    Building the published table checks its inputs and warns of such codes.
+    """
+    pts = schools_point(spark, data_dir)
     return orphan_code_rows(pts, boundary_names(spark, data_dir)).select("urn", "constituency_code", "constituency_name")
 
 

@@ -14,15 +14,17 @@ def scan_csv(
     infer_schema: bool = False,
     null_value: str | None = "NA",
     schema: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV files (a file, folder or glob) and turn headers into unique snake_case names.
 
     Columns are read as text unless ``infer_schema`` or ``schema`` is given,
     so measures holding missing-value codes survive. ``encoding`` decodes,
     for example, Latin-1 registers while scanning. Files are split and read
-    in parallel by Spark.
+    in parallel by Spark, unless ``multi_line`` says that quoted fields may
+    hold line breaks; then each file is read by one task.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if encoding:
         reader = reader.option("encoding", encoding)
     if null_value is not None:

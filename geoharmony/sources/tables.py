@@ -30,9 +30,15 @@ def table_path(data_dir: str, name: str) -> str:
 # Schemas of input tables already read in this process, by path. A query
 # reads the same inputs many times (checks, lookups, reports); giving the
 # reader the known schema skips the footer-reading job Spark otherwise runs
-# for every read. Inputs are treated as unchanged while a process runs;
-# ``forget_schemas`` drops what is remembered.
-_SCHEMAS: dict[str, StructType] = {}
+# for every read. A replaced table has another version and is read anew.
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
+def path_version(spark: SparkSession, path: str) -> str:
+    """Modification time and length of a file or folder, which change when it is replaced."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return f"{status.getModificationTime()}-{status.getLen()}"
 
 
 def forget_schemas() -> None:
@@ -43,11 +49,12 @@ def forget_schemas() -> None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one input table; Spark prunes columns and pushes filters into the scan."""
     path = table_path(data_dir, name)
-    known = _SCHEMAS.get(path)
+    key = (path, path_version(spark, path))
+    known = _SCHEMAS.get(key)
     if known is not None:
         return spark.read.schema(known).parquet(path)
     df = spark.read.parquet(path)
-    _SCHEMAS[path] = df.schema
+    _SCHEMAS[key] = df.schema
     return df
 
 

@@ -86,3 +86,17 @@ def test_explain_missing(spark):
 def test_html_escape(spark):
     df = one_col(spark, ["St Mary's & <All> \"Saints\""], "s string")
     assert df.select(html_escape("s")).first()[0] == "St Mary&#39;s &amp; &lt;All&gt; &quot;Saints&quot;"
+
+
+def test_clean_names_of_results_files():
+    heads = ["PTFSM6CLA1A", "ATT8SCR_FSM6CLA1A", "TALLPPEGRD_ALEV_DIS", "ALL_HE", "SchoolName", "LSOA code (2011)", "% FSM"]
+    want = ["ptfsm6cla1a", "att8scr_fsm6cla1a", "tallppegrd_alev_dis", "all_he", "school_name", "lsoa_code_2011", "percent_fsm"]
+    assert clean_names(heads) == want
+
+
+def test_csv_fields_with_line_breaks(spark, scratch_dir):
+    path = f"{scratch_dir}/breaks.csv"
+    with open(path, "w") as fh:
+        fh.write('School Name,Pupils\n"North\nSchool",10\n"South ""Hill""",20\n')
+    got = [tuple(r) for r in scan_csv(spark, path, multi_line=True).collect()]
+    assert got == [("North\nSchool", "10"), ('South "Hill"', "20")]

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from geoharmony.operators.geo import EARTH_RADIUS_M, great_circle_metres, ring_measures
+from geoharmony.operators.geo import EARTH_RADIUS_M, great_circle_metres, polygon_vertices, ring_measures
 
 GEOMETRY_DDL = "code string, geometry struct<rings: array<array<struct<x: double, y: double>>>, srid: int>"
 
@@ -68,3 +68,11 @@ def test_grid_postcode_offsets_against_python(spark, tiny_dir):
         d = haversine(r["grid_longitude"], r["grid_latitude"], r["pc_longitude"], r["pc_latitude"])
         assert r["distance_m"] == pytest.approx(d, rel=1e-9, abs=1e-6)
         assert r["far"] == (d > 1000.0)
+
+
+def test_polygons_without_rings_keep_a_row(spark):
+    schema = "code string, geometry struct<rings: array<array<struct<x double, y double>>>, srid int>"
+    df = spark.createDataFrame([("A", ([], 27700)), ("B", ([[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]], 27700))], schema)
+    assert sorted(r["code"] for r in ring_measures(df, ["code"], keep_empty=True).collect()) == ["A", "B"]
+    assert polygon_vertices(df, ["code"], keep_empty=True).groupBy("code").count().count() == 2
+    assert {r["code"] for r in polygon_vertices(df, ["code"]).collect()} == {"B"}

@@ -114,3 +114,12 @@ def test_key_profile_counts_null_once(spark):
     df = spark.createDataFrame([(1,), (None,), (None,), (2,)], "k int")
     r = key_profile(df, "k").first()
     assert (r["rows"], r["distinct_keys"], r["null_keys"], r["any_null"], r["all_null"]) == (4, 3, 2, True, False)
+
+
+def test_approximate_deciles_stay_within_one_of_exact(spark):
+    for n in (1, 2, 3, 4, 7, 10, 11, 19, 50):
+        df = spark.createDataFrame([(float(i * i),) for i in range(n)] + [(None,)], "x double")
+        got = {r["x"]: r["d"] for r in approx_quantile_bin(df, "x", "d").collect()}
+        exact = {float(i * i): max(1, (10 * i + n - 2) // (n - 1)) if n > 1 else 1 for i in range(n)}
+        assert got.pop(None) is None
+        assert all(abs(got[x] - d) <= 1 for x, d in exact.items()), n
