@@ -1,17 +1,19 @@
 """Smoothed n-gram language model, applied as a weighted backoff automaton.
 
-Every word of the training texts is counted. The most frequent words and the
-most frequent n-grams of them become states; a state's arcs carry the
-log-probability of the next word, and its failure arc carries a backoff weight
-and leads to the state without the oldest word. How many words and n-grams are
-sent to the tasks is bounded whatever the corpus holds; counts of all rarer
-words are joined in Spark.
+All words of the training texts are counted, and all n-grams that repeat. They
+are the states: a state's arcs carry the log-probability of the next word, and
+its failure arc carries a backoff weight and leads to the state without the
+oldest word. The most frequent states, up to a fixed number, are sent to the
+tasks, which traverse them. All others stay in a table that grows with the
+corpus, and what their arcs add to a document is joined in Spark. Where the line
+between the two runs doesn't change any score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,11 @@ END_KEY = next(word_keys(END_WORD))[0]
 GROUP_BYTES = 4 << 20
 ADDED = 0.1
 DISCOUNT = 0.5
+LEAST_COUNT = 3
 SENT_WORDS = 1 << 20
-STATE_WORDS = 1 << 12
-SENT_NGRAMS = 1 << 17
+SENT_NGRAMS = 1 << 18
+FILTER_BITS = 27
+NEVER = 1 << 62
 
 SCORES = "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<bigint>>"
 
@@ -47,38 +51,62 @@ def token_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         yield len(group), np.concatenate([*word_keys((b" " + END_WORD + b" ").join([*group, b""]))])
 
 
+def joined_keys(context: np.ndarray, suffix: np.ndarray, length: int) -> np.ndarray:
+    """Key of the n-gram of ``length`` words that begins with ``context`` and ends with ``suffix``, both one word shorter."""
+    return mix(mix(context + np.uint64(length)) ^ suffix)
+
+
 def ngram_keys(words: np.ndarray, order: int) -> list[np.ndarray]:
     """Keys of the 1- to ``order``-grams that end at each word; 0 where one would cross the end of a document."""
     grams = [words]
-    for _ in range(order - 1):
+    for length in range(2, order + 1):
+        context, suffix = grams[-1][:-1], grams[-1][1:]
         longer = np.zeros_like(words)
-        inside = (grams[-1][:-1] != 0) & (words[:-1] != END_KEY)
-        longer[1:] = np.where(inside, mix(mix(grams[-1][:-1] + np.uint64(len(grams))) ^ words[1:]), 0)
+        longer[1:] = np.where((context != 0) & (suffix != 0) & (words[:-1] != END_KEY), joined_keys(context, suffix, length), 0)
         grams.append(longer)
     return grams
 
 
 def count_keys(texts: DataFrame, keys_of, names: list[str]) -> DataFrame:
-    """Sum up how often each tuple of keys occurs; ``keys_of`` turns word keys into one array per name."""
+    """Sum up how often each tuple of keys occurs.
+
+    ``keys_of`` turns word keys into one key per occurrence, and into one
+    array per name.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [keys_of(words) for _, words in token_groups(batch.column(0))]
-            if not parts:
-                continue
-            columns = [np.concatenate(column) for column in zip(*parts)]
-            _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in columns] + [pa.array(n)], names=[*names, "n"])
+            for _, words in token_groups(batch.column(0)):
+                keys, columns = keys_of(words)
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in columns] + [pa.array(n)], names=[*names, "n"])
 
     schema = ", ".join(f"{name} long" for name in [*names, "n"])
     return texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit set of fixed size with one bit for each ``key``; see ``may_hold``."""
+    slot = F.expr(f"shiftrightunsigned(key, {64 - FILTER_BITS + 6})").alias("slot")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")
+    rows = keys.groupBy(slot).agg(F.bit_or(bit).alias("bits")).toArrow()
+    held = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    held[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
+    return held.view(np.uint64)
+
+
+def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that weren't given to ``key_filter``."""
+    place = keys >> np.uint64(64 - FILTER_BITS)
+    return (held[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+
+
 def most_frequent(counts: DataFrame, limit: int, least: int = 1) -> tuple[dict[str, np.ndarray], int]:
     """The rows with the highest ``n``, at most ``limit`` of them, and the smallest ``n`` that is included.
 
     The bound on ``n`` comes from a histogram over all rows with 32 steps to
-    each doubling; rows with equal ``n`` are taken or left together.
+    each doubling; rows with equal ``n`` are taken or left together. Without
+    any row, the smallest ``n`` is one that nothing reaches.
     """
     step = F.floor(F.log2("n") * 32).cast("int")
     sizes = {row["step"]: row["count"] for row in counts.where(F.col("n") >= least).groupBy(step.alias("step")).count().collect()}
@@ -90,107 +118,143 @@ def most_frequent(counts: DataFrame, limit: int, least: int = 1) -> tuple[dict[s
         bound = value
     table = counts.where(F.lit(False) if bound is None else (step >= bound) & (F.col("n") >= least)).toArrow()
     columns = {name: table[name].to_numpy() for name in table.column_names}
-    return columns, int(columns["n"].min()) if len(table) else least
+    return columns, int(columns["n"].min()) if len(table) else NEVER
 
 
 @dataclass
 class LanguageModel:
-    """Counts of a corpus and the automaton built from them."""
+    """All states of a corpus, and the most frequent of them as arrays."""
 
-    word_counts: DataFrame  # key, n: every word of the training texts
+    states: list[DataFrame]  # per order from 1: key, n, log_p, log_backoff, weight
     tokens: int
     types: int
-    words: dict[str, np.ndarray]  # key, n: the words that are sent to the tasks
-    arcs: list[dict[str, np.ndarray]]  # per order from 1: key, log_p, log_backoff
+    arcs: list[dict[str, np.ndarray]]  # per order from 1, the states sent to the tasks: key, log_p, log_backoff
+    least_sent: list[int]  # per order from 1, the smallest n that is sent
 
     @property
-    def log_total(self) -> float:
-        return float(np.log10(self.tokens + ADDED * (self.types + 1)))
+    def log_unknown(self) -> float:
+        """Log-probability of a word that the corpus doesn't hold."""
+        return float(np.log10(ADDED) - np.log10(self.tokens + ADDED * (self.types + 1)))
+
+
+def repeated_ngrams(texts: DataFrame, shorter: DataFrame, length: int, least_count: int) -> DataFrame:
+    """All n-grams of ``length`` words that occur ``least_count`` times or more: ``key``, ``context``, ``suffix``, ``n``.
+
+    An n-gram can't be more frequent than the two shorter ones in it, so most
+    others are left out before they are shuffled.
+    """
+    held = texts.sparkSession.sparkContext.broadcast(key_filter(shorter.where(F.col("n") >= least_count)))
+
+    def pairs(words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        *_, parts, grams = ngram_keys(words, length)
+        frequent = may_hold(held.value, parts)
+        at = np.flatnonzero(grams)
+        at = at[frequent[at] & frequent[at - 1]]
+        return grams[at], [parts[at - 1], parts[at]]
+
+    @arrow_udf("long")
+    def key(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        unsigned = lambda column: column.to_numpy(zero_copy_only=False).view(np.uint64)
+        return pa.array(joined_keys(unsigned(context), unsigned(suffix), length).view(np.int64))
 
+    counted = count_keys(texts, pairs, ["context", "suffix"]).where(F.col("n") >= least_count)
+    return materialize(counted.select(key("context", "suffix").alias("key"), "context", "suffix", "n"))
 
-def train(texts: DataFrame, order: int = 3) -> LanguageModel:
+
+def train(texts: DataFrame, order: int = 3, least_count: int = LEAST_COUNT) -> LanguageModel:
     """Learn from all rows of the one text column of ``texts``.
 
     Words are separated by white space, ``A-Z`` count as ``a-z``, and every
     text ends with a token of its own. A word's own probability adds
-    ``ADDED`` to its count; longer n-grams subtract ``DISCOUNT`` and leave the
-    rest to the next shorter one, so the probabilities after any context sum
-    to one. N-grams are kept in order of their count, suffixes always with them.
+    ``ADDED`` to its count. Longer n-grams count if they occur ``least_count``
+    times or more; they subtract ``DISCOUNT`` and leave the rest to the next
+    shorter one, so the probabilities after any context sum to one.
+
+    A state's ``weight`` is what it adds to the score of a text wherever it
+    occurs: its arc compared with the failure arc beside it, and its own
+    failure arc.
     """
-    counts = materialize(count_keys(texts, lambda words: [words], ["key"]))
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, _ = most_frequent(counts, SENT_WORDS)
-    top, least = most_frequent(counts, STATE_WORDS, least=2)
-    log_total = np.log10(tokens + ADDED * (types + 1))
-    arcs = [{"key": top["key"].view(np.uint64), "n": top["n"], "log_p": np.log10(top["n"] + ADDED) - log_total}]
-    for length in range(2, order + 1):
-        contexts, states = arcs[-1], arcs[0]["key"]
-
-        def kept(words: np.ndarray, known=contexts["key"], frequent=states, length=length) -> list[np.ndarray]:
-            grams = ngram_keys(words, length)
-            before, suffix = np.roll(grams[-2], 1), grams[-2]
-            inside = np.flatnonzero(grams[-1])
-            inside = inside[KeyTable(frequent).find(words[inside]) >= 0]
-            inside = inside[KeyTable(known).find(before[inside]) >= 0]
-            return [grams[-1][inside], before[inside], suffix[inside]]
-
-        repeated = materialize(count_keys(texts, kept, ["key", "context", "suffix"]).where(F.col("n") >= least))
-        grams, least = most_frequent(repeated, SENT_NGRAMS, least)
-        context = KeyTable(contexts["key"]).find(grams["context"].view(np.uint64))
-        suffix = KeyTable(contexts["key"]).find(grams["suffix"].view(np.uint64))
-        share = (grams["n"] - DISCOUNT) / contexts["n"][context]
-        left = 1 - np.bincount(context, weights=share, minlength=len(contexts["key"]))
-        contexts["log_backoff"] = np.log10(np.maximum(left, 1e-9))
-        log_p = np.log10(share + np.maximum(left, 1e-9)[context] * 10 ** contexts["log_p"][suffix])
-        arcs.append({"key": grams["key"].view(np.uint64), "n": grams["n"], "log_p": log_p})
-    return LanguageModel(counts, tokens, types, {"key": words["key"].view(np.uint64), "n": words["n"]}, arcs)
-
-
-def traverse(words: np.ndarray, tables: list[KeyTable], arcs: list[dict[str, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    words = materialize(count_keys(texts, lambda words: (words, [words]), ["key"]))
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    log_total = float(np.log10(tokens + ADDED * (types + 1)))
+    level = words.withColumn("log_p", F.log10(F.col("n") + ADDED) - log_total).withColumn("gain", F.lit(0.0))
+    states, arcs, least_sent = [], [], []
+    for length in range(1, order + 1):
+        if length < order:
+            grams = repeated_ngrams(texts, level, length + 1, least_count)
+            followed = grams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+            left = 1 - F.col("taken") / F.col("n")
+            level = level.join(followed, "key", "left").withColumn("log_backoff", F.coalesce(F.log10(left), F.lit(0.0)))
+        else:
+            level = level.withColumn("log_backoff", F.lit(0.0))
+        level = materialize(level.select("key", "n", "log_p", "log_backoff", (F.col("gain") + F.col("log_backoff")).alias("weight")))
+        sent, least = most_frequent(level.drop("weight"), SENT_WORDS if length == 1 else SENT_NGRAMS, least_sent[-1] if least_sent else 1)
+        states, arcs, least_sent = [*states, level], [*arcs, sent | {"key": sent["key"].view(np.uint64)}], [*least_sent, least]
+        if length < order:
+            frequent = level.where(F.col("n") >= least_count)
+            before = frequent.select(F.col("key").alias("context"), F.col("n").alias("context_n"), F.col("log_backoff").alias("failure"))
+            shorter = frequent.select(F.col("key").alias("suffix"), F.col("log_p").alias("shorter"))
+            failed = F.col("failure") + F.col("shorter")
+            log_p = F.log10((F.col("n") - DISCOUNT) / F.col("context_n") + F.pow(F.lit(10.0), failed))
+            level = grams.join(before, "context").join(shorter, "suffix").select("key", "n", log_p.alias("log_p"), (log_p - failed).alias("gain"))
+    return LanguageModel(states, tokens, types, arcs, least_sent)
+
+
+def traverse(words: np.ndarray, tables: list[KeyTable], arcs: list[dict[str, np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Run the automaton over a token sequence, left to right.
 
-    The state before a word is the longest kept n-gram that ends there, so it
+    The state before a word is the longest known n-gram that ends there, so it
     follows from the words before it and all positions are read at once.
-    Returns the log-probability collected for each word, and whether its own
-    unigram probability is still to be added.
+    Returns the log-probability collected for each word, and for each order
+    from 1 the positions where no arc was found; the n-grams that end there may
+    be states that weren't sent. A word without any arc collects nothing for
+    itself.
     """
     grams = ngram_keys(words, len(arcs))
-    log_p, open_ = np.zeros(len(words)), np.arange(len(words))
-    for length in range(len(arcs), 1, -1):
+    log_p, open_, missed = np.zeros(len(words)), np.arange(len(words)), []
+    for length in range(len(arcs), 0, -1):
         arc = tables[length - 1].find(grams[length - 1][open_])
         taken = arc >= 0
         log_p[open_[taken]] += arcs[length - 1]["log_p"][arc[taken]]
         open_ = open_[~taken]
         inside = open_[grams[length - 1][open_] != 0]
-        state = tables[length - 2].find(grams[length - 2][inside - 1])
-        log_p[inside[state >= 0]] += arcs[length - 2]["log_backoff"][state[state >= 0]]
-    alone = np.zeros(len(words), dtype=bool)
-    alone[open_] = True
-    return log_p, alone
+        missed.append(inside)
+        if length > 1:
+            state = tables[length - 2].find(grams[length - 2][inside - 1])
+            log_p[inside[state >= 0]] += arcs[length - 2]["log_backoff"][state[state >= 0]]
+    return log_p, missed[::-1]
 
 
 def sent_scores(text: Column, model: LanguageModel) -> Column:
-    """Score texts as far as the words sent to the tasks reach; ``rare`` lists the keys of all other words."""
-    sent = model.word_counts.sparkSession.sparkContext.broadcast((model.words, model.arcs))
-    log_total = model.log_total
+    """Score texts as far as the states sent to the tasks reach.
+
+    ``rare`` lists the keys of all words that weren't sent, which count as
+    unknown here, and of the n-grams that may be states that weren't sent.
+    """
+    unsent = [state.where(F.col("n") < least).select("key") for state, least in zip(model.states[1:], model.least_sent[1:])]
+    held = key_filter(reduce(DataFrame.union, unsent, model.states[0].select("key").limit(0)))
+    sent = model.states[0].sparkSession.sparkContext.broadcast((model.arcs, held))
+    log_unknown = model.log_unknown
 
     @arrow_udf(SCORES)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, arcs = sent.value
-        known, log_word = KeyTable(words["key"]), np.log10(words["n"] + ADDED) - log_total
+        arcs, held = sent.value
         tables = [KeyTable(arc["key"]) for arc in arcs]
+        log_word = np.append(arcs[0]["log_p"], log_unknown)  # row -1 is for words that weren't sent
         for batch in batches:
             sums, rare, rare_rows = [], [], []
             for rows, tokens in token_groups(batch):
                 ends = tokens == END_KEY
                 row = np.cumsum(ends) - ends
-                found = known.find(tokens)
-                own = np.where(found >= 0, log_word[found], 0.0) if len(log_word) else np.zeros(len(tokens))
-                log_p, alone = traverse(tokens, tables, arcs)
-                log_p += np.where(alone, own, 0.0)
-                sums.append([np.bincount(row, weights=x, minlength=rows) for x in (np.ones(len(row)), found >= 0, own, log_p)])
-                rare.append(tokens[found < 0])
-                rare_rows.append(np.bincount(row[found < 0], minlength=rows))
+                found = tables[0].find(tokens)
+                log_p, missed = traverse(tokens, tables, arcs)
+                log_p[missed[0]] += log_unknown
+                sums.append([np.bincount(row, weights=x, minlength=rows) for x in (np.ones(len(row)), found >= 0, log_word[found], log_p)])
+                grams = ngram_keys(tokens, len(arcs))
+                open_ = [missed[0], *(at[may_hold(held, keys[at])] for at, keys in zip(missed[1:], grams[1:]))]
+                keys, of = np.concatenate([keys[at] for keys, at in zip(grams, open_)]), row[np.concatenate(open_)]
+                rare.append(keys[np.argsort(of, kind="stable")])
+                rare_rows.append(np.bincount(of, minlength=rows))
             n_tokens, n_known, base, total = np.concatenate(sums, axis=1) if sums else np.zeros((4, 0))
             offsets = np.concatenate([[0], *rare_rows]).cumsum().astype(np.int32)
             keys = np.concatenate([np.zeros(0, dtype=np.uint64), *rare]).view(np.int64)
@@ -200,6 +264,16 @@ def sent_scores(text: Column, model: LanguageModel) -> Column:
     return score(text)
 
 
+def unsent_states(model: LanguageModel) -> DataFrame:
+    """What each state that wasn't sent adds wherever it occurs: ``key``, ``known`` (1 for words), ``base`` and ``score``."""
+    own = F.col("log_p") - model.log_unknown
+    words = model.states[0].where(F.col("n") < model.least_sent[0]).select("key", F.lit(1).alias("known"), own.alias("base"), (own + F.col("weight")).alias("score"))
+    longer = (
+        state.where(F.col("n") < least).select("key", F.lit(0), F.lit(0.0), "weight") for state, least in zip(model.states[1:], model.least_sent[1:])
+    )
+    return reduce(DataFrame.union, longer, words)
+
+
 def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of every whole text under the model and under word counts alone.
 
@@ -207,17 +281,14 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc
     ``n_known`` (tokens seen in training), ``base_score`` (words taken as
     independent) and ``score``. Null and empty texts hold only their end.
     """
-    scored = materialize(docs.select(F.col(id_column), sent_scores(F.col(text_column), model).alias("_s")))
-    scored = scored.withColumn("_row", F.monotonically_increasing_id())
-    rare = scored.select("_row", F.explode("_s.rare").alias("key")).join(model.word_counts, "key", "left")
-    added = rare.groupBy("_row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED) - model.log_total).alias("_log_p"), F.count("n").alias("_known")
-    )
-    log_p = F.coalesce("_log_p", F.lit(0.0))
-    return scored.select("_row", id_column, "_s.n_tokens", "_s.n_known", "_s.base", "_s.score").join(added, "_row", "left").select(
+    scored = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_column), sent_scores(F.col(text_column), model).alias("_s")))
+    rare = scored.select("_row", F.explode("_s.rare").alias("key")).join(unsent_states(model), "key")
+    added = rare.groupBy("_row").agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
+    with_added = lambda name, extra: (F.col(f"_s.{name}") + F.coalesce(extra, F.lit(0)))
+    return scored.join(added, "_row", "left").select(
         id_column,
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("base") + log_p).alias("base_score"),
-        (F.col("score") + log_p).alias("score"),
+        "_s.n_tokens",
+        with_added("n_known", "_known").alias("n_known"),
+        with_added("base", "_base").alias("base_score"),
+        with_added("score", "_score").alias("score"),
     )

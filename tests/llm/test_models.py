@@ -1,13 +1,14 @@
-"""Trained models: held-out accuracy of the classifiers, and probabilities that sum to one."""
+"""Trained models: held-out accuracy of the classifiers, and language-model scores that agree with plain counting."""
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from geoharmony.llm import corpus_queries, language_model
-from geoharmony.llm.texts import KeyTable, word_keys
 
 
 @pytest.mark.parametrize("query, label", [(corpus_queries.quality_scores, "quality"), (corpus_queries.toxicity_scores, "toxic")])
@@ -17,17 +18,37 @@ def test_held_out_accuracy(spark, small_dir, query, label):
     assert rows > 50 and right / rows > 0.95
 
 
-def test_probabilities_after_any_context_sum_to_one(spark):
-    lines = ["a b a b a c", "a b a c", "b a b", "c a b a b", "a b a b", None] * 3
-    model = language_model.train(spark.createDataFrame([(line,) for line in lines], "text string"), order=3)
-    tables = [KeyTable(arc["key"]) for arc in model.arcs]
-    keys = {word: next(word_keys(word))[0] for word in (b"a", b"b", b"c", language_model.END_WORD)}
-    counts = dict(zip(model.words["key"].tolist(), model.words["n"].tolist()))
-    for context in ([], [b"a"], [b"a", b"b"], [b"b", b"a"], [b"c", b"c"]):
-        total = language_model.ADDED / 10**model.log_total  # one share for all unknown words
-        for key in keys.values():
-            log_p, alone = language_model.traverse(np.array([*(keys[w] for w in context), key], dtype=np.uint64), tables, model.arcs)
-            own = np.log10(counts[int(key)] + language_model.ADDED) - model.log_total
-            total += 10 ** (log_p[-1] + own * alone[-1])
-        left = 10 ** language_model.traverse(np.array([*(keys[w] for w in context), np.uint64(12345)], dtype=np.uint64), tables, model.arcs)[0][-1]
-        assert total - (1 - left) * language_model.ADDED / 10**model.log_total == pytest.approx(1)
+LINES = ["a b a b a c", "A b a c", "b a b", "c a b a b", "a b a b", None, ""] * 3 + ["d a b", "d a", "a\tb e"]
+
+
+def plain_model(lines, order, least):
+    """Probability of a word after a context, from counts in dictionaries."""
+    texts = [[*(line or "").lower().split(), "</s>"] for line in lines]
+    counts = Counter(tuple(text[i : i + n]) for text in texts for n in range(1, order + 1) for i in range(len(text) - n + 1))
+    total = sum(map(len, texts)) + language_model.ADDED * (sum(len(gram) == 1 for gram in counts) + 1)
+
+    def probability(word, context):
+        if not context:
+            return (counts[word,] + language_model.ADDED) / total
+        after = {gram: n for gram, n in counts.items() if gram[:-1] == context and n >= least}
+        share = lambda n: (n - language_model.DISCOUNT) / counts[context]
+        left = 1 - sum(map(share, after.values())) if after else 1
+        return (share(after[*context, word]) if (*context, word) in after else 0) + left * probability(word, context[1:])
+
+    return probability
+
+
+@pytest.mark.parametrize("sent_words, sent_ngrams", [(1 << 20, 1 << 18), (4, 3), (2, 0), (0, 0)])
+def test_scores_equal_a_plain_model_however_many_states_are_sent(spark, monkeypatch, sent_words, sent_ngrams):
+    monkeypatch.setattr(language_model, "SENT_WORDS", sent_words)
+    monkeypatch.setattr(language_model, "SENT_NGRAMS", sent_ngrams)
+    probability = plain_model(LINES, 3, 2)
+    assert sum(probability(word, ("a", "b")) for word in ["a", "b", "c", "d", "e", "</s>", "new"]) == pytest.approx(1)
+    model = language_model.train(spark.createDataFrame([(line,) for line in LINES], "text string"), order=3, least_count=2)
+    texts = [*LINES, "new a b a new b", "d a b a c e"]
+    scored = language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    for row in scored.collect():
+        words = [*(texts[row["doc_id"]] or "").lower().split(), "</s>"]
+        assert row["n_tokens"] == len(words) and row["n_known"] == sum(word != "new" for word in words)
+        assert row["base_score"] == pytest.approx(sum(math.log10(probability(word, ())) for word in words))
+        assert row["score"] == pytest.approx(sum(math.log10(probability(word, tuple(words[max(0, i - 2) : i]))) for i, word in enumerate(words)))
