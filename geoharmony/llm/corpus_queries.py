@@ -54,7 +54,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint, in hexadecimal, and near-duplicate class of every document."""
     classes = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4, most_bits=4)
-    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

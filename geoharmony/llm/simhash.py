@@ -231,27 +231,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4,
     """Fingerprint and near-duplicate class of every document.
 
     Documents whose fingerprints differ in at most ``most_bits`` bits are
-    linked. Returns the id column, ``fingerprint`` (long) and
-    ``component_id``, the smallest id reachable by links, one row per input
-    row. Null ids are ignored in the minimum; a class without ids has none.
+    linked. Returns the id column, ``fingerprint`` (long), ``component_id``,
+    the smallest id reachable by links, and ``class_fingerprint``, the smallest
+    fingerprint reachable, one row per input row. Null ids are ignored in the
+    minimum; a class without ids has none.
     """
     hashed = materialize(docs.select(F.col(id_column), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")))
     prints = materialize(hashed.groupBy("fingerprint").agg(F.min(id_column).alias("_first")))
     roots = connected_components(near_links(prints, most_bits)).select(F.col("node").alias("fingerprint"), F.col("root").alias("_root"))
     grouped = prints.join(roots, "fingerprint", "left").withColumn("_root", F.coalesce("_root", "fingerprint"))
     firsts = grouped.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    classes = grouped.join(firsts, "_root").select("fingerprint", "component_id")
-    return hashed.join(classes, "fingerprint").select(id_column, "fingerprint", "component_id")
+    classes = grouped.join(firsts, "_root").select("fingerprint", "component_id", F.col("_root").alias("class_fingerprint"))
+    return hashed.join(classes, "fingerprint").select(id_column, "fingerprint", "component_id", "class_fingerprint")
 
 
-def keep_one_of_each(docs: DataFrame, classes: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The document of each near-duplicate class whose id is the class id, with all its columns.
+def keep_one_of_each(docs: DataFrame, classes: DataFrame, shingle_words: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each near-duplicate class, the one with the smallest id, with all its columns.
 
-    Of several rows with that id one stays. ``classes`` comes from
-    ``near_duplicates``.
+    ``classes`` comes from ``near_duplicates``, with the same ``shingle_words``.
+    Documents that share an id, or have none, are told apart by their
+    fingerprints, so different texts stay whatever their ids are.
     """
-    kept = classes.where(F.col(id_column).eqNullSafe(F.col("component_id"))).groupBy(F.col(id_column).alias("_kept")).count()
-    kept = materialize(kept)
+    first = F.min(F.struct(F.col(id_column).isNull(), F.col(id_column).alias("id"), "fingerprint")).alias("_first")
+    chosen = classes.groupBy("class_fingerprint").agg(first).select(F.col("_first.id").alias("_kept"), F.col("_first.fingerprint").alias("_kept_print"))
+    sizes = classes.groupBy(F.col(id_column).alias("_id")).agg(F.count("*").alias("_rows"))
+    kept = materialize(chosen.join(sizes, F.col("_kept").eqNullSafe(F.col("_id"))).drop("_id"))
     same = F.col(id_column).eqNullSafe(F.col("_kept"))
-    single = docs.join(kept.where("count = 1"), same, "left_semi")
-    return single.union(docs.join(kept.where("count > 1"), same, "left_semi").dropDuplicates([id_column]))
+    single, several = kept.where("_rows = 1"), kept.where("_rows > 1")
+    printed = docs.join(several, same, "left_semi").withColumn("_print", fingerprint(F.col(text_column), shingle_words))
+    told_apart = printed.join(several, same & (F.col("_print") == F.col("_kept_print")), "left_semi").dropDuplicates([id_column, "_print"])
+    return docs.join(single, same, "left_semi").union(told_apart.drop("_print"))

@@ -56,6 +56,15 @@ def test_documents_with_odd_rows(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 3, 7, 8]
 
 
+def test_different_texts_stay_when_ids_repeat_or_are_missing(spark):
+    first, second, third, fourth = (" ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for seed in range(4))
+    rows = [(2, first), (2, second), (2, second), (None, third), (None, third), (None, fourth), (None, first), (1, second), (9, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each(docs, simhash.near_duplicates(docs))
+    assert {(row["doc_id"], row["text"]) for row in kept.collect()} == {(2, first), (1, second), (None, third), (None, fourth)}
+    assert kept.count() == 4
+
+
 def test_vectors_link_as_all_pairs_do(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_ROWS", 16)
     monkeypatch.setattr(vectors, "SHARE_ROWS", 40)
