@@ -1,6 +1,6 @@
 """Smoothed n-gram language model, applied as a weighted backoff automaton.
 
-All words of the training texts are counted, and all n-grams that repeat. They
+All words and n-grams of the training texts are counted, however rare. They
 are the states: a state's arcs carry the log-probability of the next word, and
 its failure arc carries a backoff weight and leads to the state without the
 oldest word. The most frequent states, up to a fixed number, are sent to the
@@ -29,7 +29,7 @@ END_KEY = next(word_keys(END_WORD))[0]
 GROUP_BYTES = 4 << 20
 ADDED = 0.1
 DISCOUNT = 0.5
-LEAST_COUNT = 3
+LEAST_COUNT = 1
 SENT_WORDS = 1 << 20
 SENT_NGRAMS = 1 << 18
 FILTER_BITS = 27
@@ -137,11 +137,11 @@ class LanguageModel:
         return float(np.log10(ADDED) - np.log10(self.tokens + ADDED * (self.types + 1)))
 
 
-def repeated_ngrams(texts: DataFrame, shorter: DataFrame, length: int, least_count: int) -> DataFrame:
+def longer_ngrams(texts: DataFrame, shorter: DataFrame, length: int, least_count: int) -> DataFrame:
     """All n-grams of ``length`` words that occur ``least_count`` times or more: ``key``, ``context``, ``suffix``, ``n``.
 
-    An n-gram can't be more frequent than the two shorter ones in it, so most
-    others are left out before they are shuffled.
+    An n-gram can't be more frequent than the two shorter ones in it, so with a
+    higher ``least_count`` most others are left out before they are shuffled.
     """
     held = texts.sparkSession.sparkContext.broadcast(key_filter(shorter.where(F.col("n") >= least_count)))
 
@@ -167,7 +167,7 @@ def train(texts: DataFrame, order: int = 3, least_count: int = LEAST_COUNT) -> L
     Words are separated by white space, ``A-Z`` count as ``a-z``, and every
     text ends with a token of its own. A word's own probability adds
     ``ADDED`` to its count. Longer n-grams count if they occur ``least_count``
-    times or more; they subtract ``DISCOUNT`` and leave the rest to the next
+    times or more, by default all; they subtract ``DISCOUNT`` and leave the rest to the next
     shorter one, so the probabilities after any context sum to one.
 
     A state's ``weight`` is what it adds to the score of a text wherever it
@@ -181,7 +181,7 @@ def train(texts: DataFrame, order: int = 3, least_count: int = LEAST_COUNT) -> L
     states, arcs, least_sent = [], [], []
     for length in range(1, order + 1):
         if length < order:
-            grams = repeated_ngrams(texts, level, length + 1, least_count)
+            grams = longer_ngrams(texts, level, length + 1, least_count)
             followed = grams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
             left = 1 - F.col("taken") / F.col("n")
             level = level.join(followed, "key", "left").withColumn("log_backoff", F.coalesce(F.log10(left), F.lit(0.0)))

@@ -52,3 +52,12 @@ def test_scores_equal_a_plain_model_however_many_states_are_sent(spark, monkeypa
         assert row["n_tokens"] == len(words) and row["n_known"] == sum(word != "new" for word in words)
         assert row["base_score"] == pytest.approx(sum(math.log10(probability(word, ())) for word in words))
         assert row["score"] == pytest.approx(sum(math.log10(probability(word, tuple(words[max(0, i - 2) : i]))) for i, word in enumerate(words)))
+
+
+def test_ngrams_that_occur_once_or_twice_count(spark):
+    lines = ["a b c", "a b d", "a b d", "c a"]
+    probability = plain_model(lines, 3, 1)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    for row in language_model.score_documents(docs, language_model.train(docs.select("text"))).collect():
+        words = [*lines[row["doc_id"]].split(), "</s>"]
+        assert row["score"] == pytest.approx(sum(math.log10(probability(word, tuple(words[max(0, i - 2) : i]))) for i, word in enumerate(words)))
