@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from geoharmony.session import materialize
 
 ABSOLUTE_LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+NUMERIC_HOST = r"^[\d.]+(:\d*)?$|^\["
+LONGEST_NAME = 260  # host names have at most 253 characters; a final dot and a port may follow
 DAMPING = 0.85
 ROUNDS = 8
 
@@ -57,13 +59,18 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Weighted links ``source``, ``target`` between different hosts, from columns ``host`` and ``html``.
 
     Besides the links in pages, every host is linked with its parent domain in
-    both directions, so that sites without outside links aren't isolated.
+    both directions, and so is each domain above it, with or without pages, so
+    that sites without outside links aren't isolated. Numeric addresses have no
+    parent domain.
     """
     linked = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(ABSOLUTE_LINK), F.lit(1))).alias("target"))
     counted = linked.select("source", lower_ascii(F.col("target")).alias("target")).groupBy("source", "target").count()
     known = counted.select("source").union(counted.select("target")).union(pages.select("host")).distinct()
-    parent = F.regexp_extract("source", r"^[^.]+\.(.+\..+)$", 1)
-    family = known.select("source", parent.alias("target")).where("target != ''")
+    named = known.where(~F.col("source").rlike(NUMERIC_HOST) & (F.length("source") <= LONGEST_NAME))
+    labels = F.split("source", r"\.")
+    domain = lambda level: F.array_join(F.slice(labels, level, F.size(labels)), ".")
+    levels = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda level: F.struct(domain(level).alias("source"), domain(level + 1).alias("target")))
+    family = named.select(F.inline(levels)).where(F.col("target").rlike(r".\..")).distinct()
     both = counted.union(family.select("source", "target", F.lit(1))).union(family.select("target", "source", F.lit(1)))
     return both.where("source != '' and target != '' and source != target").groupBy("source", "target").agg(F.sum("count").alias("weight"))
 
