@@ -20,7 +20,8 @@ ABSOLUTE_LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 NUMERIC_HOST = r"^[\d.]+(:\d*)?$|^\["
 LONGEST_NAME = 260  # host names have at most 253 characters; a final dot and a port may follow
 DAMPING = 0.85
-ROUNDS = 8
+TOLERANCE = 0.001
+STEPS = 4
 
 
 class Rule(NamedTuple):
@@ -75,12 +76,14 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.where("source != '' and target != '' and source != target").groupBy("source", "target").agg(F.sum("count").alias("weight"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of ``trust`` along the links and of ``distrust`` against them.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust``; both are scaled by their
-    common sum, so that they stay comparable. Both rankings run in one job a
-    round.
+    common sum, so that they stay comparable. Both rankings run together,
+    ``STEPS`` links at a time. They start below their final values and only
+    grow; they are done when no further host was reached and all ranks together
+    grew by at most ``tolerance``, where one is the sum of all seeds.
     """
     flows = links.select(F.lit(True).alias("good"), F.col("source").alias("host"), "target", "weight").union(links.select(F.lit(False), "target", "source", "weight"))
     leaving = flows.groupBy("good", "host").agg(F.sum("weight").alias("total"))
@@ -89,11 +92,15 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
     scaled = lambda name: F.col(name) / F.lit(float(total))
     start = seeds.select(F.lit(True).alias("good"), "host", scaled("trust").alias("rank")).union(seeds.select(F.lit(False), "host", scaled("distrust")))
     start = materialize(start.where("rank > 0"))
-    ranks = start
-    for _ in range(rounds):
-        passed = ranks.join(flows, ["good", "host"]).select("good", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        kept = start.select("good", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
-        ranks = materialize(passed.union(kept).groupBy("good", "host").agg(F.sum("rank").alias("rank")))
+    kept = start.select("good", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
+    ranks, total, reached, settled = kept, 0.0, 0, False
+    while not settled:
+        for _ in range(STEPS):
+            passed = ranks.join(flows, ["good", "host"]).select("good", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = passed.union(kept).groupBy("good", "host").agg(F.sum("rank").alias("rank"))
+        ranks, before = materialize(ranks), (total, reached)
+        total, reached = ranks.agg(F.coalesce(F.sum("rank"), F.lit(0.0)), F.count("*")).first()
+        settled = reached == before[1] and total - before[0] <= tolerance
     side = lambda good: F.sum(F.when(F.col("good") == good, F.col("rank")).otherwise(0.0))
     return ranks.groupBy("host").agg(side(True).alias("trust"), side(False).alias("distrust"))
 

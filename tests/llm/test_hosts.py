@@ -16,3 +16,10 @@ def test_a_verdict_reaches_hosts_below_a_domain_without_pages(spark):
     pages = spark.createDataFrame([(1, "http://example.com/bad", ""), (2, "http://blog.x.example.com/", "")], "page_id long, url string, html string")
     judged = hosts.judge_pages(pages, [hosts.Rule("block", "example.com", "/bad")])
     assert {row["page_id"]: row["verdict"] for row in judged.collect()} == {1: "block", 2: "block"}
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    chain = [(i, f"http://site{i}.com/", f'<a href="http://site{i + 1}.com/">next</a>') for i in range(12)]
+    pages = spark.createDataFrame([*chain, (12, "http://site12.com/", "")], "page_id long, url string, html string")
+    judged = hosts.judge_pages(pages, [hosts.Rule("block", "site12.com", "/")])
+    assert {row["verdict"] for row in judged.collect()} == {"block"}
