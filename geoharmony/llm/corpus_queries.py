@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoharmony.llm import decontaminate, hosts, language_model, packing, personal_data, quality, simhash, toxicity, vectors
+from geoharmony.llm import alignment, decontaminate, hosts, infilling, language_model, packing, personal_data, quality, repeats, simhash, toxicity, vectors
 from geoharmony.llm.texts import id_fold
 from geoharmony.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 URL_RULES = (
     hosts.Rule("allow", "org", "/"),
@@ -101,3 +103,31 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
     count = lambda name: F.size(F.filter(certain, lambda span: span["kind"] == name)).cast("long").alias(f"n_{name}")
     return found.select("doc_id", *map(count, personal_data.CERTAIN), F.sha2(joined(certain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once in the corpus."""
+    found = repeats.removed_spans(read(spark, data_dir, "documents").select("doc_id", "text"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeats.without_spans("text", "spans"), 256).alias("kept_sha256"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    made = infilling.fill_in_middle(read(spark, data_dir, "documents"), seed=1)
+    restored = infilling.restored("output", "form")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the sentence-piece tokens of every document correspond."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as file:
+        model = file.read()
+    tokenizers = partial(alignment.byte_level_tokenizer, vocabulary(tokenizer_dir)), partial(alignment.piece_tokenizer, model)
+    return alignment.align_tokenizers(read(spark, data_dir, "documents"), *tokenizers)

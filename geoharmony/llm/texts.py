@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoharmony.session import checkpoint_dir
+
 WORD_SLICE = 1 << 20
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -88,3 +91,13 @@ class KeyTable:
             more = ~found & (seen != 0)
             todo, wanted, slot = todo[more], wanted[more], (slot[more] + np.uint64(1)) & self.mask
         return rows
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """Write a table to a new folder below the session's checkpoint folder and read it back.
+
+    It is compressed, unlike a checkpoint, and survives the loss of executors.
+    """
+    path = f"{checkpoint_dir(table.sparkSession)}/table-{uuid4()}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
