@@ -26,7 +26,7 @@ from geoharmony.llm.texts import eight_byte_reads, stored, utf8_rows
 
 CHUNK_WINDOWS = 1 << 15
 OUTPUT_ROWS = 1 << 16
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 LANES = 8192
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
