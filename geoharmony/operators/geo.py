@@ -9,8 +9,8 @@ boundary layers carry ``geometry struct<rings: array<array<struct<x, y>>>, srid>
   seven-parameter Helmert shift from OSGB36 to WGS84. It is good to a few
   metres, the accuracy of that shift.
 * ``polygon_edges`` and ``edge_cells`` index a boundary layer by grid cell;
-  ``point_in_polygon_join`` equi-joins points to the cells and tests each
-  candidate polygon with a ray-crossing count, so there is no nested-loop
+  ``point_in_polygon_join`` equi-joins points to the cells and counts the
+  edges between a point and its cell's corner, so there is no nested-loop
   join and no Python in the data path.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Airy 1830 ellipsoid and the National Grid projection.
@@ -48,6 +48,10 @@ FOOTPOINT_ITERATIONS = 5
 # Default index cell, in degrees, for the point-in-polygon join.
 DEFAULT_CELL_DEGREES = 0.05
 
+# Cells start at this fraction off whole multiples of their size, so that their
+# corners don't fall on coordinates that people choose.
+GRID_SHIFT = 0.3819660112501052
+
 # Distance in degrees under which a point counts as lying on an edge.
 EDGE_TOLERANCE = 1e-9
 
@@ -217,43 +221,55 @@ def polygon_edges(boundaries: DataFrame, keys: Sequence[str], geometry: str = "g
     return edges
 
 
-def edge_cells(edges: DataFrame, keys: Sequence[str], cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Index polygon edges by grid cell for ``point_in_polygon_join``.
+def grid_cell(value: Column, cell: float) -> Column:
+    """Number of the cell that a coordinate falls in; see ``GRID_SHIFT``."""
+    return F.floor(value / F.lit(cell) + F.lit(GRID_SHIFT))
 
-    Each edge is listed under every latitude band its y-range touches. Per
-    (polygon, band), one row is emitted for every x-cell between the band's
-    westmost and eastmost edge, holding the band's edges that reach east of
-    the cell's west side: exactly the edges an eastward ray from a point in
-    that cell can cross. A point inside a polygon always falls in such a
-    cell, because its ray meets an edge of the band on either side.
-    """
-    lo = F.floor(F.least("y1", "y2") / F.lit(cell))
-    hi = F.floor(F.greatest("y1", "y2") / F.lit(cell))
-    banded = edges.select(*keys, "x1", "y1", "x2", "y2", F.explode(F.sequence(lo, hi)).alias("band"))
-    per_band = banded.groupBy(*keys, "band").agg(
-        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-        F.min(F.least("x1", "x2")).alias("xmin"),
-        F.max(F.greatest("x1", "x2")).alias("xmax"),
-    )
-    cells = per_band.select(
-        *keys,
-        "band",
-        "edges",
-        F.explode(F.sequence(F.floor(F.col("xmin") / F.lit(cell)), F.floor(F.col("xmax") / F.lit(cell)))).alias("xcell"),
-    )
-    west = F.col("xcell") * F.lit(cell)
-    return cells.select(
-        "band",
-        "xcell",
-        *keys,
-        F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= west).alias("edges"),
-    )
 
+def cell_start(number: Column, cell: float) -> Column:
+    """Lowest coordinate of a cell."""
+    return (number - F.lit(GRID_SHIFT)) * F.lit(cell)
 
-def contains_point(edges: Column, px: Column, py: Column, tolerance: float = EDGE_TOLERANCE) -> Column:
-    """True when the point is on an edge or its eastward ray crosses an odd number of edges.
 
-    Counting over all rings of a polygon makes holes exclude and islands include.
+def crossing_x(edge: Column, y: Column) -> Column:
+    """Where an edge meets the horizontal line at ``y``."""
+    return edge["x1"] + F.try_divide((y - edge["y1"]) * (edge["x2"] - edge["x1"]), edge["y2"] - edge["y1"])
+
+
+def edge_cells(edges: DataFrame, keys: Sequence[str], cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Index polygon edges by grid cell for ``point_in_polygon_join``.
+
+    One row per cell (``band``, ``xcell``) with ``polygons``: the keys of every
+    polygon that reaches the cell, the ``edges`` of it that cross the cell, and
+    whether the cell's south-west corner lies ``inside`` it. A cell wholly
+    inside a polygon needs no edges, so the index grows with the number of
+    edges and cells alone.
+    """
+    edge = F.struct("x1", "y1", "x2", "y2")
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    slack = F.lit(2 * EDGE_TOLERANCE)
+    banded = edges.select(*keys, edge.alias("edge"), F.explode(F.sequence(grid_cell(low - slack, cell), grid_cell(high + slack, cell))).alias("band"))
+    e, south = F.col("edge"), cell_start(F.col("band"), cell)
+    low, high = F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])
+    part = [F.coalesce(crossing_x(e, F.least(F.greatest(y, low), high)), end) for y, end in ((south, e["x1"]), (south + F.lit(cell), e["x2"]))]
+    reached = F.sequence(grid_cell(F.least(*part) - slack, cell), grid_cell(F.greatest(*part) + slack, cell))
+    crossed = banded.select(*keys, "band", F.explode(reached).alias("xcell"), "edge", F.lit(False).alias("inside"))
+
+    # A corner is inside when an odd number of edges cross the band's southern line east of it.
+    lines = banded.where((e["y1"] > south) != (e["y2"] > south)).groupBy(*keys, "band").agg(F.collect_list(crossing_x(e, south)).alias("at"))
+    corners = F.sequence(grid_cell(F.array_min("at"), cell), grid_cell(F.array_max("at"), cell))
+    odd = lambda x: F.size(F.filter("at", lambda at: at > cell_start(x, cell))) % 2 == 1
+    within = lines.select(*keys, "band", F.explode(F.filter(corners, odd)).alias("xcell"), F.lit(None).cast(banded.schema["edge"].dataType).alias("edge"), F.lit(True).alias("inside"))
+
+    per_polygon = crossed.union(within).groupBy(*keys, "band", "xcell").agg(F.collect_list("edge").alias("edges"), F.max("inside").alias("inside"))
+    return per_polygon.groupBy("band", "xcell").agg(F.collect_list(F.struct(*keys, "edges", "inside")).alias("polygons"))
+
+
+def contains_point(edges: Column, inside: Column, west: Column, south: Column, px: Column, py: Column, tolerance: float = EDGE_TOLERANCE) -> Column:
+    """Whether a point is on an edge or inside, given whether the corner ``(west, south)`` of its cell is.
+
+    The way from the corner goes north and then east; every edge it crosses
+    changes sides. Counting over all rings makes holes exclude and islands include.
     """
     tol = F.lit(tolerance)
 
@@ -267,13 +283,15 @@ def contains_point(edges: Column, px: Column, py: Column, tolerance: float = EDG
             & (F.abs(cross) <= tol * F.sqrt(dx * dx + dy * dy))
         )
 
-    def crossing(acc: Column, e: Column) -> Column:
-        straddles = (e["y1"] > py) != (e["y2"] > py)
-        x_at = e["x1"] + F.try_divide((py - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"])
-        return acc + F.when(straddles, F.when(px < x_at, F.lit(1)).otherwise(F.lit(0))).otherwise(F.lit(0))
+    def crossings(acc: Column, e: Column) -> Column:
+        x_at = crossing_x(e, py)
+        y_at = e["y1"] + F.try_divide((west - e["x1"]) * (e["y2"] - e["y1"]), e["x2"] - e["x1"])
+        eastward = ((e["y1"] > py) != (e["y2"] > py)) & (x_at > west) & (x_at <= px)
+        northward = ((e["x1"] > west) != (e["x2"] > west)) & (y_at > south) & (y_at <= py)
+        return acc + F.coalesce(eastward.cast("int"), F.lit(0)) + F.coalesce(northward.cast("int"), F.lit(0))
 
-    odd = F.aggregate(edges, F.lit(0), crossing) % 2 == 1
-    return F.exists(edges, on_edge) | odd
+    odd = F.aggregate(edges, F.lit(0), crossings) % 2 == 1
+    return F.exists(edges, on_edge) | (odd != inside)
 
 
 def point_in_polygon_join(
@@ -284,34 +302,22 @@ def point_in_polygon_join(
     polygon_cols: Sequence[str],
     cell: float = DEFAULT_CELL_DEGREES,
     how: str = "inner",
-    point_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Spatial join of points to the polygons that contain or touch them.
 
     ``how="inner"`` gives one row per (point, containing polygon); a point on
     a shared border gets one row per polygon and a point in none is dropped.
     ``how="left"`` also keeps each point in no polygon once, with null
-    ``polygon_cols``; it needs ``point_key`` to identify a point.
+    ``polygon_cols``. Each point meets one index row, so a crowded cell can be
+    split between tasks.
     """
-    pts = points.withColumns({
-        "band": F.floor(F.col(lat) / F.lit(cell)),
-        "xcell": F.floor(F.col(lon) / F.lit(cell)),
-    })
-    joined = pts.join(cells, ["band", "xcell"], "left" if how == "left" else "inner")
-    inside = F.coalesce(contains_point(F.col("edges"), F.col(lon), F.col(lat)), F.lit(False))
-    joined = joined.withColumn("__inside", inside)
-    if how == "inner":
-        return joined.where("__inside").drop("band", "xcell", "edges", "__inside")
-    if not point_key:
-        raise ValueError("how='left' needs point_key")
-    w = Window.partitionBy("band", "xcell", *point_key)
-    any_inside = F.max("__inside").over(w)
-    first = F.row_number().over(w.orderBy(*[F.col(c).asc_nulls_first() for c in polygon_cols])) == 1
-    kept = joined.withColumns({"__any": any_inside, "__first": first}).where(
-        F.col("__inside") | (~F.col("__any") & F.col("__first"))
-    )
-    nulls = {c: F.when(F.col("__inside"), F.col(c)) for c in polygon_cols}
-    return kept.withColumns(nulls).drop("band", "xcell", "edges", "__inside", "__any", "__first")
+    pts = points.withColumns({"band": grid_cell(F.col(lat), cell), "xcell": grid_cell(F.col(lon), cell)})
+    joined = pts.join(cells, ["band", "xcell"], how)
+    west, south = cell_start(F.col("xcell"), cell), cell_start(F.col("band"), cell)
+    holding = F.filter("polygons", lambda p: contains_point(p["edges"], p["inside"], west, south, F.col(lon), F.col(lat)))
+    explode = F.explode_outer if how == "left" else F.explode
+    matched = joined.withColumn("__polygon", explode(F.transform(holding, lambda p: F.struct(*(p[name].alias(name) for name in polygon_cols)))))
+    return matched.select(*points.columns, *(F.col("__polygon")[name].alias(name) for name in polygon_cols))
 
 
 def great_circle_metres(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:

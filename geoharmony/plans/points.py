@@ -68,13 +68,18 @@ def boundary_cells(spark: SparkSession, data_dir: str, cell: float = DEFAULT_CEL
     b = Tables(spark, data_dir).boundaries.select(
         F.col("PCON20CD").alias("polygon_code"), F.col("PCON20NM").alias("polygon_name"), "geometry"
     )
-    cells = edge_cells(polygon_edges(b, POLYGON_KEYS), POLYGON_KEYS, cell)
+    cells = polygon_cells(b, cell)
     written = materialize(cells)
     if written is not cells:
         _CELL_INDEXES[key] = written
     return written
 
 
+def polygon_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """The cell index, in WGS84, of grid polygons with the columns ``POLYGON_KEYS`` and ``geometry``."""
+    return edge_cells(polygon_edges(polygons, POLYGON_KEYS), POLYGON_KEYS, cell)
+
+
 def with_location_source(df: DataFrame) -> DataFrame:
     """Add ``location_source``: grid, postcode or null."""
     has_grid = F.col("easting").isNotNull() & F.col("northing").isNotNull()
@@ -226,8 +231,7 @@ def school_constituency_matches(spark: SparkSession, data_dir: str, cell: float
     """Located schools joined to the polygons that contain them; a school in none keeps one null row."""
     located = locate(schools_unified(spark, data_dir)).select("urn", "country", "longitude", "latitude")
     m = point_in_polygon_join(
-        located, boundary_cells(spark, data_dir, cell), "longitude", "latitude", POLYGON_KEYS, cell,
-        how="left", point_key=("urn", "country"),
+        located, boundary_cells(spark, data_dir, cell), "longitude", "latitude", POLYGON_KEYS, cell, how="left"
     )
     return m.select("urn", "country", F.col("polygon_code").alias("constituency_code"), F.col("polygon_name").alias("constituency_name"))
 
@@ -251,8 +255,7 @@ def unlocated_schools(spark: SparkSession, data_dir: str, cell: float = DEFAULT_
     )
     located = locate(df.where(F.col("location_source").isNotNull())).select("urn", "country", "schname", "longitude", "latitude")
     m = point_in_polygon_join(
-        located, boundary_cells(spark, data_dir, cell), "longitude", "latitude", POLYGON_KEYS, cell,
-        how="left", point_key=("urn", "country"),
+        located, boundary_cells(spark, data_dir, cell), "longitude", "latitude", POLYGON_KEYS, cell, how="left"
     )
     outside = m.where(F.col("polygon_code").isNull()).select(
         "urn", "country", "schname", F.lit("outside constituencies").alias("reason")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from geoharmony.session import checkpoint_dir
+
 # The raw inputs of the school map, by table name.
 INPUT_TABLES: tuple[str, ...] = (
     "postcodes",
@@ -72,3 +76,10 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self[name]
+
+
+def stored_table(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the checkpoint folder and read it back."""
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid4()}"
+    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

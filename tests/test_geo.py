@@ -46,7 +46,7 @@ def test_point_in_polygon_holes_and_borders(spark, cell):
     inner = point_in_polygon_join(pts, cells, "x", "y", ["code"], cell)
     got = sorted((r["id"], r["code"]) for r in inner.collect())
     assert got == [(1, "A"), (3, "A"), (3, "B"), (5, "A")]
-    left = point_in_polygon_join(pts, cells, "x", "y", ["code"], cell, how="left", point_key=["id"])
+    left = point_in_polygon_join(pts, cells, "x", "y", ["code"], cell, how="left")
     got = sorted((r["id"], r["code"] or "") for r in left.collect())
     assert got == [(1, "A"), (2, ""), (3, "A"), (3, "B"), (4, ""), (5, "A")]
 
