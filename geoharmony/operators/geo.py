@@ -320,11 +320,11 @@ def point_in_polygon_join(
     return matched.select(*points.columns, *(F.col("__polygon")[name].alias(name) for name in polygon_cols))
 
 
-def great_circle_metres(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:
-    """Haversine distance in metres between two WGS84 positions given in degrees."""
+def great_circle_metres(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str, radius: float = EARTH_RADIUS_M) -> Column:
+    """Haversine distance in metres between two positions given in degrees, on a sphere of the given radius."""
     lon1, lat1, lon2, lat2 = (F.radians(F.col(c) if isinstance(c, str) else c) for c in (lon1, lat1, lon2, lat2))
     h = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
 def ring_measures(boundaries: DataFrame, keys: Sequence[str], geometry: str = "geometry", keep_empty: bool = False) -> DataFrame:
