@@ -1,12 +1,11 @@
 """Aggregates: key profiles, medians of grouped counts, exact ranks, exact and
 approximate quantiles.
 
-Exact ranks are computed without a global sort or a single-partition window:
+Exact quantiles are found without a global sort or a single-partition window:
 values are first counted per distinct value (map-side combined, so a value
-that holds a third of all rows becomes one row), the distinct values are cut
-into ``buckets`` value ranges from approximate quantiles, a running sum is
-taken inside each range, and the range offsets (one number per range) are
-added. Only those offsets and at most 22 order statistics reach the driver.
+that holds a third of all rows becomes one row). The value ranges around the
+wanted positions are then narrowed by counting, until a bounded number of
+distinct values is left in them.
 """
 
 from __future__ import annotations
@@ -17,11 +16,15 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoharmony.session import materialize
 
+# Distinct values that a search for order statistics may fetch, and ranges it tries per pass.
+MOST_COLLECTED = 10_000
+RANGES_PER_PASS = 256
+
 
 class RepeatedBreaksError(ValueError):
     """Raised when quantile breaks repeat, so bins would be ambiguous."""
@@ -105,77 +108,70 @@ def median_of_counts(counts: Sequence[Column], levels: Sequence[float] | None =
 
 
 @dataclass(frozen=True)
-class ValueRanks:
-    """Distinct non-null values with their counts and the number of smaller values.
-
-    ``ranks`` has columns ``value``, ``cnt`` and ``below``; ``n`` is the number
-    of non-null values.
-    """
+class ValueCounts:
+    """Distinct non-null values (``value``) with their counts (``cnt``), numbering ``distinct``, of ``n`` values in all."""
 
-    ranks: DataFrame
+    counts: DataFrame
     n: int
+    distinct: int
+    collected: int = MOST_COLLECTED
 
     def order_statistics(self, positions: Sequence[int]) -> dict[int, float]:
-        """Values at 0-based positions of the ascending sorted multiset."""
-        wanted = sorted({int(p) for p in positions if 0 <= p < self.n})
-        if not wanted:
-            return {}
-        pos = F.array(*[F.lit(p) for p in wanted])
-        rows = (
-            self.ranks.where(F.exists(pos, lambda j: (j >= F.col("below")) & (j < F.col("below") + F.col("cnt"))))
-            .select("value", "below", "cnt")
-            .collect()
-        )
-        out: dict[int, float] = {}
-        for r in rows:
-            for p in wanted:
-                if r["below"] <= p < r["below"] + r["cnt"]:
-                    out[p] = r["value"]
-        return out
+        """Values at 0-based positions of the ascending sorted multiset.
 
-
-def value_ranks(df: DataFrame, column: str | Column, buckets: int = 256, relative_error: float = 1e-3) -> ValueRanks:
-    """Exact ranks of the distinct non-null values of ``column``."""
+        Each pass cuts the value ranges that hold a wanted position into
+        narrower ones and counts what is in them. Once no more than
+        ``collected`` distinct values are left in those ranges, only these are
+        fetched and sorted.
+        """
+        wanted = sorted({int(p) for p in positions if 0 <= p < self.n})
+        ranges, inside, found = [(float("-inf"), float("inf"), 0)], self.distinct, {}
+        while wanted:
+            value = F.col("value")
+            within = [(value >= low) & ((value < high) | F.lit(math.isinf(high))) for low, high, _ in ranges]
+            held = self.counts.where(reduce(lambda x, y: x | y, within))
+            if inside <= max(self.collected, 2 * len(ranges)):
+                rows = sorted((row["value"], row["cnt"]) for row in held.collect())
+                for low, high, below in ranges:
+                    for x, count in rows:
+                        if low <= x < high or x == high == float("inf"):
+                            found |= {p: x for p in wanted if below <= p < below + count}
+                            below += count
+                return found
+            bounds = held.approxQuantile("value", [i / RANGES_PER_PASS for i in range(RANGES_PER_PASS + 1)], 0.5 / RANGES_PER_PASS)
+            edges = sorted({x for x in bounds if math.isfinite(x)} | {x for low, high, _ in ranges for x in (low, high)} | {float("-inf"), float("inf")})
+            placed = Bucketizer(splits=edges, inputCol="value", outputCol="bucket").transform(held)
+            totals = {int(r["bucket"]): (r["n"], r["values"]) for r in placed.groupBy("bucket").agg(F.sum("cnt").alias("n"), F.count("*").alias("values")).collect()}
+            narrower, inside = [], 0
+            for low, high, below in ranges:
+                for place, (start, end) in enumerate(zip(edges, edges[1:])):
+                    n, values = totals.get(place, (0, 0)) if low <= start < high else (0, 0)
+                    if any(below <= p < below + n for p in wanted):
+                        narrower.append((start, end, below))
+                        inside += values
+                    below += n
+            ranges = narrower
+        return found
+
+
+def value_counts(df: DataFrame, column: str | Column, collected: int = MOST_COLLECTED) -> ValueCounts:
+    """Count the distinct non-null values of ``column``.
+
+    They are read by every pass of ``order_statistics`` and so written once.
+    """
     value = F.col(column) if isinstance(column, str) else column
-    counts = df.select(value.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    # The per-value counts are read by every pass below; writing them once
-    # keeps the input from being recomputed for each of them.
-    counts = materialize(counts)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.approxQuantile("value", probs, relative_error) if buckets > 1 else []
-    finite = sorted({b for b in bounds if b is not None and math.isfinite(b)})
-    if finite:
-        splits = [float("-inf"), *finite, float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket_d", handleInvalid="keep").transform(counts)
-        bucketed = bucketed.withColumn("bucket", F.col("bucket_d").cast("int")).drop("bucket_d")
-        n_buckets = len(splits) - 1
-    else:
-        bucketed = counts.withColumn("bucket", F.lit(0))
-        n_buckets = 1
-    totals = {r["bucket"]: r["total"] for r in bucketed.groupBy("bucket").agg(F.sum("cnt").alias("total")).collect()}
-    offsets: list[int] = []
-    acc = 0
-    for b in range(n_buckets):
-        offsets.append(acc)
-        acc += int(totals.get(b, 0))
-    n = acc
-    running = F.sum("cnt").over(
-        Window.partitionBy("bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("bucket") + 1)
-    ranks = bucketed.select("value", "cnt", (offset + F.coalesce(running, F.lit(0))).alias("below"))
-    return ValueRanks(ranks, n)
+    counts = materialize(df.select(value.cast("double").alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("cnt")))
+    total = counts.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
+    return ValueCounts(counts, total["n"], total["distinct"], collected)
 
 
-def type7_breaks(ranks: ValueRanks, steps: int = 10) -> list[float] | None:
+def type7_breaks(values: ValueCounts, steps: int = 10) -> list[float] | None:
     """The ``steps + 1`` linearly interpolated (type 7) quantiles at 0, 1/steps, ..., 1.
 
     Position ``p (n - 1)`` is evaluated in exact integer arithmetic. Null when
     there are no values.
     """
-    n = ranks.n
+    n = values.n
     if n == 0:
         return None
     plan = []
@@ -184,7 +180,7 @@ def type7_breaks(ranks: ValueRanks, steps: int = 10) -> list[float] | None:
         lo, rem = divmod(t, steps)
         hi = lo + (1 if rem else 0)
         plan.append((lo, hi, rem / steps))
-    stats = ranks.order_statistics([p for lo, hi, _ in plan for p in (lo, hi)])
+    stats = values.order_statistics([p for lo, hi, _ in plan for p in (lo, hi)])
     breaks = []
     for lo, hi, h in plan:
         a, b = stats[lo], stats[hi]
@@ -207,7 +203,7 @@ def step_positions(n: int, bins: int) -> list[int]:
     return [-((n - 2 - d * (n - 1)) // bins) - 1 for d in range(2, bins + 1)]
 
 
-def bin_thresholds(ranks: ValueRanks, bins: int = 10) -> list[float | None]:
+def bin_thresholds(values: ValueCounts, bins: int = 10) -> list[float | None]:
     """Values above which the bin of ``quantile_bin`` steps up, for bins 2..``bins``.
 
     With ``n`` values, the bin ``max(1, (bins r + n - 2) div (n - 1))`` is at
@@ -216,8 +212,8 @@ def bin_thresholds(ranks: ValueRanks, bins: int = 10) -> list[float | None]:
     position ``r_d - 1``. None marks a step every value takes (``r_d <= 0``).
     Needs ``n >= 2``.
     """
-    positions = step_positions(ranks.n, bins)
-    stats = ranks.order_statistics([p for p in positions if p >= 0])
+    positions = step_positions(values.n, bins)
+    stats = values.order_statistics([p for p in positions if p >= 0])
     return [stats[p] if p >= 0 else None for p in positions]
 
 
@@ -227,7 +223,7 @@ def quantile_bin(
     out: str,
     bins: int = 10,
     allow_repeated: bool = False,
-    buckets: int = 256,
+    collected: int = MOST_COLLECTED,
 ) -> DataFrame:
     """Assign ``1..bins`` from the column's own type-7 quantile breaks.
 
@@ -241,18 +237,18 @@ def quantile_bin(
     two breaks are equal or there are fewer than two values, unless
     ``allow_repeated``.
     """
-    ranks = value_ranks(df, column, buckets=buckets)
-    n = ranks.n
+    values = value_counts(df, column, collected)
+    n = values.n
     if not allow_repeated:
         if n < 2:
             raise RepeatedBreaksError(f"{column}: {n} non-null values, at least 2 are needed for {bins} bins")
-        breaks = type7_breaks(ranks, bins)
+        breaks = type7_breaks(values, bins)
         if has_repeats(breaks):
             raise RepeatedBreaksError(f"{column}: quantile breaks repeat: {breaks}")
     x = F.col(column)
     if n < 2:
         return df.withColumn(out, F.when(x.isNotNull(), F.lit(1)).cast("int") if n == 1 else F.lit(None).cast("int"))
-    steps = [F.lit(1) if t is None else F.when(x > F.lit(float(t)), 1).otherwise(0) for t in bin_thresholds(ranks, bins)]
+    steps = [F.lit(1) if t is None else F.when(x > F.lit(float(t)), 1).otherwise(0) for t in bin_thresholds(values, bins)]
     return df.withColumn(out, F.when(x.isNotNull(), sum(steps, F.lit(1))).cast("int"))
 
 

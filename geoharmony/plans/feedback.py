@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoharmony.functions.numeric import per_capita
 from geoharmony.operators.joins import source_attribution
 from geoharmony.operators.quality import check_coverage, enforce
-from geoharmony.operators.stats import approx_quantile_bin, has_repeats, quantile_bin, type7_breaks, value_ranks
+from geoharmony.operators.stats import approx_quantile_bin, has_repeats, quantile_bin, type7_breaks, value_counts
 from geoharmony.plans.config import SCOTLAND_TYPE, WALES_TYPE
 from geoharmony.plans.inputs import is_state_secondary
 from geoharmony.sources.tables import Tables
@@ -101,9 +101,9 @@ def feedback_quantile_breaks(spark: SparkSession, data_dir: str, year: int = DEF
     ratios = feedback_per_pupil_ratios(spark, data_dir, year)
     rows = []
     for measure, column in (("hours_ps", "num_hours_ps"), ("employers_ps", "num_employers_contacted_ps")):
-        ranks = value_ranks(ratios, column)
-        breaks = type7_breaks(ranks)
-        rows.append((measure, ranks.n, breaks, has_repeats(breaks)))
+        values = value_counts(ratios, column)
+        breaks = type7_breaks(values)
+        rows.append((measure, values.n, breaks, has_repeats(breaks)))
     return spark.createDataFrame(rows, "measure string, n bigint, breaks array<double>, repeated boolean")
 
 

@@ -61,6 +61,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out by ``columns`` to as many tasks as the session shuffles to, however small they are.
+
+    Used before rows that take long to decode, which adaptive execution would
+    otherwise put into few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def ship_with_tasks(*modules) -> None:
     """Send the code of ``modules`` with every Python task instead of importing it there.
 

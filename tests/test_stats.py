@@ -15,7 +15,7 @@ from geoharmony.operators.stats import (
     median_of_counts,
     quantile_bin,
     type7_breaks,
-    value_ranks,
+    value_counts,
 )
 
 
@@ -55,20 +55,20 @@ def test_repeated_breaks_fail(spark):
     assert bin_values(spark, [1.0, 1.0, 1.0, 1.0, 2.0], allow_repeated=True) == [1, 1, 1, 1, 10]
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_quantile_bin_matches_brute_force_with_hot_value_and_infinities(spark, buckets):
+@pytest.mark.parametrize("collected", [2, 40, 10_000])
+def test_quantile_bin_matches_brute_force_with_hot_value_and_infinities(spark, collected):
     rng = random.Random(7)
     # One value holds a third of the rows; infinities and nulls are mixed in.
-    values = [0.25] * 300 + [rng.uniform(0, 5) for _ in range(550)] + [float("inf")] * 20 + [None] * 30
+    values = [0.25] * 300 + [rng.uniform(0, 5) for _ in range(550)] + [float("inf")] * 20 + [float("-inf")] * 3 + [None] * 30
     values += [float(rng.randint(0, 9)) for _ in range(100)]
-    got = bin_values(spark, values, buckets=buckets, allow_repeated=True)
+    got = bin_values(spark, values, collected=collected, allow_repeated=True)
     want = [None if v is None else brute_decile(values, v) for v in values]
     assert got == want
 
 
 def test_type7_breaks(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 11)], "x double")
-    b = type7_breaks(value_ranks(df, "x"))
+    b = type7_breaks(value_counts(df, "x"))
     assert [round(v, 9) for v in b] == [1.0, 1.9, 2.8, 3.7, 4.6, 5.5, 6.4, 7.3, 8.2, 9.1, 10.0]
 
 
