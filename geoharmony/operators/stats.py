@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -276,3 +277,23 @@ def approx_quantile_bin(df: DataFrame, column: str, out: str, bins: int = 10, ac
         return df.withColumn(out, F.lit(None).cast("int"))
     above = sum((F.lit(1) if b is None else F.when(x > F.lit(float(b)), 1).otherwise(0) for b in breaks), F.lit(0))
     return df.withColumn(out, F.when(x.isNotNull(), (F.lit(1) + above).cast("int")))
+
+
+def linear_fit(df: DataFrame, target: str, predictors: Sequence[str]) -> Column:
+    """The value that the linear model with the least squared error over ``df`` gives each row for ``target``.
+
+    Two aggregations find the means and the products of the deviations from
+    them; only these few sums reach the driver. Constant or dependent
+    predictors are allowed. None of the columns holds nulls.
+    """
+    names = [*predictors, target]
+    means = df.agg(*(F.avg(name) for name in names)).first()
+    if means[0] is None:
+        return F.lit(None).cast("double")
+    deviation = [F.col(name).cast("double") - F.lit(mean) for name, mean in zip(names, means)]
+    products = df.agg(*(F.sum(x * y) for x in deviation for y in deviation)).first()
+    matrix = np.array(products, dtype=float).reshape(len(names), len(names))
+    scale = np.sqrt(np.diag(matrix))[:-1]
+    scale[scale == 0] = 1
+    slopes = np.linalg.lstsq(matrix[:-1, :-1] / np.outer(scale, scale), matrix[:-1, -1] / scale, rcond=1e-10)[0] / scale
+    return sum((F.lit(float(slope)) * x for slope, x in zip(slopes, deviation)), F.lit(float(means[-1])))

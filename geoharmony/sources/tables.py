@@ -26,8 +26,21 @@ INPUT_TABLES: tuple[str, ...] = (
 )
 
 
+class PartlyReplaced(str):
+    """A data folder of which some tables are read from elsewhere; ``replaced`` has their paths by name."""
+
+    replaced: dict[str, str]
+
+    def __new__(cls, data_dir: str, replaced: dict[str, str]):
+        folder = super().__new__(cls, data_dir)
+        folder.replaced = replaced
+        return folder
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
+    if isinstance(data_dir, PartlyReplaced) and name in data_dir.replaced:
+        return data_dir.replaced[name]
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -6,7 +6,7 @@ import warnings
 
 import pytest
 
-from geoharmony.plans import feedback, inputs, labels, national, points, reports, unified
+from geoharmony.plans import comparisons, feedback, inputs, labels, national, points, reports, unified
 from oracle import compare, duckdb_views
 
 CASES = [
@@ -56,6 +56,7 @@ CASES = [
     (reports.wales_decile_distribution, reports.WALES_DECILE_DISTRIBUTION_SQL),
     (reports.sentinel_code_counts, reports.SENTINEL_CODE_COUNTS_SQL),
     (reports.unmatched_school_postcodes, reports.UNMATCHED_SCHOOL_POSTCODES_SQL),
+    (comparisons.engagement_by_deprivation, comparisons.ENGAGEMENT_BY_DEPRIVATION_SQL),
     (points.located_schools_by_source, points.LOCATED_SCHOOLS_BY_SOURCE_SQL),
 ]
 

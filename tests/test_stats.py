@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from geoharmony.operators.stats import (
     RepeatedBreaksError,
     approx_quantile_bin,
     key_profile,
+    linear_fit,
     median_of_counts,
     quantile_bin,
     type7_breaks,
@@ -123,3 +125,16 @@ def test_approximate_deciles_stay_within_one_of_exact(spark):
         exact = {float(i * i): max(1, (10 * i + n - 2) // (n - 1)) if n > 1 else 1 for i in range(n)}
         assert got.pop(None) is None
         assert all(abs(got[x] - d) <= 1 for x, d in exact.items()), n
+
+
+def test_linear_fit_equals_least_squares(spark):
+    rng = random.Random(2)
+    rows = [(rng.gauss(50, 9), rng.randint(1, 10), 3.0) for _ in range(200)]
+    rows = [(3 * a - 2 * b + rng.gauss(0, 4), a, b, float(2 * b), c) for a, b, c in rows]
+    df = spark.createDataFrame(rows, "y double, a double, b int, twice_b double, constant double").repartition(4)
+    # One predictor depends on another and one is constant; plain least squares on the rest gives the same values.
+    given = np.array(rows)
+    design = np.column_stack([np.ones(len(rows)), given[:, 1], given[:, 2]])
+    want = design @ np.linalg.lstsq(design, given[:, 0], rcond=None)[0]
+    got = {r["y"]: r["fit"] for r in df.select("y", linear_fit(df, "y", ["a", "b", "twice_b", "constant"]).alias("fit")).collect()}
+    assert [got[y] for y in given[:, 0]] == pytest.approx(want.tolist())
