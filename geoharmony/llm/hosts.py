@@ -22,6 +22,7 @@ LONGEST_NAME = 260  # host names have at most 253 characters; a final dot and a
 DAMPING = 0.85
 TOLERANCE = 0.001
 STEPS = 4
+LINKS_PER_TASK = 500_000
 
 
 class Rule(NamedTuple):
@@ -62,7 +63,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     Besides the links in pages, every host is linked with its parent domain in
     both directions, and so is each domain above it, with or without pages, so
     that sites without outside links aren't isolated. Numeric addresses have no
-    parent domain.
+    parent domain, nor have texts too long for a host name.
     """
     linked = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(ABSOLUTE_LINK), F.lit(1))).alias("target"))
     counted = linked.select("source", lower_ascii(F.col("target")).alias("target")).groupBy("source", "target").count()
@@ -83,21 +84,24 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
     common sum, so that they stay comparable. Both rankings run together,
     ``STEPS`` links at a time. They start below their final values and only
     grow; they are done when no further host was reached and all ranks together
-    grew by at most ``tolerance``, where one is the sum of all seeds.
+    grew by at most ``tolerance``, where one is the sum of all seeds. Each step
+    shuffles once, between as many tasks as the number of links needs.
     """
     flows = links.select(F.lit(True).alias("good"), F.col("source").alias("host"), "target", "weight").union(links.select(F.lit(False), "target", "source", "weight"))
     leaving = flows.groupBy("good", "host").agg(F.sum("weight").alias("total"))
     flows = materialize(flows.join(leaving, ["good", "host"]).select("good", "host", "target", (DAMPING * F.col("weight") / F.col("total")).alias("share")))
+    tasks = 1 + flows.count() // LINKS_PER_TASK
+    flows = flows.coalesce(tasks)
     total = seeds.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 1
     scaled = lambda name: F.col(name) / F.lit(float(total))
     start = seeds.select(F.lit(True).alias("good"), "host", scaled("trust").alias("rank")).union(seeds.select(F.lit(False), "host", scaled("distrust")))
-    start = materialize(start.where("rank > 0"))
+    start = materialize(start.where("rank > 0").coalesce(tasks))
     kept = start.select("good", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
     ranks, total, reached, settled = kept, 0.0, 0, False
     while not settled:
         for _ in range(STEPS):
             passed = ranks.join(flows, ["good", "host"]).select("good", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-            ranks = passed.union(kept).groupBy("good", "host").agg(F.sum("rank").alias("rank"))
+            ranks = passed.union(kept).groupBy("good", "host").agg(F.sum("rank").alias("rank")).coalesce(tasks)
         ranks, before = materialize(ranks), (total, reached)
         total, reached = ranks.agg(F.coalesce(F.sum("rank"), F.lit(0.0)), F.count("*")).first()
         settled = reached == before[1] and total - before[0] <= tolerance
