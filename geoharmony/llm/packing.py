@@ -25,6 +25,7 @@ from geoharmony.session import materialize
 # How byte-level BPE splits a text before merging: contractions, words,
 # numbers, other signs, white space.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+SPECIAL_TOKEN = "<|endoftext|>"
 RANKED_ROWS_PER_TASK = 200_000
 
 
@@ -39,19 +40,20 @@ def token_chunks(text: Column | str, vocabulary: dict[bytes, int], sequence_toke
 
     Returns a struct of ``doc_tokens``, with the end id that closes every
     document, and ``chunk_crcs``, the crc32 of each chunk's ids as
-    little-endian 32-bit numbers. A null text counts as empty. Strings of
-    special tokens are ordinary text.
+    little-endian 32-bit numbers. A null text counts as empty. The string of
+    the special token, whose id follows those of the vocabulary, becomes that id.
     """
 
     @arrow_udf("struct<doc_tokens:bigint,chunk_crcs:array<bigint>>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={SPECIAL_TOKEN: len(vocabulary)})
+        encode = lambda text: encoding.encode(text, allowed_special="all") if SPECIAL_TOKEN in text else encoding.encode_ordinary(text)
         for batch in batches:
             totals, crcs = [], []
             for text in batch.fill_null("").to_pylist():
-                ids = np.array([*encoding.encode_ordinary(text), end_id], dtype="<u4")
+                ids = np.array([*encode(text), end_id], dtype="<u4")
                 totals.append(len(ids))
                 crcs.append([crc32(ids[at : at + sequence_tokens]) for at in range(0, len(ids), sequence_tokens)])
             yield pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(crcs, pa.list_(pa.int64()))], names=["doc_tokens", "chunk_crcs"])

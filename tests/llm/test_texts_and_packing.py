@@ -25,11 +25,10 @@ def test_word_keys_tell_words_apart():
 
 
 def test_packing_cuts_and_places_every_token(spark):
-    texts = ["", None, "one", "one", "two words", "long " * 40, "<|endoftext|> is text", "ünï 数字 \n\n x"]
+    texts = ["", None, "one", "one", "two words", "long " * 40, "<|endoftext|> is text", "two<|endoftext|> <|endoftext|>  ends \n<|endoftext|>", "ünï 数字 \n\n x"]
     docs = spark.createDataFrame([(i // 2, text, "clash") for i, text in enumerate(texts)], "doc_id long, text string, length string")
     rows = packing.pack_documents(docs, corpus_queries.vocabulary(), sequence_tokens=16).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = Counter()
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
