@@ -11,6 +11,7 @@ so no task has to hold or compare an unbounded group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -153,20 +154,26 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_column: st
 
     One row per input row: the id column, ``n_links`` (other rows linked
     directly), ``component_id`` (the smallest id reachable) and ``kept``
-    (whether that is its own). Vectors that are null or zero, hold a null or
-    non-finite component, or have another length than most, link with nothing.
+    (whether that is its own). Vectors that are null or zero, or hold a null or
+    non-finite component, link with nothing. Only vectors of equal length are
+    compared, each length in a join of its own.
     """
     given = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     good = given.where(usable(F.col("vector")))
-    length = good.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    good = good.where(F.size("vector") == (length["length"] if length else 0))
+    lengths = [row["length"] for row in good.select(F.size("vector").alias("length")).distinct().collect()]
+    none = good.limit(0).select("vector", F.col("id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    classes = reduce(DataFrame.union, [vector_classes(good.where(F.size("vector") == length), least) for length in sorted(lengths)], none)
+    labelled = given.join(classes, "vector", "left")
+    component = F.when(F.col("n_links").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    return labelled.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
+
+
+def vector_classes(good: DataFrame, least: float) -> DataFrame:
+    """Class and link count of every distinct vector of a table whose vectors have the same length."""
     distinct = materialize(good.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))).withColumn("node", F.monotonically_increasing_id())
     found = similar_pairs(distinct.select("node", "copies", "vector"), least)
     degrees = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     roots = connected_components(found.where("b is not null").select("a", "b"))
     grouped = distinct.join(degrees, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = grouped.join(firsts, "root").select("vector", "component_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    labelled = given.join(classes, "vector", "left")
-    component = F.when(F.col("n_links").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return labelled.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
+    return grouped.join(firsts, "root").select("vector", "component_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))

@@ -71,11 +71,13 @@ def test_vectors_link_as_all_pairs_do(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 8))
     rows = [(centres[i % 12] + rng.normal(size=8) * 0.25).tolist() for i in range(110)]
-    rows += [rows[0], rows[0], [2 * x for x in rows[1]], [0.0] * 8, None, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7, [1.0, 2.0], [float("inf")] + [0.0] * 7]
+    rows += [rows[0], rows[0], [2 * x for x in rows[1]], [0.0] * 8, None, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7, [1.0, 2.0], [float("inf")] + [0.0] * 7, [2.0, 4.1]]
     usable = [row is not None and len(row) == 8 and all(x is not None and math.isfinite(x) for x in row) and any(row) for row in rows]
     unit = np.array([np.array(row) / np.linalg.norm(row) if ok else np.zeros(8) for row, ok in zip(rows, usable)])
     linked = unit @ unit.T >= 0.9
     np.fill_diagonal(linked, False)
+    shorter = [i for i, row in enumerate(rows) if row is not None and len(row) == 2]
+    linked[shorter, shorter[::-1]] = True
     want = {i: (int(linked[i].sum()), low, i == low) for i, low in enumerate(smallest_reachable(list(range(len(rows))), linked))}
     found = vectors.near_duplicate_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), 0.9)
     assert {row["vec_id"]: tuple(row)[1:] for row in found.collect()} == want
