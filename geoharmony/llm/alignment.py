@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from geoharmony.llm.packing import SPLIT_PATTERN
-from geoharmony.llm.texts import stored
+from geoharmony.sources.tables import stored_table
 
 # A space after a sign that surely isn't white space: no token of either kind reaches across its left side.
 WORD_START = re.compile(" (?<=[!-~¡-ɏ] )")
@@ -231,9 +231,9 @@ def align_tokenizers(
     all tasks; all others are joined, with the same result.
     """
     second_ids = len(second().tokens)
-    rows = stored(docs.select(F.col(id_column), F.monotonically_increasing_id().alias("_row"), alignment(F.col(text_column), first, second).alias("_aligned")).select(id_column, "_row", "_aligned.*"))
+    rows = stored_table(docs.select(F.col(id_column), F.monotonically_increasing_id().alias("_row"), alignment(F.col(text_column), first, second).alias("_aligned")).select(id_column, "_row", "_aligned.*"))
     each = rows.select(F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    counted = stored(each.groupBy("pair").agg(F.sum("times").alias("count")))
+    counted = stored_table(each.groupBy("pair").agg(F.sum("times").alias("count")))
     other = (F.col("pair") % second_ids).alias("other")
     highest = counted.groupBy(other).agg(F.max("count").alias("highest"))  # one row for each id of the second vocabulary at most
     counted = counted.withColumn("other", other).join(F.broadcast(highest), "other").select("pair", "count", (F.col("count") == F.col("highest")).cast("long").alias("best"))

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from geoharmony.llm.texts import eight_byte_reads, stored, utf8_rows
+from geoharmony.llm.texts import eight_byte_reads, utf8_rows
+from geoharmony.sources.tables import stored_table
 
 CHUNK_WINDOWS = 1 << 15
 OUTPUT_ROWS = 1 << 16
@@ -213,7 +214,7 @@ def cut_out(text: Column | str, first: Column | str, length: Column) -> Column:
 def repeated_runs(runs: DataFrame, texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Stretches of repeated windows (``at``, ``windows``) in runs whose landmark also occurs with other text."""
     place = F.min(F.struct("text1", "text2", "first", "windows")).alias("place")
-    variants = stored(runs.groupBy("landmark", "digest").agg(F.count("*").alias("copies"), place).select("landmark", "digest", "copies", "place.*"))
+    variants = stored_table(runs.groupBy("landmark", "digest").agg(F.count("*").alias("copies"), place).select("landmark", "digest", "copies", "place.*"))
     size = F.col("windows") + length - 1
     parts = variants.groupBy("landmark").agg(F.ceil(F.sum(size) / shard_bytes).alias("parts"))
     dealt = variants.join(parts, "landmark").withColumn("part", F.pmod("digest", "parts"))
@@ -221,7 +222,7 @@ def repeated_runs(runs: DataFrame, texts: DataFrame, length: int, shard_bytes: i
     one_of_each = texts.groupBy("text1", "text2").agg(F.first("text").alias("text"))
     found = dealt.join(one_of_each, ["text1", "text2"]).select("landmark", "part", "parts", "digest", "copies", cut_out("text", "first", size).alias("run"))
     shards = found.repartition("landmark", "part").sortWithinPartitions("landmark", "part")
-    searched = stored(shards.mapInArrow(search_shards(length), "landmark long, digest long, at long, windows long, hash long"))
+    searched = stored_table(shards.mapInArrow(search_shards(length), "landmark long, digest long, at long, windows long, hash long"))
 
     spread = searched.where("hash is not null")
     buckets = 1 + spread.count() // shard_bytes
@@ -246,14 +247,14 @@ def removed_spans(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_B
     texts = docs.select(keys["_text1"].alias("text1"), keys["_text2"].alias("text2"), text.alias("text")).where(F.octet_length("text") >= length)
     runs = runs_of(texts, length)
     counts = runs.groupBy("landmark").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
-    again = stored(runs.join(stored(counts.where("n > 1").drop("n")), "landmark"))
+    again = stored_table(runs.join(stored_table(counts.where("n > 1").drop("n")), "landmark"))
 
     same, mixed = again.where("not mixed"), again.where("mixed")
     stretches = repeated_runs(mixed, texts, length, shard_bytes).withColumnRenamed("windows", "n")
     some = mixed.join(stretches, ["landmark", "digest"]).select("text1", "text2", (F.col("first") + F.col("at")).alias("start"), F.col("n"))
     covered = same.select("text1", "text2", F.col("first").alias("start"), F.col("windows").alias("n")).union(some)
     span = F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end"))
-    by_text = stored(covered.groupBy("text1", "text2").agg(F.collect_set(span).alias("_found"))).withColumnsRenamed({"text1": "_text1", "text2": "_text2"})
+    by_text = stored_table(covered.groupBy("text1", "text2").agg(F.collect_set(span).alias("_found"))).withColumnsRenamed({"text1": "_text1", "text2": "_text2"})
     rows = docs.select(F.struct(*(name for name in docs.columns if name.lower() != into.lower())).alias("_row"), *(key.alias(name) for name, key in keys.items()))
     return rows.join(by_text, ["_text1", "_text2"], "left").select("_row.*", merged_spans("_found").alias(into))
 
