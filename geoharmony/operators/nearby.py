@@ -76,6 +76,7 @@ def sums_within(centres: DataFrame, points: DataFrame, radius_m: float, measures
     """Count ``points`` within ``radius_m`` of each centre and sum their ``measures``.
 
     Returns ``key``, ``points`` and the sums; centres without any are left out.
+    Each ``key`` stands for one centre.
     Cells wholly inside the circle are added up as such, whatever they hold.
     Only positions in cells on its edge are compared one by one. Positions
     have ``longitude`` and ``latitude``, none of them null.
