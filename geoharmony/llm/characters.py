@@ -26,13 +26,14 @@ def ngram_buckets(text: str, length: int, bits: int) -> Iterator[np.ndarray]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, training: Column, most_rows: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Texts with their labels (``text``, ``label``) for at most ``most_rows`` labelled ids.
+    """Texts with their labels (``text``, ``label`` and ``rank``, their place in the order) for at most ``most_rows`` labelled ids.
 
     Ids are taken in the order of their hash, so the sample doesn't depend on
     how the tables are stored. Null labels are left out; of several labels for
-    an id the largest counts.
+    an id the largest counts, and of several texts the first in alphabetical
+    order, so an id that many rows share gives one row.
     """
     usable = labels.where(training & F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
     chosen = usable.groupBy(id_column).agg(F.max(label_column).alias("_label")).orderBy(F.xxhash64(id_column), id_column).limit(most_rows)
-    texts = docs.select(F.col(id_column), F.col(text_column).alias("text"))
-    return texts.join(F.broadcast(chosen), id_column).select("text", F.col("_label").cast("int").alias("label"))
+    texts = docs.select(F.col(id_column), F.col(text_column).alias("text")).join(F.broadcast(chosen), id_column)
+    return texts.groupBy(id_column).agg(F.min("text").alias("text"), F.first("_label").cast("int").alias("label")).select("text", "label", F.xxhash64(id_column).alias("rank"))

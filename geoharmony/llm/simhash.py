@@ -9,6 +9,7 @@ are chosen by dynamic programming over the expected cost of the candidates.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 from math import comb
@@ -22,28 +23,43 @@ from pyspark.sql.functions import arrow_udf
 from geoharmony.llm.graph import connected_components, join_labels
 from geoharmony.llm.texts import mix, utf8_rows
 from geoharmony.session import materialize
+from geoharmony.sources.tables import stored_table
 
 BITS = 64
 HASH_SEED = 42
 GROUP_ROWS = 4096
+SLICE_BYTES = 1 << 20
+WHITE_SPACE = re.compile(rb"[ \t-\r]")
 # Cost of moving one row to its group, in comparisons of two fingerprints.
 ROW_COST = 200
 
 
-def simhash(text: bytes, shingle_words: int) -> bytes:
-    """Big-endian fingerprint of one text; see ``fingerprint``."""
+def shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """XXH64 digests, as rows of eight bytes, of all word shingles of a text, a bounded slice at a time."""
     from xxhash import xxh64_digest
 
-    words = text.lower().split()
-    if not words:
-        return bytes(BITS // 8)
-    joined = b" ".join(words)
-    ends = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32)
-    starts = [0, *(ends + 1).tolist()]
-    ends = [*ends.tolist(), len(joined)]
-    hashes = b"".join([xxh64_digest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends[min(shingle_words, len(words)) - 1 :])])
-    bits = np.unpackbits(np.frombuffer(hashes, dtype=np.uint8).reshape(-1, BITS // 8), axis=1)
-    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).tobytes()
+    words, at, whole = [], 0, True
+    while at < len(text):
+        space = WHITE_SPACE.search(text, at + SLICE_BYTES)
+        end = space.start() if space else len(text)
+        words += text[at:end].lower().split()
+        at = end
+        if len(words) >= shingle_words or (whole and words and at == len(text)):
+            joined = b" ".join(words)
+            spaces = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32)
+            starts, ends = [0, *(spaces + 1).tolist()], [*spaces.tolist(), len(joined)]
+            hashes = b"".join([xxh64_digest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends[min(shingle_words, len(words)) - 1 :])])
+            yield np.frombuffer(hashes, dtype=np.uint8).reshape(-1, BITS // 8)
+            words, whole = words[len(words) - shingle_words + 1 :], False
+
+
+def simhash(text: bytes, shingle_words: int) -> bytes:
+    """Big-endian fingerprint of one text; see ``fingerprint``."""
+    votes, shingles = np.zeros(BITS, dtype=np.int64), 0
+    for hashes in shingle_hashes(text, shingle_words):
+        votes += np.unpackbits(hashes, axis=1).sum(axis=0, dtype=np.int64)
+        shingles += len(hashes)
+    return np.packbits(2 * votes > shingles).tobytes()
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -239,8 +255,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4,
     hashed = materialize(docs.select(F.col(id_column), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")))
     prints = materialize(hashed.groupBy("fingerprint").agg(F.min(id_column).alias("_first")))
     roots = connected_components(near_links(prints, most_bits)).select(F.col("node").alias("fingerprint"), F.col("root").alias("_root"))
-    grouped = prints.join(roots, "fingerprint", "left").withColumn("_root", F.coalesce("_root", "fingerprint"))
-    firsts = grouped.groupBy("_root").agg(F.min("_first").alias("component_id"))
+    grouped = stored_table(prints.join(roots, "fingerprint", "left").withColumn("_root", F.coalesce("_root", "fingerprint")))
+    # Both sides of the join are read from tables, so Spark can split a class that holds very many fingerprints.
+    firsts = stored_table(grouped.groupBy("_root").agg(F.min("_first").alias("component_id")))
     classes = grouped.join(firsts, "_root").select("fingerprint", "component_id", F.col("_root").alias("class_fingerprint"))
     return hashed.join(classes, "fingerprint").select(id_column, "fingerprint", "component_id", "class_fingerprint")
 

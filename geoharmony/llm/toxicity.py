@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -22,21 +23,24 @@ from geoharmony.session import materialize
 BUCKET_BITS = 18
 GRAM = 4
 LABELLED_ROWS = 8192
-FEATURES = 2048
-LEAST_TEXTS = 10
-STEPS = 300
+SHRINK = 1e-3
+SETTLED = 1e-6
+MOST_HELD = 1 << 25
 
 
-def present(text: str, wanted: np.ndarray | None = None) -> np.ndarray:
-    """Distinct buckets of a text's lower-cased n-grams, only those marked in ``wanted`` if given."""
-    seen = np.zeros(1 << BUCKET_BITS, dtype=bool) if wanted is None else None
-    found = []
-    for buckets in ngram_buckets(text.lower(), GRAM, BUCKET_BITS):
-        if wanted is None:
-            seen[buckets] = True
-        else:
-            found.append(np.unique(buckets[wanted[buckets]]))
-    return np.flatnonzero(seen) if wanted is None else np.unique(np.concatenate(found))
+class HeldBuckets:
+    """Finds the distinct buckets of a text's lower-cased n-grams."""
+
+    def __init__(self):
+        self.seen = np.zeros(1 << BUCKET_BITS, dtype=bool)
+
+    def of(self, text: str) -> np.ndarray:
+        """The buckets in ascending order, in bounded memory however long the text is."""
+        for buckets in ngram_buckets(text.lower(), GRAM, BUCKET_BITS):
+            self.seen[buckets] = True
+        held = np.flatnonzero(self.seen)
+        self.seen[held] = False
+        return held
 
 
 @dataclass
@@ -47,61 +51,85 @@ class ToxicityModel:
     intercept: float
 
 
-def class_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Toxic and other texts of the sample that hold each bucket."""
+def log_count_ratios(bucket: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """For each bucket, the logarithm of how much more often toxic texts hold it than others.
+
+    ``toxic`` tells for each held ``bucket`` whether its text is toxic. Each
+    class starts with counts in proportion to its size, so that a bucket
+    without evidence has ratio zero.
+    """
+    among_toxic = np.bincount(bucket, weights=toxic, minlength=1 << BUCKET_BITS)
+    among_others = np.bincount(bucket, minlength=1 << BUCKET_BITS) - among_toxic
+    return np.log((among_toxic + share) / share) - np.log((among_others + 1 - share) / (1 - share))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
-        for batch in batches:
-            for text, label in zip(batch.column(0).fill_null("").to_pylist(), batch.column(1).to_pylist()):
-                totals[int(label == 1), present(text)] += 1
-        held = np.flatnonzero(totals.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[1, held]), pa.array(totals[0, held])], names=["bucket", "toxic", "other"])
 
-    counted = sample.select("text", "label").mapInArrow(count, "bucket long, toxic long, other long")
-    rows = counted.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).toArrow()
-    totals = np.zeros((2, 1 << BUCKET_BITS))
-    totals[0, rows["bucket"].to_numpy()], totals[1, rows["bucket"].to_numpy()] = rows["toxic"].to_numpy(), rows["other"].to_numpy()
-    return totals[0], totals[1]
+def bounded_rows(sample: DataFrame) -> DataFrame:
+    """The first texts of the sample, by ``rank``, that hold ``MOST_HELD`` distinct n-grams or fewer together."""
+    sizes = sample.select("rank", F.size("held").alias("n")).toPandas().sort_values("rank")
+    ranks = sizes["rank"][sizes["n"].cumsum() <= MOST_HELD]
+    return sample.where(F.col("rank") <= int(ranks.max())) if len(ranks) else sample.limit(0)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Column, label_column: str = "toxic", most_rows: int = LABELLED_ROWS, id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """Learn from at most ``most_rows`` labelled rows that fulfil ``training``, a condition on ``labels``.
 
-    The ``FEATURES`` n-grams with the largest ratios are used, among those in
-    ``LEAST_TEXTS`` texts or more. Without labelled rows every text scores 0.5.
+    All n-grams of these texts are used, as sparse rows; texts are left out
+    once the rows would hold more than ``MOST_HELD`` entries. Without labelled
+    rows every text scores 0.5; if all labels are equal, every text gets that
+    label.
     """
-    sample = materialize(labelled_sample(docs, labels, label_column, training, most_rows, id_column, text_column))
-    toxic, other = class_counts(sample)
-    sizes = {row["label"] == 1: row["count"] for row in sample.groupBy((F.col("label") == 1).cast("int").alias("label")).count().collect()}
-    ratios = np.log((toxic + 1) / (sizes.get(True, 0) + 2)) - np.log((other + 1) / (sizes.get(False, 0) + 2))
-    strength = np.where(toxic + other >= LEAST_TEXTS, np.abs(ratios), 0.0)
-    features = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
-    wanted = np.zeros(1 << BUCKET_BITS, dtype=bool)
-    wanted[features] = True
 
     @arrow_udf("array<int>")
-    def chosen(texts: pa.Array) -> pa.Array:
-        return pa.array([np.searchsorted(features, present(text, wanted)).astype(np.int32) for text in texts.fill_null("").to_pylist()], pa.list_(pa.int32()))
-
-    rows = sample.select((F.col("label") == 1).cast("int").alias("label"), chosen("text").alias("held")).toArrow()
-    held = np.zeros((len(rows), FEATURES), dtype=np.float32)
-    for row, columns in zip(held, rows["held"].to_pylist()):
-        row[columns] = ratios[features[columns]]
-    coefficients, intercept = fit(held, rows["label"].to_numpy().astype(np.float32))
-    weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
-    weights[features] = coefficients * ratios[features]
-    return ToxicityModel(weights, intercept)
-
-
-def fit(rows: np.ndarray, labels: np.ndarray, step: float = 0.1, shrink: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient descent from zero."""
-    coefficients, intercept = np.zeros(rows.shape[1], dtype=np.float32), 0.0
-    for _ in range(STEPS if len(rows) else 0):
-        error = 1 / (1 + np.exp(-np.clip(rows @ coefficients + intercept, -30, 30))) - labels
-        coefficients -= step * (rows.T @ error / len(rows) + shrink * coefficients)
-        intercept -= 5 * step * float(error.mean())
-    return coefficients, intercept
+    def held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        buckets = HeldBuckets()
+        for batch in batches:
+            yield pa.array([buckets.of(text).astype(np.int32) for text in batch.fill_null("").to_pylist()], pa.list_(pa.int32()))
+
+    texts = labelled_sample(docs, labels, label_column, training, most_rows, id_column, text_column)
+    sample = materialize(texts.select("rank", (F.col("label") == 1).cast("int").alias("label"), held("text").alias("held")))
+    rows = bounded_rows(sample).select("label", "held").toArrow().combine_chunks()
+    label = rows["label"].to_numpy().astype(np.float64)
+    share = float(label.mean()) if len(label) else 0.5
+    if len(label) == 0 or share in (0, 1):
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS), {0: -np.inf, 1: np.inf}.get(share, 0.0))
+    lengths = pc.list_value_length(rows["held"]).to_numpy()
+    row, bucket = np.repeat(np.arange(len(label)), lengths), pc.list_flatten(rows["held"]).to_numpy()
+    ratios = log_count_ratios(bucket, label[row], share)
+    fitted = fit(row, bucket, ratios[bucket], label)
+    return ToxicityModel(fitted[:-1] * ratios, float(fitted[-1]))
+
+
+def fit(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Logistic regression over sparse rows; returns a coefficient per column, then the intercept.
+
+    Quasi-Newton steps (L-BFGS) until one lowers the loss by less than
+    ``SETTLED`` of it.
+    """
+    columns = 1 << BUCKET_BITS
+
+    def loss(at: np.ndarray) -> tuple[float, np.ndarray]:
+        logit = np.bincount(row, weights=value * at[column], minlength=len(label)) + at[-1]
+        error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - label
+        slope = np.append(np.bincount(column, weights=value * error[row], minlength=columns) / len(label) + SHRINK * at[:-1], error.mean())
+        return float(np.mean(np.logaddexp(0, logit) - label * logit) + SHRINK / 2 * at[:-1] @ at[:-1]), slope
+
+    at, moves = np.zeros(columns + 1), []
+    now, slope = loss(at)
+    while True:
+        step, shares = slope.copy(), []
+        for move, change in reversed(moves):
+            shares.append(move @ step / (move @ change))
+            step -= shares[-1] * change
+        step *= moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1]) if moves else 1 / max(1.0, np.linalg.norm(slope))
+        for (move, change), share in zip(moves, reversed(shares)):
+            step += move * (share - change @ step / (move @ change))
+        size = 1.0
+        while (after := loss(at - size * step))[0] > now - 1e-4 * size * (slope @ step) and size > 1e-8:
+            size /= 2
+        if now - after[0] <= SETTLED * now:
+            return at
+        moves = [*moves[-9:], (-size * step, after[1] - slope)]
+        at, (now, slope) = at - size * step, after
 
 
 def toxicity_score(spark: SparkSession, text: Column | str, model: ToxicityModel) -> Column:
@@ -111,9 +139,9 @@ def toxicity_score(spark: SparkSession, text: Column | str, model: ToxicityModel
     @arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, intercept = sent.value
-        wanted = weights != 0
+        buckets = HeldBuckets()
         for batch in batches:
-            totals = np.array([weights[present(text, wanted)].sum() for text in batch.fill_null("").to_pylist()], dtype=np.float64)
+            totals = np.array([weights[buckets.of(text)].sum() for text in batch.fill_null("").to_pylist()], dtype=np.float64)
             yield pa.array(1 / (1 + np.exp(-np.clip(totals + intercept, -30, 30))))
 
     return scored(text)

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from geoharmony.llm import corpus_queries, language_model
+from geoharmony.llm import corpus_queries, language_model, toxicity
+from geoharmony.llm.characters import labelled_sample
 
 
 @pytest.mark.parametrize("query, label", [(corpus_queries.quality_scores, "quality"), (corpus_queries.toxicity_scores, "toxic")])
@@ -18,6 +19,37 @@ def test_held_out_accuracy(spark, small_dir, query, label):
     assert rows > 50 and right / rows > 0.95
 
 
+# Texts made up for the test; "grobble" stands for an insult.
+TOXIC = [(i, f"you {word} grobble go away", 1) for i, word in enumerate(["old", "sad", "mad", "dull"] * 5)]
+CLEAN = [(100 + i, f"the {word} garden is in bloom", 0) for i, word in enumerate(["old", "red", "wide", "calm", "far"] * 20)]
+
+
+def toxic_scores(spark, rows, texts):
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(row[0], row[2]) for row in rows], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, F.lit(True))
+    asked = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    return [row["score"] for row in asked.select("n", toxicity.toxicity_score(spark, F.col("text"), model).alias("score")).orderBy("n").collect()]
+
+
+def test_insults_are_found_and_clean_texts_left_alone(spark):
+    odd = [(0, None, None), (None, "no id", 1), (500, None, 0), (501, "", 0), (100, "the old garden is in bloom", 0)]
+    insult, other, empty, missing = toxic_scores(spark, TOXIC + CLEAN + odd, ["go away, grobble", "a garden in bloom", "", None])
+    assert insult > 0.5 > other and empty == missing < 0.5
+
+
+@pytest.mark.parametrize("rows, score", [([], 0.5), (TOXIC, 1.0), (CLEAN, 0.0)])
+def test_toxicity_without_both_labels(spark, rows, score):
+    assert toxic_scores(spark, rows, ["a grobble", None]) == pytest.approx([score, score])
+
+
+def test_an_id_that_many_rows_share_is_sampled_once(spark):
+    docs = spark.createDataFrame([(1, text) for text in ["b", "a", None, "a"]] + [(2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 1)], "doc_id long, toxic int")
+    rows = labelled_sample(docs, labels, "toxic", F.lit(True), 10).collect()
+    assert sorted((row["label"], row["text"]) for row in rows) == [(0, None), (1, "a")]
+
+
 LINES = ["a b a b a c", "A b a c", "b a b", "c a b a b", "a b a b", None, ""] * 3 + ["d a b", "d a", "a\tb e"]
 
 

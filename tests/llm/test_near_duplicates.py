@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from geoharmony.llm import simhash, vectors
@@ -81,3 +83,21 @@ def test_vectors_link_as_all_pairs_do(spark, monkeypatch):
     want = {i: (int(linked[i].sum()), low, i == low) for i, low in enumerate(smallest_reachable(list(range(len(rows))), linked))}
     found = vectors.near_duplicate_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), 0.9)
     assert {row["vec_id"]: tuple(row)[1:] for row in found.collect()} == want
+
+
+def plain_fingerprint(text, length):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i : i + length]) for i in range(max(1, len(words) - length + 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_plain_counting_wherever_a_text_is_sliced(monkeypatch):
+    random.seed(5)
+    texts = ["", " \t\n", "One", "one two\x0bthree", "É a b c d e", "a b c d", "a b c d" + " " * 50, "x" * 90 + " y z w v"]
+    texts += [" ".join(random.choices(["Alpha", "b", "ŵy", "delta\n", "e" * 30], k=n)) for n in (4, 5, 40, 200)]
+    for slice_bytes in (1, 7, 64, 1 << 20):
+        monkeypatch.setattr(simhash, "SLICE_BYTES", slice_bytes)
+        for text in texts:
+            for length in (1, 4):
+                assert int.from_bytes(simhash.simhash(text.encode(), length)) == plain_fingerprint(text, length)
