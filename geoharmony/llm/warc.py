@@ -9,8 +9,13 @@ standard archive format and ``parse_record`` reads that back.
 
 from __future__ import annotations
 
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 VERSION = "WARC/1.0"
 LINE = "\r\n"
@@ -18,8 +23,12 @@ HIDDEN = r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>"
 BREAKS = r"(?i)<(?:/?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|footer|header|blockquote|pre)\b[^>]*|br\s*/?)>"
 ANY_TAG = r"(?s)</?[a-zA-Z!][^>]*>"
 LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']"""
-# Named character references that pages use for signs of the markup itself and for common marks.
-ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'", "&copy;": "©", "&middot;": "·", "&amp;": "&"}
+
+
+@arrow_udf(StringType())
+def unescaped(text: pa.Array) -> pa.Array:
+    """Texts with every named or numeric character reference replaced by its sign."""
+    return pa.array([None if row is None else unescape(row) for row in text.to_pylist()], pa.string())
 
 
 def plain_text(html: Column) -> Column:
@@ -27,8 +36,7 @@ def plain_text(html: Column) -> Column:
     text = F.regexp_replace(F.coalesce(html, F.lit("")), HIDDEN, " ")
     text = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), BREAKS, "\n")
     text = F.regexp_replace(text, ANY_TAG, "")
-    for name, sign in ENTITIES.items():
-        text = F.replace(text, F.lit(name), F.lit(sign))
+    text = unescaped(F.replace(text, F.lit("&nbsp;"), F.lit(" ")))
     return F.trim(F.regexp_replace(text, r"[  ]*\n[  \n]*", "\n"), F.lit(" \n"))
 
 
@@ -56,7 +64,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     Any of them may be null: the header is then left out, and a null payload
     counts as empty. Responses that share an id each get their records. Returns
     two rows per response: ``refers_to``, ``warc_type``, ``record_id``,
-    ``target_uri``, ``date``, ``content_type``, ``block_digest`` and ``block``.
+    ``target_uri``, ``date``, ``source_digest``, ``source_headers`` (as they came),
+    ``content_type``, ``block_digest`` and ``block``.
     """
     source = F.struct("target_uri", "date", "http_headers", response_digest().alias("payload_digest"))
     page = F.coalesce("payload", F.lit(""))
@@ -74,16 +83,22 @@ def derive_records(responses: DataFrame) -> DataFrame:
             for kind, content_type, block in (("metadata", "application/json", metadata), ("conversion", "text/plain", plain_text(F.col("payload"))))
         )
     )
-    made = responses.select(F.col("record_id").alias("refers_to"), "target_uri", "date", response_digest().alias("source_digest"), F.explode(kinds).alias("made"))
+    made = responses.select(F.col("record_id").alias("refers_to"), "target_uri", "date", response_digest().alias("source_digest"), F.col("http_headers").alias("source_headers"), F.explode(kinds).alias("made"))
     block = F.encode("made.block", "UTF-8")
-    return made.select("refers_to", "made.warc_type", "made.record_id", "target_uri", "date", "source_digest", "made.content_type", digest(block).alias("block_digest"), "made.block")
+    return made.select("refers_to", "made.warc_type", "made.record_id", "target_uri", "date", "source_digest", "source_headers", "made.content_type", digest(block).alias("block_digest"), "made.block")
 
 
 def record_bytes() -> Column:
-    """A derived record in the archive format: version, named headers, an empty line, the block and two line ends."""
+    """A derived record in the archive format: version, named headers, an empty line, the block and two line ends.
+
+    The digest and the headers of the response are named headers too, the
+    latter as a JSON list of lines. Headers without a value are left out.
+    """
     block = F.encode("block", "UTF-8")
     headers = {"WARC-Type": "warc_type", "WARC-Record-ID": "record_id", "WARC-Refers-To": "refers_to", "WARC-Target-URI": "target_uri", "WARC-Date": "date", "WARC-Block-Digest": "block_digest", "Content-Type": "content_type"}
     lines = [F.concat(F.lit(f"{name}: "), F.col(column).cast("string")) for name, column in headers.items()]
+    lines.append(F.concat(F.lit("Source-Payload-Digest: "), "source_digest"))
+    lines.append(F.concat(F.lit("Source-HTTP-Headers: "), F.to_json(F.split("source_headers", r"\r?\n"))))
     length = F.concat(F.lit("Content-Length: "), F.length(block).cast("string"))
     head = F.concat_ws(LINE, F.lit(VERSION), *lines, length, F.lit(LINE))
     return F.concat(F.encode(head, "UTF-8"), block, F.encode(F.lit(2 * LINE), "UTF-8"))
