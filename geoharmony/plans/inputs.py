@@ -82,6 +82,17 @@ def load_eng_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
     return dep.withColumnRenamed("index_of_multiple_deprivation_decile", "imd_decile")
 
 
+def eng_deprivation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postcode of each different row of the postcode deprivation file.
+
+    The other columns are compared by a 64-bit hash of their values and of
+    which are null, so only the postcode and the hash are shuffled.
+    """
+    dep = Tables(spark, data_dir).eng_deprivation
+    rest = [name for name in dep.columns if name != "postcode"]
+    return dep.select("postcode", F.xxhash64(*rest, *(F.col(name).isNull() for name in rest)).alias("row_hash")).distinct()
+
+
 def load_eng_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key stage 4 school rows, local-authority subtotals (null urn) dropped."""
     return Tables(spark, data_dir).eng_pupils.where(F.col("urn").isNotNull()).select(

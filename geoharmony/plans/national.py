@@ -20,7 +20,7 @@ from geoharmony.plans.inputs import (
     STATE_SECONDARY_SQL,
     eng_ks5_lookup,
     eng_register_labelled,
-    load_eng_deprivation,
+    eng_deprivation_keys,
     load_eng_pupils,
     load_scot_contact,
     scot_secondaries,
@@ -51,7 +51,7 @@ def england_schools(spark: SparkSession, data_dir: str, check: bool = True) -> D
         enforce(check_keys({
             "eng_pupils": (pupils, "urn"),
             "eng_ks5": (ks5, "urn"),
-            "eng_deprivation": (load_eng_deprivation(spark, data_dir), "postcode"),
+            "eng_deprivation": (eng_deprivation_keys(spark, data_dir), "postcode"),
         }))
     # Only the deprivation rows of the schools' postcodes are deduplicated and
     # joined; the checks above cover the whole file.

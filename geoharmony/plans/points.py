@@ -364,3 +364,27 @@ SELECT country,
        count(*) AS schools
 FROM u GROUP BY ALL
 """
+
+# DuckDB SQL over the unified table and a view ``matches`` with the rows of ``school_constituency_matches``.
+
+ASSIGN_CONSTITUENCY_SQL = f"""
+WITH u AS ({SCHOOLS_UNIFIED_SQL})
+SELECT m.urn, m.country, m.constituency_code AS polygon_code,
+       coalesce(nullif(u.constituency_code, ''), m.constituency_code) AS constituency_code,
+       coalesce(b.PCON20NM, nullif(u.constituency_name, ''), m.constituency_name) AS constituency_name,
+       CASE WHEN nullif(u.constituency_code, '') IS NULL THEN 'polygon' ELSE 'given' END AS code_source
+FROM matches m JOIN u ON u.urn = m.urn AND u.country = m.country LEFT JOIN boundaries b ON b.PCON20CD = u.constituency_code
+WHERE m.constituency_code IS NOT NULL
+"""
+
+UNLOCATED_SCHOOLS_SQL = f"""
+WITH u AS ({SCHOOLS_UNIFIED_SQL})
+SELECT u.urn, u.country, u.schname, CASE WHEN m.urn IS NULL THEN 'no position' ELSE 'outside constituencies' END AS reason
+FROM u LEFT JOIN matches m ON u.urn = m.urn AND u.country = m.country
+WHERE m.constituency_code IS NULL
+"""
+
+MULTI_CONSTITUENCY_SCHOOLS_SQL = """
+SELECT urn, country, count(*) AS matches, list(constituency_code ORDER BY constituency_code) AS codes
+FROM matches WHERE constituency_code IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""

@@ -561,3 +561,27 @@ SELECT urn, country, postcode,
        coalesce(replace(upper(postcode), ' ', '') IN (SELECT replace(upper(postcode), ' ', '') FROM postcodes), false) AS normalized_match
 FROM u WHERE pc_latitude IS NULL OR pc_longitude IS NULL
 """
+
+# DuckDB SQL over a view ``published`` with the rows of the map table.
+
+CONSTITUENCY_SCHOOL_COUNTS_SQL = """
+SELECT b.PCON20CD AS constituency_code, count(*) FILTER (WHERE p.country = 'England') AS england,
+       count(*) FILTER (WHERE p.country = 'Scotland') AS scotland, count(*) FILTER (WHERE p.country = 'Wales') AS wales,
+       count(p.urn) AS total
+FROM boundaries b LEFT JOIN published p ON p.constituency_code = b.PCON20CD GROUP BY ALL
+"""
+
+CONSTITUENCY_SCHOOL_PROFILE_SQL = """
+SELECT constituency_code, count(*) AS schools, sum(total_pupils) AS total_pupils, avg(fsm_share) AS mean_fsm_share,
+       avg(attain_8_score) AS mean_attain_8_score, avg(progress_to_uni) AS mean_progress_to_uni, avg(imd_decile) AS mean_imd_decile
+FROM published GROUP BY ALL
+"""
+
+SCHOOLS_BY_COUNTRY_DECILE_SQL = """
+SELECT country, imd_decile, count(*) AS schools, sum(total_pupils) AS pupils FROM published GROUP BY ALL
+"""
+
+CHECK_ORPHAN_CONSTITUENCY_CODES_SQL = """
+SELECT urn, constituency_code, constituency_name FROM published
+WHERE constituency_code <> '' AND constituency_code NOT IN (SELECT PCON20CD FROM boundaries)
+"""

@@ -13,9 +13,9 @@ from geoharmony.operators.reshape import pad_and_tag, union_by_name
 from geoharmony.operators.stats import key_profiles
 from geoharmony.plans.feedback import DEFAULT_YEAR, FEEDBACK_DECILES_SQL, feedback_deciles
 from geoharmony.plans.inputs import (
+    eng_deprivation_keys,
     eng_ks5_lookup,
     eng_register,
-    load_eng_deprivation,
     load_eng_pupils,
     load_scot_contact,
     patched_postcodes,
@@ -54,7 +54,7 @@ def input_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_keys({
         "postcodes": (Tables(spark, data_dir).postcodes, "postcode"),
         "eng_schools": (eng_register(spark, data_dir), "urn"),
-        "eng_deprivation": (load_eng_deprivation(spark, data_dir), "postcode"),
+        "eng_deprivation": (eng_deprivation_keys(spark, data_dir), "postcode"),
         "eng_pupils": (load_eng_pupils(spark, data_dir), "urn"),
         "eng_a_level": (ks5, "urn"),
         "eng_next_stage": (ks5, "urn"),
