@@ -69,6 +69,26 @@ class QualityModel:
         return np.clip(np.where(total > 0, share, prior), 0.0, 1.0)
 
 
+def fit(counts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
+    """Learn from the term counts of labelled texts, one binary value a text, reading ``BLOCK_ROWS`` of them at a time."""
+    terms = 1 << TERM_BITS
+
+    def blocks() -> Iterator[np.ndarray]:
+        for at in range(0, len(counts), BLOCK_ROWS):
+            yield np.frombuffer(b"".join(counts.slice(at, BLOCK_ROWS).to_pylist()), dtype=np.float32).reshape(-1, terms)
+
+    texts_with = sum(((block > 0).sum(axis=0) for block in blocks()), np.zeros(terms))
+    weights = (np.log((1 + len(counts)) / (1 + texts_with)) + 1).astype(np.float32)
+    products = np.zeros((terms, terms), dtype=np.float32)
+    for block in blocks():
+        scaled = unit_rows(np.log1p(block) * weights)
+        products += scaled.T @ scaled
+    _, directions = np.linalg.eigh(products)
+    model = QualityModel(weights, np.ascontiguousarray(directions[:, -DIMENSIONS:]), np.zeros((0, DIMENSIONS), np.float32), labels)
+    model.vectors = np.concatenate([model.vectors, *(model.place(block) for block in blocks())])
+    return model
+
+
 def train(docs: DataFrame, labels: DataFrame, training: Column, label_column: str = "quality", most_rows: int = LABELLED_ROWS, id_column: str = "doc_id", text_column: str = "text") -> QualityModel:
     """Learn from at most ``most_rows`` labelled rows that fulfil ``training``, a condition on ``labels``.
 
@@ -81,13 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Column, label_column: st
 
     sample = labelled_sample(docs, labels, label_column, training, most_rows, id_column, text_column)
     rows = sample.select("label", counted("text").alias("counts")).toArrow()
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), dtype=np.float32).reshape(-1, 1 << TERM_BITS)
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    scaled = unit_rows(np.log1p(counts) * weights)
-    _, directions = np.linalg.eigh(scaled.T @ scaled)
-    model = QualityModel(weights, np.ascontiguousarray(directions[:, -DIMENSIONS:]), np.zeros((0, DIMENSIONS), np.float32), rows["label"].to_numpy().astype(np.float32))
-    model.vectors = model.place(counts)
-    return model
+    return fit(rows["counts"], rows["label"].to_numpy().astype(np.float32))
 
 
 def quality_score(spark: SparkSession, text: Column | str, model: QualityModel) -> Column:
