@@ -23,6 +23,7 @@ TERM_BITS = 11
 GRAM = 3
 DIMENSIONS = 64
 NEIGHBOURS = 15
+ITERATIONS = 40
 BLOCK_ROWS = 512
 LABELLED_ROWS = 4096
 REPEATED = "\x00"
@@ -69,6 +70,15 @@ class QualityModel:
         return np.clip(np.where(total > 0, share, prior), 0.0, 1.0)
 
 
+def main_directions(products: np.ndarray) -> np.ndarray:
+    """The ``DIMENSIONS`` main directions of a symmetric matrix, by orthogonal iteration, which needs little memory beside it."""
+    basis = np.random.default_rng(0).standard_normal((len(products), 2 * DIMENSIONS), dtype=np.float32)
+    for _ in range(ITERATIONS):
+        basis, _ = np.linalg.qr(products @ basis)
+    _, within = np.linalg.eigh(basis.T @ products @ basis)
+    return np.ascontiguousarray(basis @ within[:, -DIMENSIONS:])
+
+
 def fit(counts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
     """Learn from the term counts of labelled texts, one binary value a text, reading ``BLOCK_ROWS`` of them at a time."""
     terms = 1 << TERM_BITS
@@ -83,8 +93,7 @@ def fit(counts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
     for block in blocks():
         scaled = unit_rows(np.log1p(block) * weights)
         products += scaled.T @ scaled
-    _, directions = np.linalg.eigh(products)
-    model = QualityModel(weights, np.ascontiguousarray(directions[:, -DIMENSIONS:]), np.zeros((0, DIMENSIONS), np.float32), labels)
+    model = QualityModel(weights, main_directions(products), np.zeros((0, DIMENSIONS), np.float32), labels)
     model.vectors = np.concatenate([model.vectors, *(model.place(block) for block in blocks())])
     return model
 
