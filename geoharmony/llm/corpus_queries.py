@@ -63,8 +63,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learnt from nine tenths of them."""
     docs = read(spark, data_dir, "documents")
     held_out = id_fold("doc_id", 10) == 0
-    model = language_model.train(docs.where(~held_out).select("text"))
-    return language_model.score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    scored = language_model.train_and_score(docs, ~held_out)
+    return scored.select("doc_id", "n_tokens", "n_known", "base_score", "score", held_out.alias("held_out"), "train_tokens")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,39 +3,48 @@
 All words and n-grams of the training texts are counted, however rare. They
 are the states: a state's arcs carry the log-probability of the next word, and
 its failure arc carries a backoff weight and leads to the state without the
-oldest word. The most frequent states, up to a fixed number, are sent to the
-tasks, which traverse them. All others stay in a table that grows with the
-corpus, and what their arcs add to a document is joined in Spark. Where the line
-between the two runs doesn't change any score.
+oldest word.
+
+A table of all states would be larger than the texts, so none is kept. Texts are
+packed a few megabytes at a time. Each pack asks for the n-grams that it holds:
+Spark deals the questions out by context, the tasks add up the counts of all
+packs, and answer each. From its answers a pack builds the part of the automaton
+that its own texts reach, and runs it over them. Questions are dealt out in
+several passes, so that only a part of them is on disk at a time.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from geoharmony.llm.texts import KeyTable, mix, utf8_rows, word_keys
 from geoharmony.session import materialize
 
 END_WORD = b"\xff"  # not part of any UTF-8 text
 END_KEY = next(word_keys(END_WORD))[0]
+NO_CONTEXT = np.uint64(1)  # stands before every word when words are counted alone
 GROUP_BYTES = 4 << 20
 ADDED = 0.1
 DISCOUNT = 0.5
 LEAST_COUNT = 1
-SENT_WORDS = 1 << 20
-SENT_NGRAMS = 1 << 18
-FILTER_BITS = 27
-NEVER = 1 << 62
+SENT_WORDS = 1 << 12
+SENT_NGRAMS = 1 << 12
+PART_TOKENS = 1 << 18
+PASSES = 4
+TOTALS, FREQUENT = -1, -2  # in place of a pack: totals of a context, and an n-gram that is frequent itself
 
-SCORES = "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<bigint>>"
+ANSWERS = "pack long, level int, part long, found binary, key long, followers long, dropped long"
+QUESTIONS = "part long, pack long, grams binary, contexts binary, n binary"
 
 
 def token_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -56,109 +65,219 @@ def joined_keys(context: np.ndarray, suffix: np.ndarray, length: int) -> np.ndar
     return mix(mix(context + np.uint64(length)) ^ suffix)
 
 
-def ngram_keys(words: np.ndarray, order: int) -> list[np.ndarray]:
-    """Keys of the 1- to ``order``-grams that end at each word; 0 where one would cross the end of a document."""
-    grams = [words]
-    for length in range(2, order + 1):
-        context, suffix = grams[-1][:-1], grams[-1][1:]
-        longer = np.zeros_like(words)
-        longer[1:] = np.where((context != 0) & (suffix != 0) & (words[:-1] != END_KEY), joined_keys(context, suffix, length), 0)
-        grams.append(longer)
-    return grams
+def ngram_keys(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Key of the n-gram of ``length`` words that ends at each of some places."""
+    return words[at] if length == 1 else joined_keys(ngram_keys(words, at - 1, length - 1), ngram_keys(words, at, length - 1), length)
 
 
-def count_keys(texts: DataFrame, keys_of, names: list[str]) -> DataFrame:
-    """Sum up how often each tuple of keys occurs.
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where each distinct key begins in it.
 
-    ``keys_of`` turns word keys into one key per occurrence, and into one
-    array per name.
+    Numbers sort several times faster than places by their number, so each
+    place is put into the low bits of its key. The full order is only needed if
+    keys differ in these bits alone.
     """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    heads = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    order = (heads & low).astype(np.int64)
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    if np.any(new[1:] & ((heads[1:] ^ heads[:-1]) <= low)):
+        order = np.argsort(keys)
+        new[1:] = keys[order[1:]] != keys[order[:-1]]
+    return order, np.flatnonzero(new)
+
+
+def numbered(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each key given to ``distinct``, which of the distinct ones it is."""
+    number = np.empty(len(order), dtype=np.int32)
+    number[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(order)))
+    return number
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, words in token_groups(batch.column(0)):
-                keys, columns = keys_of(words)
-                _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in columns] + [pa.array(n)], names=[*names, "n"])
 
-    schema = ", ".join(f"{name} long" for name in [*names, "n"])
-    return texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+def compressed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed: first their lowest bytes, then the next ones, which are mostly zero."""
+    short = values.astype(np.min_scalar_type(values.max(initial=0))).ravel()
+    planes = short.view(np.uint8).reshape(-1, short.itemsize).T
+    return bytes([short.itemsize]) + len(short).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit set of fixed size with one bit for each ``key``; see ``may_hold``."""
-    slot = F.expr(f"shiftrightunsigned(key, {64 - FILTER_BITS + 6})").alias("slot")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")
-    rows = keys.groupBy(slot).agg(F.bit_or(bit).alias("bits")).toArrow()
-    held = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    held[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
-    return held.view(np.uint64)
+def restored(data: bytes) -> np.ndarray:
+    """The numbers that ``compressed`` was given."""
+    itemsize, size = data[0], int.from_bytes(data[1:9], "little")
+    planes = np.frombuffer(pa.decompress(pa.py_buffer(data)[9:], itemsize * size, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(itemsize, -1).T).view(f"<u{itemsize}").ravel()
 
 
-def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """False only for keys that weren't given to ``key_filter``."""
-    place = keys >> np.uint64(64 - FILTER_BITS)
-    return (held[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary row for each stretch of ``values`` between two ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def most_frequent(counts: DataFrame, limit: int, least: int = 1) -> tuple[dict[str, np.ndarray], int]:
-    """The rows with the highest ``n``, at most ``limit`` of them, and the smallest ``n`` that is included.
+def pack_texts(docs: DataFrame, id_column: str | None, text_column: str, learnt: Column) -> DataFrame:
+    """Write texts as word keys, and the place of each token among them, many documents to a row.
 
-    The bound on ``n`` comes from a histogram over all rows with 32 steps to
-    each doubling; rows with equal ``n`` are taken or left together. Without
-    any row, the smallest ``n`` is one that nothing reaches.
+    ``learnt`` tells from which documents the model learns. Without an id
+    column the texts are only learnt from, never scored.
     """
-    step = F.floor(F.log2("n") * 32).cast("int")
-    sizes = {row["step"]: row["count"] for row in counts.where(F.col("n") >= least).groupBy(step.alias("step")).count().collect()}
-    taken, bound = 0, None
-    for value in sorted(sizes, reverse=True):
-        taken += sizes[value]
-        if taken > limit:
-            break
-        bound = value
-    table = counts.where(F.lit(False) if bound is None else (step >= bound) & (F.col("n") >= least)).toArrow()
-    columns = {name: table[name].to_numpy() for name in table.column_names}
-    return columns, int(columns["n"].min()) if len(table) else NEVER
+    number, ids = (F.lit(-1).cast("long"), F.lit(None).cast("long")) if id_column is None else (F.monotonically_increasing_id(), F.col(id_column))
+    rows = docs.select(number.alias("pack"), ids.alias("ids"), F.coalesce(learnt, F.lit(False)).alias("learnt"), F.col(text_column).alias("text"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for size, tokens in token_groups(batch.column(3)):
+                order, starts = distinct(tokens)
+                by_count = np.argsort(-np.diff(starts, append=len(tokens)))  # small numbers for frequent words, which compress well
+                rank = np.empty(len(starts), dtype=np.int32)
+                rank[by_count] = np.arange(len(starts))
+                part = batch.slice(at, size)
+                flags = part.column(2).to_numpy(zero_copy_only=False).astype(np.uint8)
+                lengths = np.diff(np.flatnonzero(tokens == END_KEY), prepend=-1)
+                columns = [
+                    part.column(0)[:1],
+                    pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), part.column(1)),
+                    pa.array([flags.tobytes()]),
+                    pa.array([tokens[order[starts[by_count]]].tobytes()]),
+                    pa.array([compressed(rank[numbered(order, starts)])]),
+                    pa.array([len(tokens)]),
+                    pa.array([int(lengths[flags != 0].sum())]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+                at += size
+
+    kinds = {"pack": LongType(), "ids": ArrayType(rows.schema["ids"].dataType), "learnt": BinaryType(), "words": BinaryType(), "codes": BinaryType(), "n_tokens": LongType(), "n_learnt": LongType()}
+    names = list(kinds)
+    return materialize(rows.mapInArrow(pack, StructType([StructField(name, kind) for name, kind in kinds.items()])))
+
+
+def unpacked(words: bytes, codes: bytes) -> np.ndarray:
+    """Word keys of a pack's tokens."""
+    return np.frombuffer(words, dtype=np.uint64)[restored(codes)]
 
 
 @dataclass
-class LanguageModel:
-    """All states of a corpus, and the most frequent of them as arrays."""
+class Level:
+    """How questions about the words after contexts of ``length`` words are dealt out.
+
+    All words that follow a context go to one part, which so knows how many
+    there are. Those of the most frequent contexts are spread over the parts of
+    a pass; their totals are summed up and sent to the tasks.
+    """
+
+    length: int
+    passes: int
+    parts: int  # of each pass
+    frequent: np.ndarray
+
+    def __post_init__(self):
+        self.table = KeyTable(self.frequent)
+        self.slots = np.zeros(1 << 16, dtype=bool)
+        self.slots[self.frequent >> np.uint64(48)] = True
+
+    def is_frequent(self, contexts: np.ndarray) -> np.ndarray:
+        """Which contexts are spread over all parts."""
+        found = self.slots[contexts >> np.uint64(48)]
+        maybe = np.flatnonzero(found)
+        found[maybe] = self.table.find(contexts[maybe]) >= 0
+        return found
+
+    def questions(self, tokens: np.ndarray, only: int | None = None) -> tuple[np.ndarray, ...]:
+        """Place, context, n-gram, part and whether the context is spread, for all tokens or those that belong to one pass."""
+        inside, lot = np.ones(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=np.uint8)
+        ends, bits = tokens == END_KEY, tokens.astype(np.uint8)
+        for back in range(1, self.length + 1):
+            inside[:back] = False
+            inside[back:] &= ~ends[:-back]
+            lot[back:] += bits[:-back]
+        lot = (lot.astype(np.uint16) * np.uint16(self.passes)) >> np.uint16(8)
+        at = np.flatnonzero(inside if only is None else inside & (lot == only))
+        if self.length:
+            context, suffix = ngram_keys(tokens, at - 1, self.length), ngram_keys(tokens, at, self.length)
+            gram, spread = joined_keys(context, suffix, self.length + 1), self.is_frequent(context)
+        else:
+            context, gram, spread = np.full(len(tokens), NO_CONTEXT), tokens, np.ones(len(tokens), dtype=bool)
+        route = np.where(spread, gram, context)
+        part = (route >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)
+        return at, context, gram, part.astype(np.int64) + lot[at].astype(np.int64) * self.parts, spread
 
-    states: list[DataFrame]  # per order from 1: key, n, log_p, log_backoff, weight
-    tokens: int
-    types: int
-    arcs: list[dict[str, np.ndarray]]  # per order from 1, the states sent to the tasks: key, log_p, log_backoff
-    least_sent: list[int]  # per order from 1, the smallest n that is sent
 
-    @property
-    def log_unknown(self) -> float:
-        """Log-probability of a word that the corpus doesn't hold."""
-        return float(np.log10(ADDED) - np.log10(self.tokens + ADDED * (self.types + 1)))
+def by_part(part: np.ndarray) -> np.ndarray:
+    """The order that sorts by part and leaves the rest as it is."""
+    small = part - part.min(initial=0)
+    return np.argsort(small.astype(np.min_scalar_type(small.max(initial=0))), kind="stable")  # short numbers sort faster
 
 
-def longer_ngrams(texts: DataFrame, shorter: DataFrame, length: int, least_count: int) -> DataFrame:
-    """All n-grams of ``length`` words that occur ``least_count`` times or more: ``key``, ``context``, ``suffix``, ``n``.
+def ask(packs: DataFrame, level: Level, only: int) -> DataFrame:
+    """The distinct n-grams of each pack that belong to one pass, with their counts in the texts that are learnt from."""
 
-    An n-gram can't be more frequent than the two shorter ones in it, so with a
-    higher ``least_count`` most others are left out before they are shuffled.
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pack, learnt, words, codes in zip(*(column.to_pylist() for column in batch.columns)):
+                tokens = unpacked(words, codes)
+                at, context, gram, part, _ = level.questions(tokens, only)
+                if not len(at):
+                    continue
+                order, starts = distinct(gram)
+                counted = np.repeat(np.frombuffer(learnt, dtype=np.uint8), np.diff(np.flatnonzero(tokens == END_KEY), prepend=-1))
+                n = np.add.reduceat(counted[at[order]], starts, dtype=np.int32)
+                one = order[starts]
+                dealt = by_part(part[one])
+                one, n = one[dealt], n[dealt]
+                bounds = np.flatnonzero(np.diff(part[one], prepend=-1, append=-1))
+                columns = [pa.array(part[one][bounds[:-1]]), pa.array(np.full(len(bounds) - 1, pack)), *(binary_rows(x, bounds) for x in (gram[one], context[one], n))]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "pack", "grams", "contexts", "n"])
+
+    return packs.select("pack", "learnt", "words", "codes").mapInArrow(questions, QUESTIONS)
+
+
+def answer(questions: DataFrame, level: Level, least_count: int, frequent_from: float) -> DataFrame:
+    """Count each n-gram over all packs, and tell every pack about those that it asked for, in its order.
+
+    An answer holds three numbers for each n-gram: its count; how many
+    different n-grams have its context and occur ``least_count`` times or more;
+    and the sum of the counts of those that don't. N-grams with a count from
+    ``frequent_from`` on are listed too.
     """
-    held = texts.sparkSession.sparkContext.broadcast(key_filter(shorter.where(F.col("n") >= least_count)))
 
-    def pairs(words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        *_, parts, grams = ngram_keys(words, length)
-        frequent = may_hold(held.value, parts)
-        at = np.flatnonzero(grams)
-        at = at[frequent[at] & frequent[at - 1]]
-        return grams[at], [parts[at - 1], parts[at]]
+    def count(table: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+        gram, context, n = joined("grams", np.uint64), joined("contexts", np.uint64), joined("n", np.int32)
+        order, starts = distinct(gram)
+        total = np.add.reduceat(n[order], starts, dtype=np.int64)
+        context = context[order[starts]]
+        by_context, firsts = distinct(context)
+        contexts, of = context[by_context[firsts]], numbered(by_context, firsts)
+        kept = total >= least_count
+        followers, dropped = (np.bincount(of, weights=x, minlength=len(contexts)).astype(np.int64) for x in (kept, total * ~kept))
+        found = np.stack([total, followers[of], dropped[of]])[:, numbered(order, starts)]
+        ends = np.cumsum(pc.binary_length(table["grams"]).to_numpy() // 8)
+        asked = [(pack, compressed(found[:, end - size : end])) for pack, end, size in zip(table["pack"].to_pylist(), ends, np.diff(ends, prepend=0)) if pack >= 0]
+        spread = np.flatnonzero(level.is_frequent(contexts))
+        frequent = gram[order[starts]][total >= frequent_from]
+        none = lambda size: pa.nulls(size, pa.int64())
+        size = len(asked) + len(spread) + len(frequent)
+        return pa.table({
+            "pack": pa.array([pack for pack, _ in asked] + [TOTALS] * len(spread) + [FREQUENT] * len(frequent), pa.int64()),
+            "level": pa.array(np.full(size, level.length, dtype=np.int32)),
+            "part": pa.array(np.full(size, table["part"][0].as_py())),
+            "found": pa.array([data for _, data in asked] + [None] * (size - len(asked)), pa.binary()),
+            "key": pa.concat_arrays([none(len(asked)), pa.array(np.concatenate([contexts[spread], frequent]).view(np.int64))]),
+            "followers": pa.concat_arrays([none(len(asked)), pa.array(followers[spread]), none(len(frequent))]),
+            "dropped": pa.concat_arrays([none(len(asked)), pa.array(dropped[spread]), none(len(frequent))]),
+        })
+
+    return questions.groupBy("part").applyInArrow(count, ANSWERS)
+
 
-    @arrow_udf("long")
-    def key(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        unsigned = lambda column: column.to_numpy(zero_copy_only=False).view(np.uint64)
-        return pa.array(joined_keys(unsigned(context), unsigned(suffix), length).view(np.int64))
+@dataclass
+class LanguageModel:
+    """Packed training texts, and how n-grams are learnt from them."""
 
-    counted = count_keys(texts, pairs, ["context", "suffix"]).where(F.col("n") >= least_count)
-    return materialize(counted.select(key("context", "suffix").alias("key"), "context", "suffix", "n"))
+    packs: DataFrame
+    order: int
+    least_count: int
 
 
 def train(texts: DataFrame, order: int = 3, least_count: int = LEAST_COUNT) -> LanguageModel:
@@ -170,108 +289,9 @@ def train(texts: DataFrame, order: int = 3, least_count: int = LEAST_COUNT) -> L
     times or more, by default all; they subtract ``DISCOUNT`` and leave the rest to the next
     shorter one, so the probabilities after any context sum to one.
 
-    A state's ``weight`` is what it adds to the score of a text wherever it
-    occurs: its arc compared with the failure arc beside it, and its own
-    failure arc.
-    """
-    words = materialize(count_keys(texts, lambda words: (words, [words]), ["key"]))
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    log_total = float(np.log10(tokens + ADDED * (types + 1)))
-    level = words.withColumn("log_p", F.log10(F.col("n") + ADDED) - log_total).withColumn("gain", F.lit(0.0))
-    states, arcs, least_sent = [], [], []
-    for length in range(1, order + 1):
-        if length < order:
-            grams = longer_ngrams(texts, level, length + 1, least_count)
-            followed = grams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-            left = 1 - F.col("taken") / F.col("n")
-            level = level.join(followed, "key", "left").withColumn("log_backoff", F.coalesce(F.log10(left), F.lit(0.0)))
-        else:
-            level = level.withColumn("log_backoff", F.lit(0.0))
-        level = materialize(level.select("key", "n", "log_p", "log_backoff", (F.col("gain") + F.col("log_backoff")).alias("weight")))
-        sent, least = most_frequent(level.drop("weight"), SENT_WORDS if length == 1 else SENT_NGRAMS, least_sent[-1] if least_sent else 1)
-        states, arcs, least_sent = [*states, level], [*arcs, sent | {"key": sent["key"].view(np.uint64)}], [*least_sent, least]
-        if length < order:
-            frequent = level.where(F.col("n") >= least_count)
-            before = frequent.select(F.col("key").alias("context"), F.col("n").alias("context_n"), F.col("log_backoff").alias("failure"))
-            shorter = frequent.select(F.col("key").alias("suffix"), F.col("log_p").alias("shorter"))
-            failed = F.col("failure") + F.col("shorter")
-            log_p = F.log10((F.col("n") - DISCOUNT) / F.col("context_n") + F.pow(F.lit(10.0), failed))
-            level = grams.join(before, "context").join(shorter, "suffix").select("key", "n", log_p.alias("log_p"), (log_p - failed).alias("gain"))
-    return LanguageModel(states, tokens, types, arcs, least_sent)
-
-
-def traverse(words: np.ndarray, tables: list[KeyTable], arcs: list[dict[str, np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Run the automaton over a token sequence, left to right.
-
-    The state before a word is the longest known n-gram that ends there, so it
-    follows from the words before it and all positions are read at once.
-    Returns the log-probability collected for each word, and for each order
-    from 1 the positions where no arc was found; the n-grams that end there may
-    be states that weren't sent. A word without any arc collects nothing for
-    itself.
-    """
-    grams = ngram_keys(words, len(arcs))
-    log_p, open_, missed = np.zeros(len(words)), np.arange(len(words)), []
-    for length in range(len(arcs), 0, -1):
-        arc = tables[length - 1].find(grams[length - 1][open_])
-        taken = arc >= 0
-        log_p[open_[taken]] += arcs[length - 1]["log_p"][arc[taken]]
-        open_ = open_[~taken]
-        inside = open_[grams[length - 1][open_] != 0]
-        missed.append(inside)
-        if length > 1:
-            state = tables[length - 2].find(grams[length - 2][inside - 1])
-            log_p[inside[state >= 0]] += arcs[length - 2]["log_backoff"][state[state >= 0]]
-    return log_p, missed[::-1]
-
-
-def sent_scores(text: Column, model: LanguageModel) -> Column:
-    """Score texts as far as the states sent to the tasks reach.
-
-    ``rare`` lists the keys of all words that weren't sent, which count as
-    unknown here, and of the n-grams that may be states that weren't sent.
+    The texts are packed here; n-grams are counted when texts are scored.
     """
-    unsent = [state.where(F.col("n") < least).select("key") for state, least in zip(model.states[1:], model.least_sent[1:])]
-    held = key_filter(reduce(DataFrame.union, unsent, model.states[0].select("key").limit(0)))
-    sent = model.states[0].sparkSession.sparkContext.broadcast((model.arcs, held))
-    log_unknown = model.log_unknown
-
-    @arrow_udf(SCORES)
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        arcs, held = sent.value
-        tables = [KeyTable(arc["key"]) for arc in arcs]
-        log_word = np.append(arcs[0]["log_p"], log_unknown)  # row -1 is for words that weren't sent
-        for batch in batches:
-            sums, rare, rare_rows = [], [], []
-            for rows, tokens in token_groups(batch):
-                ends = tokens == END_KEY
-                row = np.cumsum(ends) - ends
-                found = tables[0].find(tokens)
-                log_p, missed = traverse(tokens, tables, arcs)
-                log_p[missed[0]] += log_unknown
-                sums.append([np.bincount(row, weights=x, minlength=rows) for x in (np.ones(len(row)), found >= 0, log_word[found], log_p)])
-                grams = ngram_keys(tokens, len(arcs))
-                open_ = [missed[0], *(at[may_hold(held, keys[at])] for at, keys in zip(missed[1:], grams[1:]))]
-                keys, of = np.concatenate([keys[at] for keys, at in zip(grams, open_)]), row[np.concatenate(open_)]
-                rare.append(keys[np.argsort(of, kind="stable")])
-                rare_rows.append(np.bincount(of, minlength=rows))
-            n_tokens, n_known, base, total = np.concatenate(sums, axis=1) if sums else np.zeros((4, 0))
-            offsets = np.concatenate([[0], *rare_rows]).cumsum().astype(np.int32)
-            keys = np.concatenate([np.zeros(0, dtype=np.uint64), *rare]).view(np.int64)
-            columns = [pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(total), pa.ListArray.from_arrays(offsets, pa.array(keys))]
-            yield pa.StructArray.from_arrays(columns, names=["n_tokens", "n_known", "base", "score", "rare"])
-
-    return score(text)
-
-
-def unsent_states(model: LanguageModel) -> DataFrame:
-    """What each state that wasn't sent adds wherever it occurs: ``key``, ``known`` (1 for words), ``base`` and ``score``."""
-    own = F.col("log_p") - model.log_unknown
-    words = model.states[0].where(F.col("n") < model.least_sent[0]).select("key", F.lit(1).alias("known"), own.alias("base"), (own + F.col("weight")).alias("score"))
-    longer = (
-        state.where(F.col("n") < least).select("key", F.lit(0), F.lit(0.0), "weight") for state, least in zip(model.states[1:], model.least_sent[1:])
-    )
-    return reduce(DataFrame.union, longer, words)
+    return LanguageModel(pack_texts(texts, None, texts.columns[0], F.lit(True)), order, least_count)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -279,16 +299,125 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc
 
     One row per input row: the id column, ``n_tokens`` (the end counts),
     ``n_known`` (tokens seen in training), ``base_score`` (words taken as
-    independent) and ``score``. Null and empty texts hold only their end.
+    independent), ``score`` and ``train_tokens`` (the size of the training
+    texts). Null and empty texts hold only their end.
+    """
+    packs = pack_texts(docs, id_column, text_column, F.lit(False))
+    return score_packs(packs, packs.drop("ids").union(model.packs.drop("ids")), model.order, model.least_count, id_column)
+
+
+def train_and_score(docs: DataFrame, learnt: Column, order: int = 3, least_count: int = LEAST_COUNT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``score_documents`` for all rows, with a model trained on those where ``learnt`` holds; each text is read once."""
+    packs = pack_texts(docs, id_column, text_column, learnt)
+    return score_packs(packs, packs, order, least_count, id_column)
+
+
+def drop_unused_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are no longer referred to.
+
+    Spark does so when the driver's JVM collects its garbage, which a driver
+    with little to do puts off; used between passes that each shuffle much.
+    Python lets go of its own references first, which reach the JVM with the
+    next call.
+    """
+    gc.collect()
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+
+
+def score_packs(packs: DataFrame, corpus: DataFrame, order: int, least_count: int, id_column: str) -> DataFrame:
+    """Score the documents of ``packs`` by the n-grams of ``corpus``, which holds these packs too."""
+    size, tokens = corpus.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learnt"), F.lit(0))).first()
+    levels, totals, answers, frequent = [], [], [], np.array([NO_CONTEXT])
+    for length in range(order):
+        passes = PASSES if length and size > PART_TOKENS else 1
+        level = Level(length, passes, -(-size // (PART_TOKENS * passes)) or 1, frequent)
+        sent = SENT_NGRAMS if length else SENT_WORDS
+        frequent_from = max(1, tokens / sent) if sent and length + 1 < order else np.inf
+        found = []
+        for only in range(passes):
+            found.append(materialize(answer(ask(corpus, level, only), level, least_count if length else 1, frequent_from)))
+            drop_unused_shuffles(packs.sparkSession)
+        table = reduce(DataFrame.union, found)
+        sums = table.where(F.col("pack") < 0).groupBy("pack", "key").agg(F.sum("followers").alias("followers"), F.sum("dropped").alias("dropped")).toArrow()
+        of = lambda kind: {name: column.to_numpy() for name, column in zip(sums.column_names, sums.filter(pc.equal(sums["pack"], kind)).columns)}
+        frequent = of(FREQUENT)["key"].astype(np.int64).view(np.uint64)
+        drop_unused_shuffles(packs.sparkSession)
+        levels, totals, answers = [*levels, level], [*totals, of(TOTALS)], [*answers, table.where(F.col("pack") >= 0).select("pack", "level", "part", "found")]
+    types = int(totals[0]["followers"].sum())
+    total = tokens + ADDED * (types + 1)
+    names = [id_column, "n_tokens", "n_known", "base_score", "score", "train_tokens"]
+
+    def score(table: pa.Table) -> pa.Table:
+        pack = table.filter(pc.is_valid(table["codes"]))
+        words = unpacked(pack["words"][0].as_py(), pack["codes"][0].as_py())
+        row = np.cumsum(words == END_KEY) - (words == END_KEY)
+        found = table.filter(pc.is_valid(table["found"])).select(["level", "part", "found"]).sort_by([("level", "ascending"), ("part", "ascending")])
+        states = []
+        for level, sums in zip(levels, totals):
+            answers = found.filter(pc.equal(found["level"], level.length))["found"].to_pylist()
+            states.append(known_states(words, level, sums, answers, states, total, least_count))
+        sums = [np.bincount(row, weights=x) for x in (np.ones(len(row)), states[0].n[states[0].at] > 0, np.log10(states[0].p)[states[0].at], traverse(states))]
+        ids = pack["ids"].combine_chunks().flatten()
+        whole = [pa.array(x.astype(np.int64)) for x in sums[:2]]
+        return pa.table([ids, *whole, *map(pa.array, sums[2:]), pa.array(np.full(len(ids), tokens, dtype=np.int64))], names=names)
+
+    kinds = [packs.schema["ids"].dataType.elementType, LongType(), LongType(), DoubleType(), DoubleType(), LongType()]
+    rows = reduce(DataFrame.union, answers).unionByName(packs.select("pack", "ids", "words", "codes"), allowMissingColumns=True)
+    return rows.groupBy("pack").applyInArrow(score, StructType([StructField(name, kind) for name, kind in zip(names, kinds)]))
+
+
+@dataclass
+class States:
+    """The states of one order that some texts reach."""
+
+    at: np.ndarray  # for each token, the state of the n-gram that ends there; -1 without one
+    inside: np.ndarray  # whether an n-gram of this order can end at the token
+    n: np.ndarray
+    p: np.ndarray  # of the last word after the words before it
+    left: np.ndarray  # backoff weight of the failure arc
+
+
+def known_states(words: np.ndarray, level: Level, totals: dict[str, np.ndarray], answers: list[bytes], shorter: list[States], total: float, least_count: int) -> States:
+    """Build the states of one order from the answers about them, and complete the failure arcs of the order before."""
+    at, context, gram, part, spread = level.questions(words)
+    order, starts = distinct(gram)
+    state, one = numbered(order, starts), order[starts]
+    found = np.empty((3, len(starts)), dtype=np.int64)
+    if answers:
+        found[:, by_part(part[one])] = np.concatenate([restored(data).reshape(3, -1) for data in answers], axis=1)
+    n, followers, dropped = found
+    inside, places = np.zeros(len(words), dtype=bool), np.full(len(words), -1, dtype=np.int32)
+    inside[at] = True
+    if not shorter:
+        places[at] = state
+        return States(places, inside, n, (n + ADDED) / total, np.ones(len(n)))
+    spread = np.flatnonzero(spread[one])
+    row = KeyTable(totals["key"].astype(np.int64).view(np.uint64)).find(context[one[spread]])
+    followers[spread], dropped[spread] = totals["followers"][row], totals["dropped"][row]
+    before, last = shorter[-1].at[at[one] - 1], shorter[-1].at[at[one]]
+    context_n = np.where(before >= 0, np.maximum(shorter[-1].n[before], 1), 1)
+    left = np.where(followers > 0, (dropped + DISCOUNT * followers) / context_n, 1.0)
+    shorter[-1].left[before[before >= 0]] = left[before >= 0]
+    known = n >= least_count
+    places[at] = np.where(known, np.arange(len(n)), -1)[state]
+    return States(places, inside, n, np.where(known, n - DISCOUNT, 0) / context_n + left * shorter[-1].p[last], np.ones(len(n)))
+
+
+def traverse(states: list[States]) -> np.ndarray:
+    """Run the automaton over a token sequence, left to right.
+
+    The state before a word is the longest known n-gram that ends there, so it
+    follows from the words before it and all positions are read at once.
+    Returns the log-probability of each word, from the arcs on its way.
     """
-    scored = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_column), sent_scores(F.col(text_column), model).alias("_s")))
-    rare = scored.select("_row", F.explode("_s.rare").alias("key")).join(unsent_states(model), "key")
-    added = rare.groupBy("_row").agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
-    with_added = lambda name, extra: (F.col(f"_s.{name}") + F.coalesce(extra, F.lit(0)))
-    return scored.join(added, "_row", "left").select(
-        id_column,
-        "_s.n_tokens",
-        with_added("n_known", "_known").alias("n_known"),
-        with_added("base", "_base").alias("base_score"),
-        with_added("score", "_score").alias("score"),
-    )
+    p, open_ = np.ones(len(states[0].at)), np.arange(len(states[0].at))
+    for length in range(len(states) - 1, -1, -1):
+        arc = states[length].at[open_]
+        p[open_[arc >= 0]] *= states[length].p[arc[arc >= 0]]
+        open_ = open_[arc < 0]
+        if length:
+            inside = open_[states[length].inside[open_]]
+            state = states[length - 1].at[inside - 1]
+            p[inside[state >= 0]] *= states[length - 1].left[state[state >= 0]]
+    return np.log10(p)

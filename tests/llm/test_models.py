@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,17 @@ def test_ngrams_that_occur_once_or_twice_count(spark):
     for row in language_model.score_documents(docs, language_model.train(docs.select("text"))).collect():
         words = [*lines[row["doc_id"]].split(), "</s>"]
         assert row["score"] == pytest.approx(sum(math.log10(probability(word, tuple(words[max(0, i - 2) : i]))) for i, word in enumerate(words)))
+
+
+def test_disk_use_follows_the_texts_and_not_the_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 1 << 12)  # several passes, of several parts each
+    lines = [" ".join(f"w{(i * j * j + 7 * j) % 997}" for j in range(200)) for i in range(1, 301)]
+    probability = plain_model(lines[:3], 3, 1)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    written = lambda: sum(path.stat().st_size for path in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
+    before = written()
+    scored = language_model.train_and_score(docs, F.col("doc_id") < 3).where("doc_id < 3").collect()
+    assert written() - before < 16 * 201 * len(lines)
+    for row in scored:
+        words = [*lines[row["doc_id"]].split(), "</s>"]
+        assert row["score"] == pytest.approx(sum(math.log10(probability(word, tuple(words[max(0, i - 2) : i]))) for i, word in enumerate(words)))
