@@ -1,10 +1,8 @@
 """How the tokens of two tokenizers correspond over the same texts.
 
 Both tokenizations of a text cover the same bytes, so places where tokens of
-both end cut the text into groups. Most groups hold one token of each, and then
-both end arrays run side by side at a constant index shift: probes of doubling
-length jump over such stretches. Only the groups in between are walked token by
-token, after which the shift is set anew.
+both end cut the text into groups. Between two neighbouring ends of either kind
+lies one token of each, and these are all pairs of overlapping tokens.
 
 Links between overlapping tokens are counted for each pair of ids over the
 whole corpus, to tell which token usually stands for which.
@@ -26,13 +24,13 @@ from pyspark.sql.functions import arrow_udf
 from geoharmony.llm.packing import SPLIT_PATTERN
 from geoharmony.sources.tables import stored_table
 
-# A space after a sign that surely isn't white space: no token of either kind reaches across its left side.
-WORD_START = re.compile(" (?<=[!-~¡-ɏ] )")
-SPACE_INSIDE = re.compile(rb"[^ ] ")
+# A space after another sign than white space. Texts are cut there if no token reaches across its left side.
+WORD_START = re.compile(r" (?<=\S )")
 REMEMBERED_WORDS = 1 << 17
 LONGEST_REMEMBERED = 64
 BLOCK_WORDS = 1 << 16
-SENT_PAIRS = 1 << 20
+PASSED_ROWS = 64
+SENT_PAIRS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -66,51 +64,21 @@ def piece_tokenizer(model: bytes) -> Tokenizer:
 def align_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut two tokenizations of the same bytes, given as the end offsets of their tokens, into groups.
 
-    Returns for each side which tokens start a group, and all links between
+    Returns for each side which tokens end a group, and all links between
     overlapping tokens as two index arrays.
     """
-    a_bytes, b_bytes, width = a_ends.tobytes(), b_ends.tobytes(), a_ends.itemsize
-    a, b, n = a_ends.tolist(), b_ends.tolist(), len(a_ends)
-    same = lambda i, j, step: a_bytes[width * i : width * (i + step)] == b_bytes[width * j : width * (j + step)]
-    a_inner, b_inner, a_linked, b_linked = [], [], [], []
-    i = shift = 0
-    while i < n:
-        step = 1
-        while i + step <= n and same(i, i + shift, step):
-            i, step = i + step, 2 * step
-        while step > 1:
-            step //= 2
-            if i + step <= n and same(i, i + shift, step):
-                i += step
-        if i == n:
-            break
-        j = i + shift
-        while True:
-            a_linked.append(i)
-            b_linked.append(j)
-            if a[i] < b[j]:
-                i += 1
-                a_inner.append(i)
-            elif a[i] > b[j]:
-                j += 1
-                b_inner.append(j)
-            else:
-                break
-        i, shift = i + 1, j - i
-    starts = np.ones(n, dtype=bool), np.ones(len(b_ends), dtype=bool)
-    single = np.ones(n, dtype=bool), np.ones(len(b_ends), dtype=bool)
-    for side, inner, linked in ((0, a_inner, a_linked), (1, b_inner, b_linked)):
-        starts[side][inner] = False
-        single[side][linked] = False
-    links = (np.concatenate([np.flatnonzero(single[side]), np.array(linked, dtype=np.int64)]) for side, linked in ((0, a_linked), (1, b_linked)))
-    return *starts, *links
-
-
-def group_order(a_starts: np.ndarray, b_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    a_marked, b_marked = np.zeros(a_ends[-1] + 1, dtype=bool), np.zeros(a_ends[-1] + 1, dtype=bool)
+    a_marked[a_ends], b_marked[b_ends] = True, True
+    ends = np.flatnonzero(a_marked | b_marked)
+    links = (marked[ends].cumsum() - marked[ends] for marked in (a_marked, b_marked))
+    return b_marked[a_ends], a_marked[b_ends], *links
+
+
+def group_order(a_last: np.ndarray, b_last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of both sides' tokens when the groups are written one after the other, first side first."""
-    a_first, b_first = np.flatnonzero(a_starts), np.flatnonzero(b_starts)
-    a_groups, b_groups = np.cumsum(a_starts) - 1, np.cumsum(b_starts) - 1
-    return np.arange(len(a_starts)) + b_first[a_groups], np.arange(len(b_starts)) + np.append(a_first[1:], len(a_starts))[b_groups]
+    a_groups, b_groups = a_last.cumsum() - a_last, b_last.cumsum() - b_last
+    b_before = np.append(0, np.flatnonzero(b_last) + 1)
+    return np.arange(len(a_last)) + b_before[a_groups], np.arange(len(b_last)) + np.flatnonzero(a_last)[b_groups] + 1
 
 
 def spaced_words(text: str) -> list[str]:
@@ -127,24 +95,48 @@ class Aligner:
     def __init__(self, first: Tokenizer, second: Tokenizer):
         self.sides = first, second
         self.lengths = [np.array([len(token) for token in side.tokens], dtype=np.int64) for side in self.sides]
-        self.by_word = not any(SPACE_INSIDE.search(token) for side in self.sides for token in side.tokens)
-        marks = [f"{i}{mark}" for i in range(len(first.tokens)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(second.tokens)) for mark in ",;"]
-        self.written = marks.__getitem__
-        self.remembered: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def encoded(self, word: str) -> tuple[bytes, bytes] | None:
-        """Ids of a space and ``word`` under both tokenizers, as 32-bit numbers; None unless both spell exactly that."""
-        if word in self.remembered:
-            return self.remembered[word]
-        ids = [side.encode(word) for side in self.sides]
-        wanted = b" " + word.encode()
-        exact = all(b"".join(map(side.tokens.__getitem__, x)) == wanted for side, x in zip(self.sides, ids))
-        result = tuple(np.array(x, dtype=np.int32).tobytes() for x in ids) if exact else None
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self.remembered) >= REMEMBERED_WORDS:
-                self.remembered.clear()
-            self.remembered[word] = result
-        return result
+        self.by_word = not any(WORD_START.search(token.decode(errors="replace")) for side in self.sides for token in side.tokens)
+        self.marks = np.array([f"{i}{mark}" for side, marks in zip(self.sides, (",|", ",;")) for i in range(len(side.tokens)) for mark in marks], dtype=bytes)
+        self.remembered: dict[str, tuple[bytes, bytes]] = {}
+
+    def learn(self, words: list[str]) -> bool:
+        """Remember the ids, as 32-bit numbers, of a space and each word; false if a tokenizer doesn't spell them exactly.
+
+        All words are tokenized as one text. Only the last may end in white space.
+        """
+        text = " " + " ".join(words)
+        wanted, word_ends, slices = text.encode(), np.cumsum([len(word.encode()) + 1 for word in words]), []
+        for side, lengths in zip(self.sides, self.lengths):
+            ids = side.encode(text[1:])
+            if b"".join(map(side.tokens.__getitem__, ids)) != wanted:
+                return False
+            ids = np.array(ids, dtype=np.int32)
+            cuts = (4 * lengths[ids].cumsum().searchsorted(word_ends) + 4).tolist()
+            slices.append(map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts)))
+        self.remembered.update(zip(words, zip(*slices)))
+        return True
+
+    def encoded(self, words: list[str]) -> list[np.ndarray] | None:
+        """Ids of successive words under both tokenizers; None unless both spell them exactly."""
+        if len(self.remembered) >= REMEMBERED_WORDS:
+            self.remembered.clear()
+        new = [word for word in dict.fromkeys(words) if word not in self.remembered]
+        if new and not self.learn(new):
+            return None
+        ids = [np.frombuffer(b"".join(side), dtype=np.int32).astype(np.int64) for side in zip(*map(self.remembered.__getitem__, words))]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.remembered[word]
+        return ids
+
+    def written(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> bytes:
+        """All groups in order, as in ``1,2|3;4|5,6;``."""
+        marks = np.empty(len(a) + len(b), dtype=np.int64)
+        a_places, b_places = group_order(a_last, b_last)
+        marks[a_places] = 2 * a + a_last
+        marks[b_places] = 2 * (b + len(self.lengths[0])) + b_last
+        padded = self.marks[marks].view(np.uint8)
+        return padded[padded != 0].tobytes()
 
     def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Numbers of tokens of both kinds, groups and links, the digest of the groups, distinct id pairs and how often each is linked."""
@@ -153,23 +145,29 @@ class Aligner:
             return nothing
         words, counts, digest, pairs, times = spaced_words(text) if self.by_word else [text], np.zeros(4, dtype=np.int64), sha256(), [], []
         for at in range(0, len(words), BLOCK_WORDS):
-            found = list(map(self.encoded, words[at : at + BLOCK_WORDS]))
-            if None in found:
+            ids = self.encoded(words[at : at + BLOCK_WORDS])
+            if ids is None:
                 return nothing
-            a, b = (np.frombuffer(b"".join(side), dtype=np.int32) for side in zip(*found))
-            a_starts, b_starts, a_linked, b_linked = align_ends(self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum())
-            counts += len(a), len(b), a_starts.sum(), len(a_linked)
-            marks = np.empty(len(a) + len(b), dtype=np.int64)
-            a_places, b_places = group_order(a_starts, b_starts)
-            marks[a_places] = 2 * a.astype(np.int64) + np.append(a_starts[1:], True)
-            marks[b_places] = 2 * (b.astype(np.int64) + len(self.lengths[0])) + np.append(b_starts[1:], True)
-            groups = "".join(map(self.written, marks.tolist()))
-            digest.update((groups if at + BLOCK_WORDS < len(words) else groups[:-1]).encode())
-            pair, n = np.unique(a[a_linked].astype(np.int64) * len(self.lengths[1]) + b[b_linked], return_counts=True)
+            a, b = ids
+            a_last, b_last, a_linked, b_linked = align_ends(self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum())
+            counts += len(a), len(b), np.count_nonzero(a_last), len(a_linked)
+            groups = self.written(a, b, a_last, b_last)
+            digest.update(groups if at + BLOCK_WORDS < len(words) else groups[:-1])
+            pair, linked = np.unique(a[a_linked] * len(self.lengths[1]) + b[b_linked], return_counts=True)
             pairs.append(pair)
-            times.append(n)
-        pair, place = np.unique(np.concatenate(pairs), return_inverse=True)
-        return *counts.tolist(), digest.hexdigest(), pair, np.bincount(place, weights=np.concatenate(times)).astype(np.int64)
+            times.append(linked)
+        if len(pairs) > 1:
+            pair, place = np.unique(np.concatenate(pairs), return_inverse=True)
+            linked = np.bincount(place, weights=np.concatenate(times)).astype(np.int64)
+        return *counts.tolist(), digest.hexdigest(), pair, linked
+
+    def align_rows(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """``align`` of each text as structs, a few rows at a time, because the id pairs take more room than the texts."""
+        types = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
+        names = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
+        for at in range(0, len(texts), PASSED_ROWS):
+            rows = [self.align(text) for text in texts.slice(at, PASSED_ROWS).fill_null("").to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array(list(values), kind) for values, kind in zip(zip(*rows), types)], names=names)
 
 
 def alignment(text: Column | str, first: Callable[[], Tokenizer], second: Callable[[], Tokenizer]) -> Column:
@@ -178,35 +176,12 @@ def alignment(text: Column | str, first: Callable[[], Tokenizer], second: Callab
     @arrow_udf("struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,pairs:array<bigint>,times:array<bigint>>")
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(first(), second())
-        types = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
-        names = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
         for batch in batches:
-            rows = [aligner.align(text) for text in batch.fill_null("").to_pylist()]
-            columns = zip(*rows) if rows else [[]] * len(names)
-            yield pa.StructArray.from_arrays([pa.array(list(values), kind) for values, kind in zip(columns, types)], names=names)
+            yield from aligner.align_rows(batch)
 
     return aligned(text)
 
 
-def pair_scores(pairs: Column | str, times: Column | str, known: np.ndarray, counts: np.ndarray, best: np.ndarray) -> Column:
-    """Sums over the id pairs of each row that are in the sorted array ``known``, and the pairs that aren't."""
-
-    @arrow_udf("struct<n_best:bigint,count_sum:bigint,rest:array<struct<pair:bigint,times:bigint>>>")
-    def scored(pairs: pa.Array, times: pa.Array) -> pa.Array:
-        pair, n = (x.flatten().to_numpy(zero_copy_only=False) for x in (pairs, times))
-        row = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy(zero_copy_only=False))
-        place = np.minimum(np.searchsorted(known, pair), max(0, len(known) - 1))
-        found = known[place] == pair if len(known) else np.zeros(len(pair), dtype=bool)
-        sums = np.zeros((2, len(pairs)), dtype=np.int64)
-        np.add.at(sums[0], row[found], n[found] * best[place[found]])
-        np.add.at(sums[1], row[found], n[found] * counts[place[found]])
-        rest = pa.StructArray.from_arrays([pa.array(pair[~found]), pa.array(n[~found])], names=["pair", "times"])
-        ends = np.concatenate([[0], np.cumsum(np.bincount(row[~found], minlength=len(pairs)))]).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(sums[0]), pa.array(sums[1]), pa.ListArray.from_arrays(pa.array(ends), rest)], names=["n_best", "count_sum", "rest"])
-
-    return scored(pairs, times)
-
-
 def align_tokenizers(
     docs: DataFrame,
     first: Callable[[], Tokenizer],
@@ -232,15 +207,15 @@ def align_tokenizers(
     """
     second_ids = len(second().tokens)
     rows = stored_table(docs.select(F.col(id_column), F.monotonically_increasing_id().alias("_row"), alignment(F.col(text_column), first, second).alias("_aligned")).select(id_column, "_row", "_aligned.*"))
-    each = rows.select(F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    counted = stored_table(each.groupBy("pair").agg(F.sum("times").alias("count")))
+    links = rows.select("_row", "times", F.posexplode("pairs").alias("_place", "pair")).select("_row", "pair", F.col("times")[F.col("_place")].alias("times"))
+    counted = stored_table(links.groupBy("pair").agg(F.sum("times").alias("count")))
     other = (F.col("pair") % second_ids).alias("other")
     highest = counted.groupBy(other).agg(F.max("count").alias("highest"))  # one row for each id of the second vocabulary at most
     counted = counted.withColumn("other", other).join(F.broadcast(highest), "other").select("pair", "count", (F.col("count") == F.col("highest")).cast("long").alias("best"))
 
-    sent = counted.orderBy(F.desc("count"), "pair").limit(sent_pairs).toArrow().sort_by("pair")
-    scored = rows.withColumn("_scores", pair_scores("pairs", "times", *(sent[name].to_numpy() for name in ("pair", "count", "best"))))
-    rest = scored.select("_row", F.explode("_scores.rest").alias("link")).select("_row", "link.*").join(counted, "pair")
-    sums = rest.groupBy("_row").agg(F.sum(F.col("times") * F.col("best")).alias("_best"), F.sum(F.col("times") * F.col("count")).alias("_sum"))
-    total = lambda name, more: (F.col(f"_scores.{name}") + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.join(sums, "_row", "left").select(id_column, "n_a", "n_b", "n_groups", "n_links", total("n_best", "_best"), total("count_sum", "_sum"), "groups_sha256")
+    sent = F.broadcast(counted.orderBy(F.desc("count"), "pair").limit(sent_pairs))
+    sums = lambda weighed: weighed.groupBy("_row").agg(F.sum(F.col("times") * F.col("best")).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum"))
+    scores = sums(links.join(sent, "pair")).union(sums(links.join(sent, "pair", "left_anti").join(counted, "pair")))
+    scores = scores.groupBy("_row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    total = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return rows.join(scores, "_row", "left").select(id_column, "n_a", "n_b", "n_groups", "n_links", total("n_best"), total("count_sum"), "groups_sha256")

@@ -8,6 +8,7 @@ from functools import partial
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,26 @@ def test_long_texts_are_aligned_in_blocks(piece_model, monkeypatch):
     parts = aligner().align(text)
     assert whole[:5] == parts[:5]
     assert all((a == b).all() for a, b in zip(whole[5:], parts[5:]))
+
+
+def test_known_words_are_not_tokenized_again(piece_model):
+    given = []
+    sides = alignment.byte_level_tokenizer(corpus_queries.vocabulary()), alignment.piece_tokenizer(piece_model)
+    noted = [alignment.Tokenizer(lambda text, side=side: given.append(text) or side.encode(text), side.tokens) for side in sides]
+    aligner = alignment.Aligner(*noted)
+    text = "The weathered stonemason rebuilt the wall. Привет, мир; the unhurried stonemason rebuilt it again."
+    aligner.align(text)
+    found = aligner.align(f"{text} Twice {text}")
+    assert given[2:] == ["Twice"] * 2
+    assert found[:5] == alignment.Aligner(*sides).align(f"{text} Twice {text}")[:5]
+
+
+def test_id_pairs_are_passed_on_a_few_rows_at_a_time(spark, piece_model):
+    tokenizers = partial(alignment.byte_level_tokenizer, corpus_queries.vocabulary()), partial(alignment.piece_tokenizer, piece_model)
+    aligner = alignment.Aligner(*(tokenizer() for tokenizer in tokenizers))
+    parts = list(aligner.align_rows(pa.array(["one wall", None] * alignment.PASSED_ROWS)))
+    assert [len(part) for part in parts] == [alignment.PASSED_ROWS] * 2
+
+    found = alignment.align_tokenizers(spark.createDataFrame([(1, "one wall")], "doc_id long, text string"), *tokenizers)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "EvalPython" not in plan
