op9_lm_scoring: send each n-gram once, with its shorter beginnings

Symptom: Scoring texts by n-grams shuffled nine times the size of the texts.
Evidence: Words, pairs and triples were counted one after the other. Each time, every n-gram went to the tasks with its own key and that of its context: 4580 MB for 0.51 GB of texts.
Fix: N-grams that begin with the same word are counted in one place. One row of three words there gives the counts of the word, the pair and the triple, so pairs and words are no longer sent on their own. Frequent words and pairs are found first and spread over all tasks.
Effect: at 0.6 GB of input CPU 782 -> 618 s, shuffle 4.93 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 8584 -> 6896 s, shuffle 52.96 -> 36.78 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 185 -> 138 MB; with hot keys, at 0.6 GB of input CPU 380 -> 322 s, shuffle 1.37 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,15 +7,18 @@ oldest word.
 
 A table of all states would be larger than the texts, so none is kept. Texts are
 packed a few megabytes at a time. Each pack asks for the n-grams that it holds:
-Spark deals the questions out by context, the tasks add up the counts of all
-packs, and answer each. From its answers a pack builds the part of the automaton
-that its own texts reach, and runs it over them. Questions are dealt out in
-several passes, so that only a part of them is on disk at a time.
+Spark deals the questions out by first word, the tasks add up the counts of all
+packs, and answer each. One question is about the longest n-gram that starts at
+a word and all shorter ones within it, so each is sent once. From its answers a
+pack builds the part of the automaton that its own texts reach, and runs it over
+them. Questions are dealt out in several passes, so that only a part of them is
+on disk at a time.
 """
 
 from __future__ import annotations
 
 import gc
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -37,14 +40,13 @@ GROUP_BYTES = 4 << 20
 ADDED = 0.1
 DISCOUNT = 0.5
 LEAST_COUNT = 1
-SENT_WORDS = 1 << 12
-SENT_NGRAMS = 1 << 12
+SENT_WORDS = 1 << 14
+SENT_NGRAMS = 1 << 14
 PART_TOKENS = 1 << 18
 PASSES = 4
-TOTALS, FREQUENT = -1, -2  # in place of a pack: totals of a context, and an n-gram that is frequent itself
+TOTALS = -1  # in place of a pack: an n-gram whose followers are spread over several parts
 
-ANSWERS = "pack long, level int, part long, found binary, key long, followers long, dropped long"
-QUESTIONS = "part long, pack long, grams binary, contexts binary, n binary"
+ANSWERS = "pack long, part long, found array<binary>, length int, key long, context long, n long, followers long, dropped long"
 
 
 def token_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -60,14 +62,9 @@ def token_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         yield len(group), np.concatenate([*word_keys((b" " + END_WORD + b" ").join([*group, b""]))])
 
 
-def joined_keys(context: np.ndarray, suffix: np.ndarray, length: int) -> np.ndarray:
-    """Key of the n-gram of ``length`` words that begins with ``context`` and ends with ``suffix``, both one word shorter."""
-    return mix(mix(context + np.uint64(length)) ^ suffix)
-
-
-def ngram_keys(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Key of the n-gram of ``length`` words that ends at each of some places."""
-    return words[at] if length == 1 else joined_keys(ngram_keys(words, at - 1, length - 1), ngram_keys(words, at, length - 1), length)
+def longer_keys(context: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the n-grams of ``length`` words that consist of ``context`` and one more word."""
+    return mix(mix(context + np.uint64(length)) ^ words)
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +92,12 @@ def numbered(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return number
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of pairs of whole numbers from 0 on, in the order of the pairs; their low bits are left free for ``distinct``."""
+    high, low = (int(x.max(initial=0)).bit_length() for x in (first, second))
+    return (first.astype(np.uint64) << np.uint64(low) | second.astype(np.uint64)) << np.uint64(min(63, 64 - high - low))
+
+
 def compressed(values: np.ndarray) -> bytes:
     """Whole numbers from 0 on, compressed: first their lowest bytes, then the next ones, which are mostly zero."""
     short = values.astype(np.min_scalar_type(values.max(initial=0))).ravel()
@@ -152,55 +155,70 @@ def pack_texts(docs: DataFrame, id_column: str | None, text_column: str, learnt:
     return materialize(rows.mapInArrow(pack, StructType([StructField(name, kind) for name, kind in kinds.items()])))
 
 
-def unpacked(words: bytes, codes: bytes) -> np.ndarray:
-    """Word keys of a pack's tokens."""
-    return np.frombuffer(words, dtype=np.uint64)[restored(codes)]
+def unpacked(words: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a pack's distinct words, and the number of the word at each token."""
+    return np.frombuffer(words, dtype=np.uint64), restored(codes).astype(np.int32)
 
 
 @dataclass
-class Level:
-    """How questions about the words after contexts of ``length`` words are dealt out.
+class Dealing:
+    """How questions are dealt out to parts, which are counted one at a time.
 
-    All words that follow a context go to one part, which so knows how many
-    there are. Those of the most frequent contexts are spread over the parts of
-    a pass; their totals are summed up and sent to the tasks.
+    All n-grams with the same first word go to one part, which so knows what
+    follows it. Those that begin with a frequent n-gram are spread over the
+    parts by their next word; what the parts count for it is summed up and sent
+    to the tasks.
     """
 
-    length: int
+    order: int
     passes: int
     parts: int  # of each pass
-    frequent: np.ndarray
+    frequent: np.ndarray  # each without its last word is frequent too
 
     def __post_init__(self):
         self.table = KeyTable(self.frequent)
         self.slots = np.zeros(1 << 16, dtype=bool)
         self.slots[self.frequent >> np.uint64(48)] = True
 
-    def is_frequent(self, contexts: np.ndarray) -> np.ndarray:
-        """Which contexts are spread over all parts."""
-        found = self.slots[contexts >> np.uint64(48)]
+    def is_frequent(self, grams: np.ndarray) -> np.ndarray:
+        """Which n-grams have their followers spread over several parts."""
+        found = self.slots[grams >> np.uint64(48)]
         maybe = np.flatnonzero(found)
-        found[maybe] = self.table.find(contexts[maybe]) >= 0
+        found[maybe] = self.table.find(grams[maybe]) >= 0
         return found
 
-    def questions(self, tokens: np.ndarray, only: int | None = None) -> tuple[np.ndarray, ...]:
-        """Place, context, n-gram, part and whether the context is spread, for all tokens or those that belong to one pass."""
-        inside, lot = np.ones(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=np.uint8)
-        ends, bits = tokens == END_KEY, tokens.astype(np.uint8)
-        for back in range(1, self.length + 1):
-            inside[:back] = False
-            inside[back:] &= ~ends[:-back]
-            lot[back:] += bits[:-back]
-        lot = (lot.astype(np.uint16) * np.uint16(self.passes)) >> np.uint16(8)
-        at = np.flatnonzero(inside if only is None else inside & (lot == only))
-        if self.length:
-            context, suffix = ngram_keys(tokens, at - 1, self.length), ngram_keys(tokens, at, self.length)
-            gram, spread = joined_keys(context, suffix, self.length + 1), self.is_frequent(context)
-        else:
-            context, gram, spread = np.full(len(tokens), NO_CONTEXT), tokens, np.ones(len(tokens), dtype=bool)
-        route = np.where(spread, gram, context)
-        part = (route >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)
-        return at, context, gram, part.astype(np.int64) + lot[at].astype(np.int64) * self.parts, spread
+    def turn(self, keys: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+        """In which pass the n-gram that starts at each token is counted."""
+        turns = (keys % np.uint64(self.passes)).astype(np.uint8)
+        found, spread = turns[words[0]], self.is_frequent(keys)[words[0]]
+        return (found + spread * turns[words[:2][-1]]) % np.uint8(self.passes)
+
+    def part(self, keys: np.ndarray, words: list[np.ndarray], turn: np.ndarray | int) -> np.ndarray:
+        """Part of the n-grams that begin with these words."""
+        route = keys[words[0]]
+        at = np.flatnonzero(self.is_frequent(keys)[words[0]])
+        for length in range(2, self.order + 1):
+            route[at] = longer_keys(route[at], keys[words[length - 1][at]], length)
+            at = at[self.is_frequent(route[at])] if length < self.order else at
+        return ((route >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)).astype(np.int64) + turn * np.int64(self.parts)
+
+
+def words_from(keys: np.ndarray, codes: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each token, the number of its word and of those after it, ``order`` in all; the end of a text is repeated."""
+    end = np.flatnonzero(keys == END_KEY)[0].astype(codes.dtype)
+    words = [codes]
+    for ahead in range(1, order):
+        words.append(np.where(words[-1] == end, end, np.append(codes[ahead:], np.full(min(ahead, len(codes)), end))))
+    return words
+
+
+def beginnings(words: list[np.ndarray], first: np.ndarray) -> list[np.ndarray]:
+    """For each length, where n-grams in a row begin with other words than the one before; ``first`` marks where a row starts."""
+    found, new = [], first.copy()
+    for column in words:
+        new[1:] |= column[1:] != column[:-1]
+        found.append(np.flatnonzero(new))
+    return found
 
 
 def by_part(part: np.ndarray) -> np.ndarray:
@@ -209,68 +227,139 @@ def by_part(part: np.ndarray) -> np.ndarray:
     return np.argsort(small.astype(np.min_scalar_type(small.max(initial=0))), kind="stable")  # short numbers sort faster
 
 
-def ask(packs: DataFrame, level: Level, only: int) -> DataFrame:
+def frequent_ngrams(packs: DataFrame, order: int, size: int) -> np.ndarray:
+    """N-grams shorter than ``order`` that make up a large share of all tokens.
+
+    Each pack tells those that are frequent in it. An n-gram with twice the
+    share asked for is always found, since it is frequent in some packs, and
+    these hold at least half of it.
+    """
+    sent = [SENT_WORDS, *[SENT_NGRAMS] * (order - 2)][: order - 1]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, codes in zip(*(column.to_pylist() for column in batch.columns)):
+                keys, codes = unpacked(keys, codes)
+                words, at = words_from(keys, codes, order), np.arange(len(codes))
+                context = np.full(len(codes), NO_CONTEXT)
+                for length, most in enumerate(sent, 1):
+                    gram = keys[codes] if length == 1 else longer_keys(context, keys[words[length - 1][at]], length)
+                    ordered, starts = distinct(gram)
+                    n = np.diff(starts, append=len(gram))
+                    often, one = n * most >= len(codes), ordered[starts]
+                    columns = [np.full(often.sum(), length), gram[one[often]].view(np.int64), context[one[often]].view(np.int64), n[often]]
+                    yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=["length", "key", "context", "n"])
+                    more = often[numbered(ordered, starts)]
+                    at, context = at[more], gram[more]
+
+    told = packs.select("words", "codes").mapInArrow(count, "length long, key long, context long, n long")
+    least = F.element_at(F.array(*[F.lit(size / most if most else math.inf) for most in sent]), F.col("length").cast("int")) if sent else F.lit(math.inf)
+    found = told.groupBy("length", "key", "context").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
+    frequent = np.array([NO_CONTEXT])
+    for length in range(1, order):
+        key, context = (found.filter(pc.equal(found["length"], length))[name].to_numpy().view(np.uint64) for name in ("key", "context"))
+        frequent = np.concatenate([frequent, key[np.isin(context, frequent)]])
+    return frequent
+
+
+def distinct_ngrams(words: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Number the n-grams of each length that start at each token, in the order of their words' numbers.
+
+    Also returns the order that sorts the longest, and where each begins in it.
+    """
+    numbers = [words[0]]
+    for column in words[1:] or [np.zeros_like(words[0])]:
+        order, starts = distinct(pair_keys(numbers[-1], column))
+        numbers.append(numbered(order, starts))
+    return numbers[: len(words)], order, starts
+
+
+def ask(packs: DataFrame, dealing: Dealing, only: int) -> DataFrame:
     """The distinct n-grams of each pack that belong to one pass, with their counts in the texts that are learnt from."""
 
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pack, learnt, words, codes in zip(*(column.to_pylist() for column in batch.columns)):
-                tokens = unpacked(words, codes)
-                at, context, gram, part, _ = level.questions(tokens, only)
+            for pack, learnt, keys, codes in zip(*(column.to_pylist() for column in batch.columns)):
+                keys, codes = unpacked(keys, codes)
+                words = words_from(keys, codes, dealing.order)
+                at = np.flatnonzero(dealing.turn(keys, words) == only)
                 if not len(at):
                     continue
-                order, starts = distinct(gram)
-                counted = np.repeat(np.frombuffer(learnt, dtype=np.uint8), np.diff(np.flatnonzero(tokens == END_KEY), prepend=-1))
+                words = [column[at] for column in words]
+                part = dealing.part(keys, words, only)
+                ends = np.flatnonzero(codes == np.flatnonzero(keys == END_KEY)[0])
+                counted = np.repeat(np.frombuffer(learnt, dtype=np.uint8), np.diff(ends, prepend=-1))
+                _, order, starts = distinct_ngrams(words)
                 n = np.add.reduceat(counted[at[order]], starts, dtype=np.int32)
                 one = order[starts]
                 dealt = by_part(part[one])
                 one, n = one[dealt], n[dealt]
                 bounds = np.flatnonzero(np.diff(part[one], prepend=-1, append=-1))
-                columns = [pa.array(part[one][bounds[:-1]]), pa.array(np.full(len(bounds) - 1, pack)), *(binary_rows(x, bounds) for x in (gram[one], context[one], n))]
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "pack", "grams", "contexts", "n"])
+                columns = [pa.array(part[one][bounds[:-1]]), pa.array(np.full(len(bounds) - 1, pack)), binary_rows(n, bounds)]
+                yield pa.RecordBatch.from_arrays([*columns, *(binary_rows(keys[column[one]], bounds) for column in words)], names=names)
 
-    return packs.select("pack", "learnt", "words", "codes").mapInArrow(questions, QUESTIONS)
+    names = ["part", "pack", "n", *(f"word_{place}" for place in range(dealing.order))]
+    kinds = [LongType(), LongType(), *[BinaryType()] * (dealing.order + 1)]
+    return packs.select("pack", "learnt", "words", "codes").mapInArrow(questions, StructType([StructField(name, kind) for name, kind in zip(names, kinds)]))
 
 
-def answer(questions: DataFrame, level: Level, least_count: int, frequent_from: float) -> DataFrame:
-    """Count each n-gram over all packs, and tell every pack about those that it asked for, in its order.
+def answer(questions: DataFrame, dealing: Dealing, least_count: int) -> DataFrame:
+    """Count n-grams of all lengths over all packs, and tell every pack about those that it asked for, in its order.
 
     An answer holds three numbers for each n-gram: its count; how many
-    different n-grams have its context and occur ``least_count`` times or more;
-    and the sum of the counts of those that don't. N-grams with a count from
-    ``frequent_from`` on are listed too.
+    different n-grams are one word longer and occur ``least_count`` times or
+    more; and the sum of the counts of those that don't. The longest have only
+    a count.
     """
 
     def count(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
-        gram, context, n = joined("grams", np.uint64), joined("contexts", np.uint64), joined("n", np.int32)
-        order, starts = distinct(gram)
-        total = np.add.reduceat(n[order], starts, dtype=np.int64)
-        context = context[order[starts]]
-        by_context, firsts = distinct(context)
-        contexts, of = context[by_context[firsts]], numbered(by_context, firsts)
-        kept = total >= least_count
-        followers, dropped = (np.bincount(of, weights=x, minlength=len(contexts)).astype(np.int64) for x in (kept, total * ~kept))
-        found = np.stack([total, followers[of], dropped[of]])[:, numbered(order, starts)]
-        ends = np.cumsum(pc.binary_length(table["grams"]).to_numpy() // 8)
-        asked = [(pack, compressed(found[:, end - size : end])) for pack, end, size in zip(table["pack"].to_pylist(), ends, np.diff(ends, prepend=0)) if pack >= 0]
-        spread = np.flatnonzero(level.is_frequent(contexts))
-        frequent = gram[order[starts]][total >= frequent_from]
-        none = lambda size: pa.nulls(size, pa.int64())
-        size = len(asked) + len(spread) + len(frequent)
-        return pa.table({
-            "pack": pa.array([pack for pack, _ in asked] + [TOTALS] * len(spread) + [FREQUENT] * len(frequent), pa.int64()),
-            "level": pa.array(np.full(size, level.length, dtype=np.int32)),
-            "part": pa.array(np.full(size, table["part"][0].as_py())),
-            "found": pa.array([data for _, data in asked] + [None] * (size - len(asked)), pa.binary()),
-            "key": pa.concat_arrays([none(len(asked)), pa.array(np.concatenate([contexts[spread], frequent]).view(np.int64))]),
-            "followers": pa.concat_arrays([none(len(asked)), pa.array(followers[spread]), none(len(frequent))]),
-            "dropped": pa.concat_arrays([none(len(asked)), pa.array(dropped[spread]), none(len(frequent))]),
-        })
-
+        words, n = [joined(f"word_{place}", np.uint64) for place in range(dealing.order)], joined("n", np.int32)
+        grams = [np.full(len(n), NO_CONTEXT), words[0]]
+        for length in range(2, dealing.order + 1):
+            grams.append(longer_keys(grams[-1], words[length - 1], length))
+        order, starts = distinct(grams[-1])
+        number, one, total = numbered(order, starts), order[starts], np.add.reduceat(n[order], starts, dtype=np.int64)
+        spread, found, totals = np.zeros(len(one), dtype=bool), [(number, total[None])], []
+        for length in range(dealing.order - 1, -1, -1):
+            order, starts = distinct(grams[length][one])
+            of, kept = numbered(order, starts), total >= (least_count if length else 1)
+            sums = np.stack([np.bincount(of, weights=x).astype(np.int64) for x in (total, kept & ~spread, total * ~(kept | spread))])
+            number, one, total = of[number], one[order[starts]], sums[0]
+            spread = dealing.is_frequent(grams[length][one])
+            context = grams[max(0, length - 1)][one[spread]]
+            totals.append([np.full(len(context), length), grams[length][one[spread]].view(np.int64), context.view(np.int64), *sums[:, spread]])
+            found.append((number, sums))
+        ends = np.cumsum(pc.binary_length(table["n"]).to_numpy() // n.itemsize)
+        first = np.zeros(len(n), dtype=bool)
+        first[np.append(0, ends[:-1])] = True
+        columns = []
+        for (number, sums), at in zip(found[-2::-1], beginnings(words, first)):
+            bounds, values = np.searchsorted(at, np.append(0, ends)), sums[:, number[at]]
+            columns.append([compressed(values[:, start:end]) if pack >= 0 else None for pack, start, end in zip(table["pack"].to_pylist(), bounds[:-1], bounds[1:])])
+        asked = pa.table({"pack": table["pack"], "part": table["part"], "found": pa.array(list(zip(*columns)), pa.list_(pa.binary()))})
+        totals = pa.table([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*totals)], names=["length", "key", "context", "n", "followers", "dropped"])
+        totals = totals.append_column("pack", pa.array(np.full(len(totals), TOTALS)))
+        return pa.concat_tables([asked.filter(pc.greater_equal(asked["pack"], 0)), totals], promote_options="default").select(names).cast(schema)
+
+    names = [part.split()[0] for part in ANSWERS.split(", ")]
+    schema = pa.schema([(name, pa.list_(pa.binary()) if name == "found" else pa.int32() if name == "length" else pa.int64()) for name in names])
     return questions.groupBy("part").applyInArrow(count, ANSWERS)
 
 
+def summed_totals(answers: DataFrame, least_count: int) -> dict[str, np.ndarray]:
+    """What all parts together counted for each frequent n-gram."""
+    sums = answers.where(F.col("pack") == TOTALS).groupBy("length", "key", "context").agg(*[F.sum(name).alias(name) for name in ("n", "followers", "dropped")]).toArrow()
+    totals = {name: column.to_numpy().astype(np.int64) for name, column in zip(sums.column_names, sums.columns)}
+    inner = np.flatnonzero(totals["length"])
+    context = KeyTable(totals["key"].view(np.uint64)).find(totals["context"][inner].view(np.uint64))
+    n = totals["n"][inner]
+    kept = n >= np.where(totals["length"][inner] > 1, least_count, 1)
+    np.add.at(totals["followers"], context, kept)  # no single part knows the count of a frequent follower
+    np.add.at(totals["dropped"], context, n * ~kept)
+    return totals
+
+
 @dataclass
 class LanguageModel:
     """Packed training texts, and how n-grams are learnt from them."""
@@ -328,42 +417,32 @@ def drop_unused_shuffles(spark: SparkSession) -> None:
 def score_packs(packs: DataFrame, corpus: DataFrame, order: int, least_count: int, id_column: str) -> DataFrame:
     """Score the documents of ``packs`` by the n-grams of ``corpus``, which holds these packs too."""
     size, tokens = corpus.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learnt"), F.lit(0))).first()
-    levels, totals, answers, frequent = [], [], [], np.array([NO_CONTEXT])
-    for length in range(order):
-        passes = PASSES if length and size > PART_TOKENS else 1
-        level = Level(length, passes, -(-size // (PART_TOKENS * passes)) or 1, frequent)
-        sent = SENT_NGRAMS if length else SENT_WORDS
-        frequent_from = max(1, tokens / sent) if sent and length + 1 < order else np.inf
-        found = []
-        for only in range(passes):
-            found.append(materialize(answer(ask(corpus, level, only), level, least_count if length else 1, frequent_from)))
-            drop_unused_shuffles(packs.sparkSession)
-        table = reduce(DataFrame.union, found)
-        sums = table.where(F.col("pack") < 0).groupBy("pack", "key").agg(F.sum("followers").alias("followers"), F.sum("dropped").alias("dropped")).toArrow()
-        of = lambda kind: {name: column.to_numpy() for name, column in zip(sums.column_names, sums.filter(pc.equal(sums["pack"], kind)).columns)}
-        frequent = of(FREQUENT)["key"].astype(np.int64).view(np.uint64)
+    passes = PASSES if size > PART_TOKENS else 1
+    dealing = Dealing(order, passes, -(-size // (PART_TOKENS * passes)) or 1, frequent_ngrams(corpus, order, size))
+    found = []
+    for only in range(passes):
+        found.append(materialize(answer(ask(corpus, dealing, only), dealing, least_count)))
         drop_unused_shuffles(packs.sparkSession)
-        levels, totals, answers = [*levels, level], [*totals, of(TOTALS)], [*answers, table.where(F.col("pack") >= 0).select("pack", "level", "part", "found")]
-    types = int(totals[0]["followers"].sum())
-    total = tokens + ADDED * (types + 1)
+    answers = reduce(DataFrame.union, found)
+    totals = summed_totals(answers, least_count)
+    drop_unused_shuffles(packs.sparkSession)
+    total = tokens + ADDED * (int(totals["followers"][totals["length"] == 0].sum()) + 1)
     names = [id_column, "n_tokens", "n_known", "base_score", "score", "train_tokens"]
 
     def score(table: pa.Table) -> pa.Table:
         pack = table.filter(pc.is_valid(table["codes"]))
-        words = unpacked(pack["words"][0].as_py(), pack["codes"][0].as_py())
-        row = np.cumsum(words == END_KEY) - (words == END_KEY)
-        found = table.filter(pc.is_valid(table["found"])).select(["level", "part", "found"]).sort_by([("level", "ascending"), ("part", "ascending")])
-        states = []
-        for level, sums in zip(levels, totals):
-            answers = found.filter(pc.equal(found["level"], level.length))["found"].to_pylist()
-            states.append(known_states(words, level, sums, answers, states, total, least_count))
+        keys, codes = unpacked(pack["words"][0].as_py(), pack["codes"][0].as_py())
+        ends = keys[codes] == END_KEY
+        row = np.cumsum(ends) - ends
+        found = table.filter(pc.is_valid(table["found"])).select(["part", "found"]).sort_by("part")["found"].to_pylist()
+        states = known_states(keys, codes, dealing, totals, found, total, least_count)
         sums = [np.bincount(row, weights=x) for x in (np.ones(len(row)), states[0].n[states[0].at] > 0, np.log10(states[0].p)[states[0].at], traverse(states))]
         ids = pack["ids"].combine_chunks().flatten()
         whole = [pa.array(x.astype(np.int64)) for x in sums[:2]]
         return pa.table([ids, *whole, *map(pa.array, sums[2:]), pa.array(np.full(len(ids), tokens, dtype=np.int64))], names=names)
 
     kinds = [packs.schema["ids"].dataType.elementType, LongType(), LongType(), DoubleType(), DoubleType(), LongType()]
-    rows = reduce(DataFrame.union, answers).unionByName(packs.select("pack", "ids", "words", "codes"), allowMissingColumns=True)
+    rows = answers.where(F.col("pack") >= 0).select("pack", "part", "found").unionByName(packs.select("pack", "ids", "words", "codes"), allowMissingColumns=True)
     return rows.groupBy("pack").applyInArrow(score, StructType([StructField(name, kind) for name, kind in zip(names, kinds)]))
 
 
@@ -378,30 +457,44 @@ class States:
     left: np.ndarray  # backoff weight of the failure arc
 
 
-def known_states(words: np.ndarray, level: Level, totals: dict[str, np.ndarray], answers: list[bytes], shorter: list[States], total: float, least_count: int) -> States:
-    """Build the states of one order from the answers about them, and complete the failure arcs of the order before."""
-    at, context, gram, part, spread = level.questions(words)
-    order, starts = distinct(gram)
-    state, one = numbered(order, starts), order[starts]
-    found = np.empty((3, len(starts)), dtype=np.int64)
-    if answers:
-        found[:, by_part(part[one])] = np.concatenate([restored(data).reshape(3, -1) for data in answers], axis=1)
-    n, followers, dropped = found
-    inside, places = np.zeros(len(words), dtype=bool), np.full(len(words), -1, dtype=np.int32)
-    inside[at] = True
-    if not shorter:
-        places[at] = state
-        return States(places, inside, n, (n + ADDED) / total, np.ones(len(n)))
-    spread = np.flatnonzero(spread[one])
-    row = KeyTable(totals["key"].astype(np.int64).view(np.uint64)).find(context[one[spread]])
-    followers[spread], dropped[spread] = totals["followers"][row], totals["dropped"][row]
-    before, last = shorter[-1].at[at[one] - 1], shorter[-1].at[at[one]]
-    context_n = np.where(before >= 0, np.maximum(shorter[-1].n[before], 1), 1)
-    left = np.where(followers > 0, (dropped + DISCOUNT * followers) / context_n, 1.0)
-    shorter[-1].left[before[before >= 0]] = left[before >= 0]
-    known = n >= least_count
-    places[at] = np.where(known, np.arange(len(n)), -1)[state]
-    return States(places, inside, n, np.where(known, n - DISCOUNT, 0) / context_n + left * shorter[-1].p[last], np.ones(len(n)))
+def asked_ngrams(keys: np.ndarray, words: list[np.ndarray], dealing: Dealing) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Numbers of the n-grams of each length that start at each token, and a token where each starts, in the order of the answers."""
+    part = dealing.part(keys, words, dealing.turn(keys, words))
+    numbers, order, starts = distinct_ngrams(words)
+    one = order[starts]
+    one = one[by_part(part[one])].astype(np.int32)
+    return numbers, [one[at] for at in beginnings([column[one] for column in words], np.diff(part[one], prepend=-1) != 0)]
+
+
+def known_states(keys: np.ndarray, codes: np.ndarray, dealing: Dealing, totals: dict[str, np.ndarray], answers: list[list[bytes]], total: float, least_count: int) -> list[States]:
+    """Build the states of all orders from the answers about them."""
+    words = words_from(keys, codes, dealing.order)
+    numbers, asked = asked_ngrams(keys, words, dealing)
+    table, end, gram, states = KeyTable(totals["key"].view(np.uint64)), np.flatnonzero(keys == END_KEY)[0], keys, []
+    for length, (number, at, data) in enumerate(zip(numbers, asked, zip(*answers)), 1):
+        longest = length == dealing.order
+        found = np.empty((1 if longest else 3, number.max() + 1), dtype=np.int64)
+        found[:, number[at]] = np.concatenate([restored(x).reshape(len(found), -1) for x in data], axis=1)
+        first = np.empty(found.shape[1], dtype=np.int32)
+        first[number[at]] = at
+        n, left = found[0], np.ones(0)  # the longest are no context
+        if not longest:
+            gram = gram if length == 1 else longer_keys(gram[numbers[length - 2][first]], keys[words[length - 1][first]], length)
+            spread = np.flatnonzero(dealing.is_frequent(gram))
+            found[:, spread] = [totals[name][table.find(gram[spread])] for name in ("n", "followers", "dropped")]
+            left = np.where(found[1] > 0, (found[2] + DISCOUNT * found[1]) / np.maximum(n, 1), 1.0)
+        if length == 1:
+            states.append(States(number, np.ones(len(codes), dtype=bool), n, (n + ADDED) / total, left))
+            continue
+        context, last = numbers[length - 2][first], numbers[length - 2][np.minimum(first + 1, len(codes) - 1)]
+        known = n >= least_count
+        p = np.where(known, n - DISCOUNT, 0) / np.maximum(states[-1].n[context], 1) + states[-1].left[context] * states[-1].p[last]
+        starts = np.flatnonzero(words[length - 2] != end)
+        inside, places = np.zeros(len(codes), dtype=bool), np.full(len(codes), -1, dtype=np.int32)
+        inside[starts + length - 1] = True
+        places[starts + length - 1] = np.where(known[number[starts]], number[starts], -1)
+        states.append(States(places, inside, n, p, left))
+    return states
 
 
 def traverse(states: list[States]) -> np.ndarray:

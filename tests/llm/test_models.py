@@ -108,3 +108,20 @@ def test_disk_use_follows_the_texts_and_not_the_ngrams(spark, monkeypatch):
     for row in scored:
         words = [*lines[row["doc_id"]].split(), "</s>"]
         assert row["score"] == pytest.approx(sum(math.log10(probability(word, tuple(words[max(0, i - 2) : i]))) for i, word in enumerate(words)))
+
+
+def test_each_ngram_is_sent_once_with_its_shorter_beginnings(spark, monkeypatch):
+    sent, ask = [], language_model.ask
+
+    def measured(*args):
+        questions = ask(*args)
+        sizes = [F.sum(F.octet_length(name)) for name, kind in questions.dtypes if kind == "binary"]
+        sent.append(sum(size or 0 for size in questions.agg(*sizes).first()))
+        return questions
+
+    monkeypatch.setattr(language_model, "ask", measured)
+    lines = [" ".join(f"w{i * 500 + j}" for j in range(500)) for i in range(3)]
+    docs = spark.createDataFrame([(7, lines[0]), (7, lines[1]), (None, lines[2]), (8, None)], "doc_id long, text string")
+    scored = language_model.train_and_score(docs, F.col("doc_id") == 7).collect()
+    assert sum(sent) <= 28 * (3 * 501 + 1)  # three words and a count for each token
+    assert sorted((row["doc_id"] or 0, row["n_tokens"], row["n_known"]) for row in scored) == [(0, 501, 1), (7, 501, 501), (7, 501, 501), (8, 1, 1)]
